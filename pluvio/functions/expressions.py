@@ -17,8 +17,8 @@ ColumnOrName = Column | str
 # depend on partitioning or the order in which partial sums are combined.
 SUM_SCALE = 10_000
 
-# Tokens that a station file may use for a missing number besides an empty field.
-MISSING_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+# A plain decimal number with either a comma or a point as decimal mark.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -58,14 +58,15 @@ def archive_year_of(archive_name: ColumnOrName) -> Column:
 
 
 def parse_decimal_comma(text: ColumnOrName) -> Column:
-    """Read a decimal-comma number (``12,5``, ``,8``, ``-9999``) as a double.
+    """Read a decimal-comma number (``12,5``, ``1,20``, ``,8``, ``-9999``) as a double.
 
-    Blank text and the usual missing-value tokens give NULL; text that is not a number
-    also gives NULL, so the reading is later dropped as incomplete instead of failing the job.
+    Text that is not a plain decimal number (blank, ``NA``, ``NaN``, junk) gives NULL, so
+    the reading is later dropped as incomplete instead of failing the job. The text is
+    checked with one pattern and then cast, which keeps the generated code small enough
+    for 17 measures to fuse into one whole-stage code-generated function.
     """
     trimmed = F.trim(_col(text))
-    value = F.regexp_replace(trimmed, ",", ".").try_cast("double")
-    return F.when(~trimmed.isin(*MISSING_TOKENS) & ~F.isnan(value), value)
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), F.translate(trimmed, ",", ".").cast("double"))
 
 
 def strip_utc_suffix(time_text: ColumnOrName) -> Column:
