@@ -17,9 +17,6 @@ ColumnOrName = Column | str
 # depend on partitioning or the order in which partial sums are combined.
 SUM_SCALE = 10_000
 
-# A plain decimal number with either a comma or a point as decimal mark.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
-
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -58,15 +55,13 @@ def archive_year_of(archive_name: ColumnOrName) -> Column:
 
 
 def parse_decimal_comma(text: ColumnOrName) -> Column:
-    """Read a decimal-comma number (``12,5``, ``1,20``, ``,8``, ``-9999``) as a double.
+    """Read one decimal-comma number (``12,5``, ``1,20``, ``,8``, ``-9999``) as a double.
 
-    Text that is not a plain decimal number (blank, ``NA``, ``NaN``, junk) gives NULL, so
-    the reading is later dropped as incomplete instead of failing the job. The text is
-    checked with one pattern and then cast, which keeps the generated code small enough
-    for 17 measures to fuse into one whole-stage code-generated function.
+    Blank or non-numeric text (``NA``, junk) gives NULL, as does ``NaN``, so the reading
+    is later dropped as incomplete instead of failing the job.
     """
-    trimmed = F.trim(_col(text))
-    return F.when(trimmed.rlike(DECIMAL_PATTERN), F.translate(trimmed, ",", ".").cast("double"))
+    value = F.translate(_col(text), ",", ".").try_cast("double")
+    return F.when(~F.isnan(value), value)
 
 
 def strip_utc_suffix(time_text: ColumnOrName) -> Column:

@@ -114,4 +114,18 @@ def station_csv_members(
     """
     members = select_archive_years(station_files, start_year, end_year)
     kept = year_folder_rule(members).withColumn("file_name", _file_name()).filter(is_station_csv())
-    return kept.select(*MEMBER_KEY, "archive_year", "file_name", "content").repartition(*MEMBER_KEY)
+    selected = kept.select(*MEMBER_KEY, "archive_year", "file_name", "content")
+    return selected.repartition(_member_partitions(station_files), *MEMBER_KEY)
+
+
+def _member_partitions(df: DataFrame) -> int:
+    """Number of member partitions: the session's shuffle width.
+
+    Parsing is CPU-bound, so the count is fixed rather than left to adaptive coalescing,
+    which would merge the (compressed, small-looking) member partitions into fewer tasks.
+    """
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return max(1, int(setting))
+    except ValueError:
+        return df.sparkSession.sparkContext.defaultParallelism

@@ -16,7 +16,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.expressions import assemble_timestamp, decode_cp1252, parse_decimal_comma
+from pluvio.functions.expressions import assemble_timestamp, decode_cp1252
 from pluvio.schemas import FILE_COLUMNS, HEADER_NAMES, MEASURES, MEMBER_KEY
 
 PREAMBLE_LINES = 8
@@ -67,18 +67,35 @@ def header_positions(members: DataFrame) -> DataFrame:
     )
 
 
+def _line_numbers(line):
+    """All ``;`` fields of a line cast to double: decimal commas become points (every comma
+    of a line is a decimal mark), and one lenient cast gives NULL for blank or non-numeric
+    fields."""
+    return F.split(F.translate(line, ",", "."), ";").try_cast("array<double>")
+
+
 def raw_lines(members: DataFrame, fold_copies: bool = True) -> DataFrame:
-    """Every non-empty line after the header, with its 1-based line number and text.
+    """Every non-empty line after the header, with its 1-based line number, text and numbers.
 
     Carries the member key, archive year, station code and the known column positions.
+    ``_numbers`` holds every field of the line parsed as a double. It is computed inside
+    the explode, once per line: a filter on a measure can then never be pushed below the
+    explode, where Catalyst would substitute (and so repeat) the parse in each condition.
+
     With ``fold_copies`` a member listed twice gives its lines once; the fold is a hash
     aggregate inside the member partitioning, so it adds no shuffle.
     """
     laid_out = with_member_layout(members)
     carried = [*MEMBER_KEY, "archive_year", "station_code", *[_position_col(c) for c in FILE_COLUMNS]]
-    lines = laid_out.select(*carried, F.posexplode("_lines").alias("_idx", "line"))
-    lines = lines.filter((F.col("_idx") >= HEADER_LINE) & (F.col("line") != "")).select(
-        *carried, (F.col("_idx") + 1).cast("int").alias("line_number"), "line"
+    parsed_lines = F.transform("_lines", lambda line: F.struct(line.alias("line"), _line_numbers(line).alias("numbers")))
+    # The outer form keeps Catalyst from inferring a "non-empty array" filter that it would
+    # push below the member repartition, which would decode every member twice.
+    exploded = laid_out.select(*carried, F.posexplode_outer(parsed_lines).alias("_idx", "_parsed"))
+    lines = exploded.filter((F.col("_idx") >= HEADER_LINE) & (F.col("_parsed.line") != "")).select(
+        *carried,
+        (F.col("_idx") + 1).cast("int").alias("line_number"),
+        F.col("_parsed.line").alias("line"),
+        F.col("_parsed.numbers").alias("_numbers"),
     )
     return lines.distinct() if fold_copies else lines
 
@@ -91,8 +108,17 @@ def with_raw_fields(lines: DataFrame) -> DataFrame:
 
 
 def with_parsed_values(lines: DataFrame) -> DataFrame:
-    """Add the parsed reading: ``date`` (zone-less UTC timestamp) and the 17 measures as doubles."""
+    """Add the parsed reading: ``date`` (zone-less UTC timestamp) and the 17 measures as doubles.
+
+    Each measure picks its number from the line's parsed fields by header position;
+    ``NaN`` text counts as missing.
+    """
     fielded = with_raw_fields(lines)
+
+    def measure(name: str):
+        value = F.get(F.col("_numbers"), F.col(_position_col(name)) - 1)
+        return F.when(~F.isnan(value), value)
+
     parsed = {"date": assemble_timestamp("raw_date", "raw_time")}
-    parsed.update({m: parse_decimal_comma(f"raw_{m}") for m in MEASURES})
+    parsed.update({m: measure(m) for m in MEASURES})
     return fielded.withColumns(parsed)

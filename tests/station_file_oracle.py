@@ -15,9 +15,6 @@ import pyarrow.parquet as pq
 
 from pluvio.schemas import HEADER_NAMES, MEASURES
 
-NUMBER = re.compile(r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$")
-
-
 def load_members(path: str):
     table = pq.read_table(path, columns=["archive_name", "member_path", "content"]).to_pylist()
     seen = {}
@@ -52,10 +49,14 @@ def csv_members(members):
 def number(text):
     if text is None:
         return None
-    t = text.strip()
-    if not NUMBER.match(t):
+    t = text.strip().replace(",", ".")
+    if "_" in t:
+        return None
+    try:
+        v = float(t)
+    except ValueError:
         return None
-    return float(t.replace(",", "."))
+    return None if math.isnan(v) else v
 
 
 def timestamp(d, t):
