@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import analyses
+from pluvio.operators import analyses, climate, sketches
 from pluvio.operators.models import fact_weather_logs, weather_stations
 from pluvio.plans.sql_text import DUCKDB_FACT_CTE, exact_sum_sql
 from pluvio.session import read_table
@@ -161,3 +161,31 @@ DAILY_RAIN_BY_STATE_SQL = (
     + f"SELECT brazil_state, calendar_date, {exact_sum_sql('total_precipitation')} AS rain_mm, "
     "COUNT(DISTINCT station_code) AS stations FROM fact GROUP BY brazil_state, calendar_date"
 )
+
+
+def approx_distinct_stations_by_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of reporting stations per macro-region and calendar year."""
+    return sketches.approx_distinct_stations_by_region_year(analysis_fact(spark, tables_dir))
+
+
+# Exact counts; the sketch is exact while a group holds few stations.
+APPROX_DISTINCT_STATIONS_BY_REGION_YEAR_SQL = (
+    DUCKDB_FACT_CTE
+    + "SELECT brazil_region, calendar_year, COUNT(DISTINCT station_code) AS stations FROM fact "
+    "GROUP BY brazil_region, calendar_year"
+)
+
+
+def approx_temperature_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of hourly dry-bulb temperature per state."""
+    return sketches.approx_temperature_quantiles_by_state(analysis_fact(spark, tables_dir))
+
+
+def station_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations grouped into climate zones by their monthly temperature and rain profiles."""
+    return climate.station_climate_clusters(analysis_fact(spark, tables_dir))
+
+
+def impute_missing_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact with missing dry-bulb temperatures filled from each station's own models."""
+    return climate.impute_missing_temperature(analysis_fact(spark, tables_dir))
