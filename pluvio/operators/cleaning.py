@@ -58,19 +58,30 @@ def dedup_within_file(readings: DataFrame, carried: tuple[str, ...] = ("station_
     return readings.select(*MEMBER_KEY, *carried, *READING_VALUES).distinct()
 
 
-def parsed_lines(station_files: DataFrame, start_year: int | None = None, end_year: int | None = None, fold_copies: bool = True) -> DataFrame:
+def parsed_lines(
+    station_files: DataFrame,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    fold_copies: bool = True,
+    apply_folder_rule: bool = True,
+) -> DataFrame:
     """Every reading line of every station CSV, parsed, one row per (member, line number)."""
-    members = station_csv_members(station_files, start_year, end_year)
+    members = station_csv_members(station_files, start_year, end_year, apply_folder_rule)
     return with_parsed_values(raw_lines(members, fold_copies=fold_copies))
 
 
-def clean_station_files(station_files: DataFrame, start_year: int | None = None, end_year: int | None = None) -> DataFrame:
+def clean_station_files(
+    station_files: DataFrame,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    apply_folder_rule: bool = True,
+) -> DataFrame:
     """Station CSVs of the selected archives -> valid readings tagged with file and archive year.
 
     Copies of a member fold in the within-file duplicate removal (their readings are equal),
     so the lines are not folded separately. Equal readings of different members all stay.
     """
-    lines = parsed_lines(station_files, start_year, end_year, fold_copies=False)
+    lines = parsed_lines(station_files, start_year, end_year, fold_copies=False, apply_folder_rule=apply_folder_rule)
     kept = dedup_within_file(drop_incomplete_readings(drop_failed_readings(lines)))
     return kept.select(
         F.col("member_path").alias("source_file"),

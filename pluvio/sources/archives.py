@@ -101,7 +101,10 @@ def station_file_list(station_files: DataFrame, start_year: int | None = None, e
 
 
 def station_csv_members(
-    station_files: DataFrame, start_year: int | None = None, end_year: int | None = None
+    station_files: DataFrame,
+    start_year: int | None = None,
+    end_year: int | None = None,
+    apply_folder_rule: bool = True,
 ) -> DataFrame:
     """Station CSV members with their bytes, hash-partitioned by ``(archive_name, member_path)``.
 
@@ -111,9 +114,14 @@ def station_csv_members(
     duplicate removal, per-member counts) keeps this partitioning, so the whole ingest
     needs this one shuffle. Copies of a member (the same path listed twice) land in the
     same task, where the duplicate removal folds them.
+
+    ``apply_folder_rule=False`` keeps every station CSV whatever its folder, for callers
+    that see only part of an archive (a stream) and apply the rule later.
     """
     members = select_archive_years(station_files, start_year, end_year)
-    kept = year_folder_rule(members).withColumn("file_name", _file_name()).filter(is_station_csv())
+    if apply_folder_rule:
+        members = year_folder_rule(members)
+    kept = members.withColumn("file_name", _file_name()).filter(is_station_csv())
     selected = kept.select(*MEMBER_KEY, "archive_year", "file_name", "content")
     return selected.repartition(_member_partitions(station_files), *MEMBER_KEY)
 
