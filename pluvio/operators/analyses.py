@@ -131,3 +131,26 @@ def daily_rain_by_state(fact: DataFrame) -> DataFrame:
         units_to_value(F.sum("_units")).alias("rain_mm"),
         F.count(F.lit(1)).alias("stations"),
     )
+
+
+def rain_anomaly_by_state_month(fact: DataFrame) -> DataFrame:
+    """Each state-month's rain against the mean rain of the same calendar month in that state.
+
+    ``month_mean_mm`` averages the state's totals for that calendar month over every year
+    present; ``anomaly_mm`` is the difference and ``anomaly_ratio`` the total over the mean
+    (NULL when the mean is zero or NULL). The window sees one row per year, never readings.
+    """
+    monthly = fact.groupBy("brazil_state", "calendar_year", "calendar_month").agg(
+        exact_sum("total_precipitation").alias("rain_mm")
+    )
+    mean = F.avg("rain_mm").over(Window.partitionBy("brazil_state", "calendar_month"))
+    with_mean = monthly.withColumn("month_mean_mm", mean)
+    return with_mean.select(
+        "brazil_state",
+        "calendar_year",
+        "calendar_month",
+        "rain_mm",
+        "month_mean_mm",
+        (F.col("rain_mm") - F.col("month_mean_mm")).alias("anomaly_mm"),
+        F.when(F.col("month_mean_mm") != 0, F.col("rain_mm") / F.col("month_mean_mm")).alias("anomaly_ratio"),
+    )

@@ -189,3 +189,18 @@ def station_climate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def impute_missing_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact with missing dry-bulb temperatures filled from each station's own models."""
     return climate.impute_missing_temperature(analysis_fact(spark, tables_dir))
+
+
+def rain_anomaly_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state-month's rain against the mean of the same calendar month over all years."""
+    return analyses.rain_anomaly_by_state_month(analysis_fact(spark, tables_dir))
+
+
+RAIN_ANOMALY_BY_STATE_MONTH_SQL = (
+    DUCKDB_FACT_CTE
+    + f", monthly AS (SELECT brazil_state, calendar_year, calendar_month, {exact_sum_sql('total_precipitation')} "
+    "AS rain_mm FROM fact GROUP BY brazil_state, calendar_year, calendar_month), "
+    "with_mean AS (SELECT *, AVG(rain_mm) OVER (PARTITION BY brazil_state, calendar_month) AS month_mean_mm FROM monthly) "
+    "SELECT brazil_state, calendar_year, calendar_month, rain_mm, month_mean_mm, rain_mm - month_mean_mm AS anomaly_mm, "
+    "CASE WHEN month_mean_mm <> 0 THEN rain_mm / month_mean_mm END AS anomaly_ratio FROM with_mean"
+)

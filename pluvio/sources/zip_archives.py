@@ -82,3 +82,26 @@ def read_zip_archives(spark: SparkSession, folder: str, start_year: int, end_yea
         .select("path", "content")
     )
     return archives.mapInArrow(_members_of_archives, MEMBER_SCHEMA)
+
+
+def read_station_folder(spark: SparkSession, folder: str, archive_name: str) -> DataFrame:
+    """Loose station files of one folder (not recursive) as members of archive ``archive_name``.
+
+    Only files whose names end in ``csv`` in any case are read (no dot needed), through
+    ``binaryFile`` with a glob filter, so notes and backups in the folder are never opened.
+    Spark's listing skips names starting with ``_`` or ``.``.
+    """
+    from pyspark.sql import functions as F
+
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*[cC][sS][vV]")
+        .option("recursiveFileLookup", "false")
+        .load(folder)
+    )
+    return files.select(
+        F.lit(archive_name).alias("archive_name"),
+        F.element_at(F.split("path", "/"), -1).alias("member_path"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )

@@ -21,6 +21,7 @@ CHECKED = [
     (dashboard, "rain_by_station_month", "RAIN_BY_STATION_MONTH_SQL"),
     (dashboard, "rainiest_station_by_year", "RAINIEST_STATION_BY_YEAR_SQL"),
     (dashboard, "daily_rain_by_state", "DAILY_RAIN_BY_STATE_SQL"),
+    (dashboard, "rain_anomaly_by_state_month", "RAIN_ANOMALY_BY_STATE_MONTH_SQL"),
     (dashboard, "approx_distinct_stations_by_region_year", "APPROX_DISTINCT_STATIONS_BY_REGION_YEAR_SQL"),
     (models_build, "station_seed_load", "STATION_SEED_LOAD_SQL"),
     (models_build, "project_stations", "PROJECT_STATIONS_SQL"),

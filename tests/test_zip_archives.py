@@ -39,3 +39,17 @@ def test_zip_round_trip_and_cleaning(spark, odd):
     from_zip = cleaning.clean_station_files(read, 2013, 2023).collect()
     from_table = cleaning.clean_station_files(members, 2013, 2023).collect()
     assert_same_rows(from_zip, from_table)
+
+
+def test_station_folder_reads_only_csv_names(spark):
+    from pluvio.sources.zip_archives import read_station_folder
+
+    folder = tempfile.mkdtemp(prefix="pluvio-loose-")
+    # Made-up file contents; only the names matter here.
+    for name in ("a.CSV", "b.csv", "xcsv", "notes.txt", "c.CSV.bak"):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(name.encode())
+    rows = read_station_folder(spark, folder, "2014.zip").collect()
+    assert sorted(r.member_path for r in rows) == ["a.CSV", "b.csv", "xcsv"]
+    assert {r.archive_name for r in rows} == {"2014.zip"}
+    assert all(bytes(r.content) == r.member_path.encode() for r in rows)
