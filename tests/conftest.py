@@ -56,24 +56,29 @@ def odd(data_root) -> str:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return ("nan",)
     if isinstance(v, (datetime, date)):
         return v.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
     return v
 
 
-def sortable(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    key = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 4)
+        key.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(key)
 
 
 def normalized_rows(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=sortable)
+    return sorted(out, key=_sort_key)
 
 
 def assert_same_rows(actual, expected, rel: float = 1e-9) -> None:
@@ -85,7 +90,7 @@ def assert_same_rows(actual, expected, rel: float = 1e-9) -> None:
         assert len(ra) == len(re_), (ra, re_)
         for x, y in zip(ra, re_):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, re_)
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, re_)
             else:
                 assert x == y, (ra, re_)
 
