@@ -18,6 +18,10 @@ ColumnOrName = Column | str
 SUM_SCALE = 10_000
 
 
+# A plain decimal number with a decimal point, optionally signed and space-padded.
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+
+
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -54,14 +58,23 @@ def archive_year_of(archive_name: ColumnOrName) -> Column:
     return F.when(digits != "", digits.cast("int"))
 
 
+def decimal_point_number(text: Column) -> Column:
+    """A double from text already using a decimal point; NULL unless the text is a plain number.
+
+    The pattern check comes first so the cast never meets invalid text: a lenient cast
+    would raise and catch an exception for each blank or non-numeric field, which costs far
+    more than the match.
+    """
+    return F.when(text.rlike(PLAIN_NUMBER), text.cast("double"))
+
+
 def parse_decimal_comma(text: ColumnOrName) -> Column:
     """Read one decimal-comma number (``12,5``, ``1,20``, ``,8``, ``-9999``) as a double.
 
-    Blank or non-numeric text (``NA``, junk) gives NULL, as does ``NaN``, so the reading
-    is later dropped as incomplete instead of failing the job.
+    Blank or non-numeric text (``NA``, ``NaN``, junk) gives NULL, so the reading is later
+    dropped as incomplete instead of failing the job.
     """
-    value = F.translate(_col(text), ",", ".").try_cast("double")
-    return F.when(~F.isnan(value), value)
+    return decimal_point_number(F.translate(_col(text), ",", "."))
 
 
 def strip_utc_suffix(time_text: ColumnOrName) -> Column:

@@ -159,3 +159,20 @@ FACT_COLUMNS: tuple[str, ...] = (
 
 MEMBER_KEY: tuple[str, ...] = ("archive_name", "member_path")
 LINE_KEY: tuple[str, ...] = ("archive_name", "member_path", "line_number")
+
+# The archive members table: one row per file inside a yearly archive, with its bytes.
+STATION_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("archive_name", T.StringType()),
+        T.StructField("member_path", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+# Fixed schemas of the input tables, so reads need no schema inference.
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    "landed_readings": LAKE_SCHEMA,
+    "station_seed": SEED_SCHEMA,
+    "station_files": STATION_FILES_SCHEMA,
+}

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +44,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if rows <= max_rows else df
 
 
-@dataclass(frozen=True)
-class TableFolder:
-    """A folder of Parquet tables named ``<name>.parquet``."""
-
-    path: str
-
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.parquet(f"{self.path.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` (``<tables_dir>/<name>.parquet``).
 
+    The input tables are read with their fixed schemas, so no file footer is opened to
+    infer one while the plan is built; other tables are read with inference.
+    """
+    from pluvio.schemas import TABLE_SCHEMAS
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables."""
-    return TableFolder(tables_dir).read(spark, name)
+    reader = spark.read
+    schema = TABLE_SCHEMAS.get(name)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -16,7 +16,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.functions.expressions import assemble_timestamp, decode_cp1252
+from pluvio.functions.expressions import assemble_timestamp, decimal_point_number, decode_cp1252
 from pluvio.schemas import FILE_COLUMNS, HEADER_NAMES, MEASURES, MEMBER_KEY
 
 PREAMBLE_LINES = 8
@@ -68,10 +68,9 @@ def header_positions(members: DataFrame) -> DataFrame:
 
 
 def _line_numbers(line):
-    """All ``;`` fields of a line cast to double: decimal commas become points (every comma
-    of a line is a decimal mark), and one lenient cast gives NULL for blank or non-numeric
-    fields."""
-    return F.split(F.translate(line, ",", "."), ";").try_cast("array<double>")
+    """All ``;`` fields of a line as doubles: decimal commas become points (every comma of
+    a line is a decimal mark); blank or non-numeric fields give NULL."""
+    return F.transform(F.split(F.translate(line, ",", "."), ";"), decimal_point_number)
 
 
 def raw_lines(members: DataFrame, fold_copies: bool = True) -> DataFrame:
@@ -110,14 +109,12 @@ def with_raw_fields(lines: DataFrame) -> DataFrame:
 def with_parsed_values(lines: DataFrame) -> DataFrame:
     """Add the parsed reading: ``date`` (zone-less UTC timestamp) and the 17 measures as doubles.
 
-    Each measure picks its number from the line's parsed fields by header position;
-    ``NaN`` text counts as missing.
+    Each measure picks its number from the line's parsed fields by header position.
     """
     fielded = with_raw_fields(lines)
 
     def measure(name: str):
-        value = F.get(F.col("_numbers"), F.col(_position_col(name)) - 1)
-        return F.when(~F.isnan(value), value)
+        return F.get(F.col("_numbers"), F.col(_position_col(name)) - 1)
 
     parsed = {"date": assemble_timestamp("raw_date", "raw_time")}
     parsed.update({m: measure(m) for m in MEASURES})

@@ -24,19 +24,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pluvio.operators.cleaning import clean_station_files
-from pluvio.schemas import LAKE_COLUMNS, LAKE_SCHEMA
+from pluvio.schemas import LAKE_COLUMNS, LAKE_SCHEMA, STATION_FILES_SCHEMA
 from pluvio.sources.archives import select_archive_years, year_folder_rule
 from pluvio.sources.lake import Warehouse, register_raw_zone, write_yearly_parquet
 
-STATION_FILES_SCHEMA = T.StructType(
-    [
-        T.StructField("archive_name", T.StringType()),
-        T.StructField("member_path", T.StringType()),
-        T.StructField("modified_at", T.TimestampType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
-
 MEMBER_INDEX_SCHEMA = T.StructType(
     [
         T.StructField("archive_name", T.StringType()),

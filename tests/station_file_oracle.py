@@ -49,14 +49,10 @@ def csv_members(members):
 def number(text):
     if text is None:
         return None
-    t = text.strip().replace(",", ".")
-    if "_" in t:
+    t = text.replace(",", ".")
+    if not re.match(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$", t):
         return None
-    try:
-        v = float(t)
-    except ValueError:
-        return None
-    return None if math.isnan(v) else v
+    return float(t)
 
 
 def timestamp(d, t):
