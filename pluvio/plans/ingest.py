@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from pluvio.operators.cleaning import clean_station_files, readings_for_lake
 from pluvio.plans.models_build import build_models, lake_from_readings
-from pluvio.schemas import LAKE_COLUMNS
 from pluvio.session import read_table
 from pluvio.sources.lake import Warehouse, refresh_raw_zone, register_raw_zone, write_yearly_parquet
 
@@ -182,8 +181,3 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "station_files")
     ingest_years(spark, files, warehouse, INGEST_START_YEAR, INGEST_END_YEAR)
     return build_models(spark, warehouse, read_table(spark, tables_dir, "station_seed"))
-
-
-def lake_rows(lake: DataFrame) -> DataFrame:
-    """The lake's rows in lake column order."""
-    return lake.select(*LAKE_COLUMNS)

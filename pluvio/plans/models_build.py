@@ -307,12 +307,16 @@ JOIN_CALENDAR_SQL = (
 
 
 def fact_weather_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide fact table, stored as table ``fact_weather_logs`` (rebuilt in full)."""
+    """The wide fact table, stored as table ``fact_weather_logs`` (rebuilt in full).
+
+    The calendar attributes are computed from each reading's date with the calendar's own
+    expressions, which gives the same rows as joining the calendar of the same readings
+    and saves writing that calendar first. The weekly build joins its stored calendar.
+    """
     warehouse = Warehouse.fresh(spark, "fact")
     readings = _readings(spark, tables_dir)
     stations = models.weather_stations(_seed(spark, tables_dir))
-    calendar = warehouse.store_table(models.dim_calendar(readings), "dim_calendar")
-    fact = models.fact_weather_logs(readings, stations, calendar)
+    fact = models.fact_weather_logs(readings, stations)
     return warehouse.store_table(fact, "fact_weather_logs", partition_by=["calendar_year"]).select(*FACT_COLUMNS)
 
 
