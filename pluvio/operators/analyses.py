@@ -154,3 +154,44 @@ def rain_anomaly_by_state_month(fact: DataFrame) -> DataFrame:
         (F.col("rain_mm") - F.col("month_mean_mm")).alias("anomaly_mm"),
         F.when(F.col("month_mean_mm") != 0, F.col("rain_mm") / F.col("month_mean_mm")).alias("anomaly_ratio"),
     )
+
+
+def hourly_rain_profile_by_region(fact: DataFrame) -> DataFrame:
+    """Mean rain per reading for each macro-region and UTC hour of day, and the share of wet readings.
+
+    Shows when in the day rain falls. ``wet_share`` counts readings with rain above zero
+    among those with a rain value (NULL where there is none).
+    """
+    rain = F.col("total_precipitation")
+    return fact.groupBy("brazil_region", F.hour("date_time").alias("hour_utc")).agg(
+        exact_mean(rain).alias("mean_rain_mm"),
+        F.count(rain).alias("rain_readings"),
+        F.try_divide(F.count(F.when(rain > 0, 1)), F.count(rain)).alias("wet_share"),
+    )
+
+
+def station_temperature_trend(fact: DataFrame, min_years: int = 2) -> DataFrame:
+    """Per station, the least-squares change of yearly mean dry-bulb temperature per year.
+
+    Yearly means come first (one row per station-year), then the slope over the station's
+    years from the usual sums; stations with fewer than ``min_years`` years have no row.
+    """
+    yearly = fact.groupBy("station_code", "calendar_year").agg(
+        exact_mean("dry_bulb_air_temperature").alias("_mean")
+    ).filter(F.col("_mean").isNotNull())
+    x = F.col("calendar_year").cast("double")
+    y = F.col("_mean")
+    sums = yearly.groupBy("station_code").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.sum(x).alias("_sx"),
+        F.sum(y).alias("_sy"),
+        F.sum(x * x).alias("_sxx"),
+        F.sum(x * y).alias("_sxy"),
+        F.min("calendar_year").alias("first_year"),
+        F.max("calendar_year").alias("last_year"),
+    )
+    n = F.col("years")
+    slope = F.try_divide(n * F.col("_sxy") - F.col("_sx") * F.col("_sy"), n * F.col("_sxx") - F.col("_sx") * F.col("_sx"))
+    return sums.filter(n >= min_years).select(
+        "station_code", "first_year", "last_year", "years", slope.alias("temp_change_per_year")
+    )

@@ -204,3 +204,36 @@ RAIN_ANOMALY_BY_STATE_MONTH_SQL = (
     "SELECT brazil_state, calendar_year, calendar_month, rain_mm, month_mean_mm, rain_mm - month_mean_mm AS anomaly_mm, "
     "CASE WHEN month_mean_mm <> 0 THEN rain_mm / month_mean_mm END AS anomaly_ratio FROM with_mean"
 )
+
+
+def hourly_rain_profile_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean rain and wet share per macro-region and UTC hour of day."""
+    return analyses.hourly_rain_profile_by_region(analysis_fact(spark, tables_dir))
+
+
+HOURLY_RAIN_PROFILE_BY_REGION_SQL = (
+    DUCKDB_FACT_CTE
+    + "SELECT brazil_region, CAST(hour(date_time) AS INTEGER) AS hour_utc, "
+    f"{exact_sum_sql('total_precipitation')} / COUNT(total_precipitation) AS mean_rain_mm, "
+    "COUNT(total_precipitation) AS rain_readings, "
+    "COUNT(*) FILTER (WHERE total_precipitation > 0) / COUNT(total_precipitation) AS wet_share "
+    "FROM fact GROUP BY brazil_region, hour(date_time)"
+)
+
+
+def station_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station, the yearly change of mean dry-bulb temperature over its years."""
+    return analyses.station_temperature_trend(analysis_fact(spark, tables_dir))
+
+
+STATION_TEMPERATURE_TREND_SQL = (
+    DUCKDB_FACT_CTE
+    + f", yearly AS (SELECT station_code, calendar_year, {exact_sum_sql('dry_bulb_air_temperature')} "
+    "/ COUNT(dry_bulb_air_temperature) AS m FROM fact GROUP BY station_code, calendar_year), "
+    "sums AS (SELECT station_code, COUNT(*) AS n, SUM(CAST(calendar_year AS DOUBLE)) AS sx, SUM(m) AS sy, "
+    "SUM(CAST(calendar_year AS DOUBLE) * calendar_year) AS sxx, SUM(calendar_year * m) AS sxy, "
+    "MIN(calendar_year) AS first_year, MAX(calendar_year) AS last_year FROM yearly WHERE m IS NOT NULL "
+    "GROUP BY station_code) "
+    "SELECT station_code, first_year, last_year, n AS years, (n * sxy - sx * sy) / (n * sxx - sx * sx) "
+    "AS temp_change_per_year FROM sums WHERE n >= 2"
+)
