@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pluvio.schemas import FAILED_SENSOR, LAKE_COLUMNS, MEASURES, MEMBER_KEY
 from pluvio.sources.archives import station_csv_members
-from pluvio.sources.station_files import raw_lines, with_member_layout, with_parsed_values
+from pluvio.sources.station_files import raw_lines, with_parsed_values
 
 READING_VALUES: tuple[str, ...] = ("date", *MEASURES)
 
@@ -139,23 +139,27 @@ def ingest_quality_report(station_files: DataFrame, start_year: int | None = Non
     ``failed`` counts lines with rain -9999; of the rest, ``repeated`` counts lines beyond
     the first of each group equal in time and all 17 values; of the remaining,
     ``incomplete`` counts those missing the time or a measure; ``kept`` is what is left.
-    Members with only a header appear with zeros.
+    Members with only a header appear with zeros. One pass over the members: each member's
+    first line stands in for it, so no second decode and no join is needed.
     """
     members = station_csv_members(station_files, start_year, end_year)
-    lines = with_parsed_values(raw_lines(members, fold_copies=True))
-    flagged = lines.withColumns({"_failed": failed_reading(), "_complete": complete_reading()})
-    groups = flagged.groupBy(*MEMBER_KEY, *READING_VALUES, "_failed", "_complete").agg(F.count(F.lit(1)).alias("_n"))
-    counts = groups.groupBy(*MEMBER_KEY).agg(
-        F.sum("_n").alias("lines"),
+    lines = with_parsed_values(raw_lines(members, fold_copies=True, keep_member_rows=True))
+    reading = F.col("is_reading")
+    flagged = lines.withColumns(
+        {"_failed": reading & failed_reading(), "_complete": reading & complete_reading()}
+    )
+    groups = flagged.groupBy(*MEMBER_KEY, "station_code", "is_reading", *READING_VALUES, "_failed", "_complete").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    counts = groups.groupBy(*MEMBER_KEY, "station_code").agg(
+        F.sum(F.when(reading, F.col("_n")).otherwise(0)).alias("lines"),
         F.sum(F.when(F.col("_failed"), F.col("_n")).otherwise(0)).alias("failed"),
-        F.sum(F.when(~F.col("_failed"), F.col("_n") - 1).otherwise(0)).alias("repeated"),
-        F.count(F.when(~F.col("_failed") & ~F.col("_complete"), 1)).alias("incomplete"),
-        F.count(F.when(~F.col("_failed") & F.col("_complete"), 1)).alias("kept"),
+        F.sum(F.when(reading & ~F.col("_failed"), F.col("_n") - 1).otherwise(0)).alias("repeated"),
+        F.count(F.when(reading & ~F.col("_failed") & ~F.col("_complete"), 1)).alias("incomplete"),
+        F.count(F.when(reading & ~F.col("_failed") & F.col("_complete"), 1)).alias("kept"),
     )
-    codes = with_member_layout(members).select(*MEMBER_KEY, "station_code").distinct()
-    report = codes.join(counts, list(MEMBER_KEY), "left")
-    return report.select(
+    return counts.select(
         *MEMBER_KEY,
         "station_code",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("lines", "failed", "repeated", "incomplete", "kept")],
+        *[F.col(c).cast("long").alias(c) for c in ("lines", "failed", "repeated", "incomplete", "kept")],
     )

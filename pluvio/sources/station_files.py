@@ -73,7 +73,7 @@ def _line_numbers(line):
     return F.transform(F.split(F.translate(line, ",", "."), ";"), decimal_point_number)
 
 
-def raw_lines(members: DataFrame, fold_copies: bool = True) -> DataFrame:
+def raw_lines(members: DataFrame, fold_copies: bool = True, keep_member_rows: bool = False) -> DataFrame:
     """Every non-empty line after the header, with its 1-based line number, text and numbers.
 
     Carries the member key, archive year, station code and the known column positions.
@@ -83,6 +83,10 @@ def raw_lines(members: DataFrame, fold_copies: bool = True) -> DataFrame:
 
     With ``fold_copies`` a member listed twice gives its lines once; the fold is a hash
     aggregate inside the member partitioning, so it adds no shuffle.
+
+    With ``keep_member_rows`` the first line of every member is kept as well and the
+    boolean ``is_reading`` tells reading lines apart, so per-member counts include
+    members without a single reading line, in the same pass.
     """
     laid_out = with_member_layout(members)
     carried = [*MEMBER_KEY, "archive_year", "station_code", *[_position_col(c) for c in FILE_COLUMNS]]
@@ -90,11 +94,15 @@ def raw_lines(members: DataFrame, fold_copies: bool = True) -> DataFrame:
     # The outer form keeps Catalyst from inferring a "non-empty array" filter that it would
     # push below the member repartition, which would decode every member twice.
     exploded = laid_out.select(*carried, F.posexplode_outer(parsed_lines).alias("_idx", "_parsed"))
-    lines = exploded.filter((F.col("_idx") >= HEADER_LINE) & (F.col("_parsed.line") != "")).select(
+    is_reading = (F.col("_idx") >= HEADER_LINE) & (F.col("_parsed.line") != "")
+    kept = (is_reading | (F.col("_idx") == 0)) if keep_member_rows else is_reading
+    extra = [F.coalesce(is_reading, F.lit(False)).alias("is_reading")] if keep_member_rows else []
+    lines = exploded.filter(kept).select(
         *carried,
         (F.col("_idx") + 1).cast("int").alias("line_number"),
         F.col("_parsed.line").alias("line"),
         F.col("_parsed.numbers").alias("_numbers"),
+        *extra,
     )
     return lines.distinct() if fold_copies else lines
 

@@ -69,8 +69,9 @@ def rebuild_lake_years(spark: SparkSession, warehouse: Warehouse, years: list[in
     readings = _read_staged(spark, _staged(warehouse, "readings"), STAGED_READINGS_SCHEMA, years)
     lake_rows = readings.join(kept, ["archive_name", "source_file"], "left_semi").select(*LAKE_COLUMNS)
     write_yearly_parquet(lake_rows, warehouse.lake_path)
-    register_raw_zone(spark, warehouse)
-    present = {r.archive_year for r in lake_rows.select("archive_year").distinct().collect()}
+    lake = register_raw_zone(spark, warehouse)
+    written = lake.filter(F.col("archive_year").isin(*years)).select("archive_year").distinct()
+    present = {r.archive_year for r in written.collect()}
     for year in sorted(set(years) - present):
         empty = spark.createDataFrame([], LAKE_SCHEMA).drop("archive_year")
         view = f"_pluvio_empty_{abs(hash((warehouse.database, year)))}"
@@ -100,13 +101,19 @@ def start_ingest_stream(
     first_seen = members.dropDuplicates(["archive_name", "member_path"])
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        index = batch.select("archive_name", "archive_year", "member_path")
-        index.write.mode("overwrite").parquet(f"{_staged(warehouse, 'members')}/batch={batch_id}")
-        clean = clean_station_files(batch.drop("archive_year"), start_year, end_year, apply_folder_rule=False)
-        staged = clean.select("archive_name", "source_file", *LAKE_COLUMNS)
-        staged.write.mode("overwrite").parquet(f"{_staged(warehouse, 'readings')}/batch={batch_id}")
-        years = [r.archive_year for r in index.select("archive_year").distinct().collect()]
-        rebuild_lake_years(spark, warehouse, years)
+        # The batch is read three times (member index, readings, touched years); keep it
+        # for the duration of the batch. A lost copy is recomputed from the landed files.
+        batch = batch.persist()
+        try:
+            index = batch.select("archive_name", "archive_year", "member_path")
+            index.write.mode("overwrite").parquet(f"{_staged(warehouse, 'members')}/batch={batch_id}")
+            clean = clean_station_files(batch.drop("archive_year"), start_year, end_year, apply_folder_rule=False)
+            staged = clean.select("archive_name", "source_file", *LAKE_COLUMNS)
+            staged.write.mode("overwrite").parquet(f"{_staged(warehouse, 'readings')}/batch={batch_id}")
+            years = [r.archive_year for r in index.select("archive_year").distinct().collect()]
+            rebuild_lake_years(spark, warehouse, years)
+        finally:
+            batch.unpersist()
 
     writer = (
         first_seen.writeStream.option("checkpointLocation", _staged(warehouse, "checkpoint"))
