@@ -62,12 +62,11 @@ def parsed_lines(
     station_files: DataFrame,
     start_year: int | None = None,
     end_year: int | None = None,
-    fold_copies: bool = True,
     apply_folder_rule: bool = True,
 ) -> DataFrame:
     """Every reading line of every station CSV, parsed, one row per (member, line number)."""
     members = station_csv_members(station_files, start_year, end_year, apply_folder_rule)
-    return with_parsed_values(raw_lines(members, fold_copies=fold_copies))
+    return with_parsed_values(raw_lines(members))
 
 
 def clean_station_files(
@@ -78,10 +77,10 @@ def clean_station_files(
 ) -> DataFrame:
     """Station CSVs of the selected archives -> valid readings tagged with file and archive year.
 
-    Copies of a member fold in the within-file duplicate removal (their readings are equal),
-    so the lines are not folded separately. Equal readings of different members all stay.
+    A member path listed more than once is read once. Equal readings of different
+    members all stay.
     """
-    lines = parsed_lines(station_files, start_year, end_year, fold_copies=False, apply_folder_rule=apply_folder_rule)
+    lines = parsed_lines(station_files, start_year, end_year, apply_folder_rule=apply_folder_rule)
     kept = dedup_within_file(drop_incomplete_readings(drop_failed_readings(lines)))
     return kept.select(
         F.col("member_path").alias("source_file"),
@@ -143,7 +142,7 @@ def ingest_quality_report(station_files: DataFrame, start_year: int | None = Non
     first line stands in for it, so no second decode and no join is needed.
     """
     members = station_csv_members(station_files, start_year, end_year)
-    lines = with_parsed_values(raw_lines(members, fold_copies=True, keep_member_rows=True))
+    lines = with_parsed_values(raw_lines(members, keep_member_rows=True))
     reading = F.col("is_reading")
     flagged = lines.withColumns(
         {"_failed": reading & failed_reading(), "_complete": reading & complete_reading()}

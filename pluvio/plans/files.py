@@ -27,7 +27,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_lines(archives.station_csv_members(_files(spark, tables_dir)), fold_copies=True)
+    return raw_lines(archives.station_csv_members(_files(spark, tables_dir)))
 
 
 def archive_year_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

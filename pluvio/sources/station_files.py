@@ -73,7 +73,7 @@ def _line_numbers(line):
     return F.transform(F.split(F.translate(line, ",", "."), ";"), decimal_point_number)
 
 
-def raw_lines(members: DataFrame, fold_copies: bool = True, keep_member_rows: bool = False) -> DataFrame:
+def raw_lines(members: DataFrame, keep_member_rows: bool = False) -> DataFrame:
     """Every non-empty line after the header, with its 1-based line number, text and numbers.
 
     Carries the member key, archive year, station code and the known column positions.
@@ -81,8 +81,8 @@ def raw_lines(members: DataFrame, fold_copies: bool = True, keep_member_rows: bo
     the explode, once per line: a filter on a measure can then never be pushed below the
     explode, where Catalyst would substitute (and so repeat) the parse in each condition.
 
-    With ``fold_copies`` a member listed twice gives its lines once; the fold is a hash
-    aggregate inside the member partitioning, so it adds no shuffle.
+    Members are expected one row per path (as :func:`pluvio.sources.archives.station_csv_members`
+    gives them), so every line appears once.
 
     With ``keep_member_rows`` the first line of every member is kept as well and the
     boolean ``is_reading`` tells reading lines apart, so per-member counts include
@@ -104,7 +104,7 @@ def raw_lines(members: DataFrame, fold_copies: bool = True, keep_member_rows: bo
         F.col("_parsed.numbers").alias("_numbers"),
         *extra,
     )
-    return lines.distinct() if fold_copies else lines
+    return lines
 
 
 def with_raw_fields(lines: DataFrame) -> DataFrame:

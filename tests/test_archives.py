@@ -57,3 +57,21 @@ def test_station_csv_members_keep_csv_names_and_shuffle_width(spark):
     members = archives.station_csv_members(files, 2013, 2023)
     assert {r.member_path for r in members.collect()} == {"a.CSV"}
     assert members.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_heavily_copied_member_is_taken_once(spark, odd):
+    from pyspark.sql import functions as F
+
+    from pluvio.operators import cleaning
+    from pluvio.session import read_table
+
+    files = read_table(spark, odd, "station_files")
+    csv = files.filter(F.lower("member_path").endswith("csv")).orderBy("archive_name", "member_path").limit(1)
+    repeated = csv.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), 300))).drop("_copy")
+    copied = files.unionByName(repeated)
+    assert copied.count() == files.count() + 300
+    once = archives.station_csv_members(files)
+    many = archives.station_csv_members(copied)
+    assert many.count() == once.count()
+    assert many.select("archive_name", "member_path").distinct().count() == many.count()
+    assert cleaning.clean_station_files(copied).count() == cleaning.clean_station_files(files).count()

@@ -43,14 +43,17 @@ def test_year_range_reaches_the_scan(spark, sf001):
     assert "In(archive_name, [2014.zip,2015.zip,2016.zip]" in pushed, plan
 
 
-def test_ingest_shuffles_once_and_runs_no_python(spark, sf001):
+def test_ingest_shuffles_bytes_once_and_runs_no_python(spark, sf001):
     clean = cleaning.clean_station_files(read_table(spark, sf001, "station_files"))
     plan = _explain(clean)
     physical = plan[plan.index("== Physical Plan =="):]
-    member_shuffles = re.findall(r"Exchange hashpartitioning\(archive_name#\d+, member_path#\d+", physical)
-    all_shuffles = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", physical)
-    assert len(member_shuffles) == 1, physical
-    assert all(s.startswith("archive_name") for s in all_shuffles), all_shuffles
+    assert physical.count("REPARTITION_BY_NUM") == 1
+    above_repartition = physical[: physical.index("REPARTITION_BY_NUM")]
+    # Parsing, cleaning and duplicate removal all run above the member repartition
+    # without another exchange.
+    assert above_repartition.count("Exchange") == 1, physical
+    other_exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", physical)
+    assert all(e.startswith("archive_name") for e in other_exchanges), other_exchanges
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas"):
         assert python_node not in physical
 
