@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from conftest import assert_same_rows
 
-import station_file_oracle as oracle
+import plain_station_reader as plain
 from pluvio.plans import files
 from pluvio.schemas import CAST_MEASURES, MEASURES
 
@@ -21,23 +21,23 @@ def tables(request, data_root):
 
 
 def _members(tables):
-    return oracle.load_members(os.path.join(tables, "station_files.parquet"))
+    return plain.load_members(os.path.join(tables, "station_files.parquet"))
 
 
 def _parsed(tables):
     out = {}
-    for (archive, member), (year, content) in oracle.csv_members(_members(tables)).items():
-        out[(archive, member)] = oracle.parse_member(content)
+    for (archive, member), (year, content) in plain.csv_members(_members(tables)).items():
+        out[(archive, member)] = plain.parse_member(content)
     return out
 
 
 def test_station_file_scan(spark, tables):
-    expected = [(a, m, m.split("/")[-1]) for a, m in oracle.csv_members(_members(tables))]
+    expected = [(a, m, m.split("/")[-1]) for a, m in plain.csv_members(_members(tables))]
     assert_same_rows(files.station_file_scan(spark, tables).collect(), expected)
 
 
 def test_archive_explode(spark, tables):
-    kept = oracle.kept_members(_members(tables))
+    kept = plain.kept_members(_members(tables))
     expected = [(a, y, m, m.split("/")[-1], len(c)) for (a, m), (y, c) in kept.items()]
     assert_same_rows(files.archive_explode(spark, tables).collect(), expected)
 
@@ -95,21 +95,21 @@ def test_line_level_steps(spark, tables):
         if all(v is not None and v.strip() != "" for v in r["raw"].values())
     ]
     assert_same_rows(files.drop_incomplete_lines(spark, tables).collect(), complete)
-    groups = Counter((a, m, *oracle.reading_key(r)) for a, m, r in lines)
+    groups = Counter((a, m, *plain.reading_key(r)) for a, m, r in lines)
     assert_same_rows(
         files.dedup_lines_within_file(spark, tables).collect(), [(*k, n) for k, n in groups.items()]
     )
 
 
 def test_clean_station_files(spark, tables):
-    expected = oracle.clean(os.path.join(tables, "station_files.parquet"))
+    expected = plain.clean(os.path.join(tables, "station_files.parquet"))
     actual = files.clean_station_files(spark, tables)
     assert actual.columns[0] == "source_file" and actual.columns[-1] == "archive_year"
     assert_same_rows(actual.collect(), expected)
 
 
 def test_quality_report_adds_up(spark, tables):
-    expected = oracle.quality_report(os.path.join(tables, "station_files.parquet"))
+    expected = plain.quality_report(os.path.join(tables, "station_files.parquet"))
     rows = files.ingest_quality_report(spark, tables).collect()
     assert_same_rows(rows, expected)
     for r in rows:
@@ -120,7 +120,7 @@ def test_quality_report_adds_up(spark, tables):
 
 
 def test_union_station_frames(spark, tables):
-    clean = oracle.clean(os.path.join(tables, "station_files.parquet"))
+    clean = plain.clean(os.path.join(tables, "station_files.parquet"))
     readings = Counter((row[-1], row[1]) for row in clean)
     members = {}
     for row in clean:
