@@ -6,7 +6,8 @@ folder's files count). The stream therefore keeps two small staged tables in the
 warehouse and rebuilds only the archive years a batch touches:
 
 * a member index (archive, year, path) of every member seen, any file type;
-* the cleaned readings of every station CSV seen, tagged with archive and path.
+* the cleaned readings of every station CSV seen, tagged with archive and path, and the
+  number of readings each member gave.
 
 A member path listed twice is taken once, even across batches, by streaming duplicate
 removal on ``(archive_name, member_path)`` (its state holds only the keys). Staged tables
@@ -55,6 +56,15 @@ STAGED_READINGS_SCHEMA = T.StructType(
     [T.StructField("archive_name", T.StringType()), T.StructField("source_file", T.StringType()), *LAKE_SCHEMA.fields]
 )
 
+MEMBER_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("archive_name", T.StringType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("archive_year", T.IntegerType()),
+        T.StructField("readings", T.LongType()),
+    ]
+)
+
 
 def rebuild_lake_years(spark: SparkSession, warehouse: Warehouse, years: list[int]) -> None:
     """Rewrite the given archive years of the lake from the staged members and readings.
@@ -69,9 +79,10 @@ def rebuild_lake_years(spark: SparkSession, warehouse: Warehouse, years: list[in
     readings = _read_staged(spark, _staged(warehouse, "readings"), STAGED_READINGS_SCHEMA, years)
     lake_rows = readings.join(kept, ["archive_name", "source_file"], "left_semi").select(*LAKE_COLUMNS)
     write_yearly_parquet(lake_rows, warehouse.lake_path)
-    lake = register_raw_zone(spark, warehouse)
-    written = lake.filter(F.col("archive_year").isin(*years)).select("archive_year").distinct()
-    present = {r.archive_year for r in written.collect()}
+    register_raw_zone(spark, warehouse)
+    counts = _read_staged(spark, _staged(warehouse, "member_counts"), MEMBER_COUNTS_SCHEMA, years)
+    kept_counts = counts.join(kept, ["archive_name", "source_file"], "left_semi").filter(F.col("readings") > 0)
+    present = {r.archive_year for r in kept_counts.select("archive_year").distinct().collect()}
     for year in sorted(set(years) - present):
         empty = spark.createDataFrame([], LAKE_SCHEMA).drop("archive_year")
         view = f"_pluvio_empty_{abs(hash((warehouse.database, year)))}"
@@ -109,7 +120,18 @@ def start_ingest_stream(
             index.write.mode("overwrite").parquet(f"{_staged(warehouse, 'members')}/batch={batch_id}")
             clean = clean_station_files(batch.drop("archive_year"), start_year, end_year, apply_folder_rule=False)
             staged = clean.select("archive_name", "source_file", *LAKE_COLUMNS)
-            staged.write.mode("overwrite").parquet(f"{_staged(warehouse, 'readings')}/batch={batch_id}")
+            staged_path = f"{_staged(warehouse, 'readings')}/batch={batch_id}"
+            staged.write.mode("overwrite").parquet(staged_path)
+            # Per-member reading counts, from the files just written (three columns only):
+            # they tell which years still hold readings without rereading whole years.
+            (
+                spark.read.schema(STAGED_READINGS_SCHEMA)
+                .parquet(staged_path)
+                .groupBy("archive_name", "source_file", "archive_year")
+                .agg(F.count(F.lit(1)).alias("readings"))
+                .write.mode("overwrite")
+                .parquet(f"{_staged(warehouse, 'member_counts')}/batch={batch_id}")
+            )
             years = [r.archive_year for r in index.select("archive_year").distinct().collect()]
             rebuild_lake_years(spark, warehouse, years)
         finally:
