@@ -3,7 +3,7 @@
 A station file is cp1252 text with ``;`` between fields and a decimal comma. Lines 1 to 8
 are a preamble whose line 4 holds the station code; line 9 is the header; readings follow,
 one per line. Each member is one row holding its bytes; splitting it into lines and fields
-runs inside the scan task, so no line is shuffled before the duplicate removal.
+runs in the task that holds the member, so lines themselves are never shuffled.
 
 Fields are found by header name, not by position, so files with swapped columns or an
 extra column parse the same as the rest.
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pluvio.functions.expressions import assemble_timestamp, decimal_point_number, decode_cp1252
 from pluvio.schemas import FILE_COLUMNS, HEADER_NAMES, MEASURES, MEMBER_KEY
 
-PREAMBLE_LINES = 8
 STATION_CODE_LINE = 4
 HEADER_LINE = 9
 FIELDS_READ = 19
