@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pluvio.functions.expressions import archive_year_of
 from pluvio.schemas import MEMBER_KEY
-from pluvio.session import bounded_broadcast
 
 
 def select_archive_years(station_files: DataFrame, start_year: int | None, end_year: int | None) -> DataFrame:
@@ -102,20 +101,17 @@ def station_file_list(station_files: DataFrame, start_year: int | None = None, e
 
 
 def one_copy_per_member(members: DataFrame) -> DataFrame:
-    """Keep one row of every ``(archive_name, member_path)`` listed more than once.
-
-    Copies of a member are identical rows, so any one will do; the first by scan position
-    is kept. Which one is first is settled by a keys-only aggregate (member key and a row
-    id, no bytes), and the bytes are then filtered by a semi join on key and row id: a
-    broadcast when the member list is small, otherwise a shuffle join whose hashing
-    includes the row id. Either way the copies of a much-copied member are never sent to
-    one task. The row id comes from the scan position, which is the same on every scan of
-    the same files, so both sides agree.
+    """Keep one row of every ``(archive_name, member_path)``, hash-partitioned by that key.
+
+    Copies of a member are identical rows, so any one will do. The duplicate removal runs
+    in two steps: a partial aggregate inside every input partition folds the copies found
+    there before anything moves, then the shuffle by member key brings at most one copy
+    per input partition together. A member listed very many times therefore costs its
+    task at most one copy per input partition, and the shuffle doubles as the member
+    partitioning that all per-member work reuses. The aggregate orders rows by key and
+    never hashes or buffers the bytes themselves.
     """
-    with_id = members.withColumn("_row_id", F.monotonically_increasing_id())
-    first = with_id.groupBy(*MEMBER_KEY).agg(F.min("_row_id").alias("_row_id"))
-    chosen = bounded_broadcast(first)
-    return with_id.join(chosen, [*MEMBER_KEY, "_row_id"], "left_semi").drop("_row_id")
+    return members.dropDuplicates(list(MEMBER_KEY))
 
 
 def station_csv_members(
@@ -127,12 +123,11 @@ def station_csv_members(
     """Station CSV members with their bytes, one row per path, hash-partitioned by member.
 
     A zipped year cannot be split, and one archive or one Parquet row group can hold very
-    many members; the repartition by ``(archive_name, member_path)`` spreads the members
-    (each at most one station-year of hourly lines) evenly over tasks. Every later
-    per-member step (line explode, within-file duplicate removal, per-member counts) keeps
-    this partitioning, so parsing needs no further shuffle. Copies of a member are removed
-    before the repartition (:func:`one_copy_per_member`), so a member listed many times
-    cannot overload one task.
+    many members; the shuffle by ``(archive_name, member_path)`` that removes copies
+    (:func:`one_copy_per_member`) also spreads the members (each at most one station-year
+    of hourly lines) evenly over tasks. Every later per-member step (line explode,
+    within-file duplicate removal, per-member counts) keeps this partitioning, so parsing
+    needs no further shuffle.
 
     ``apply_folder_rule=False`` keeps every station CSV whatever its folder, for callers
     that see only part of an archive (a stream) and apply the rule later.
@@ -141,18 +136,4 @@ def station_csv_members(
     if apply_folder_rule:
         members = year_folder_rule(members)
     kept = members.withColumn("file_name", _file_name()).filter(is_station_csv())
-    selected = one_copy_per_member(kept.select(*MEMBER_KEY, "archive_year", "file_name", "content"))
-    return selected.repartition(_member_partitions(station_files), *MEMBER_KEY)
-
-
-def _member_partitions(df: DataFrame) -> int:
-    """Number of member partitions: the session's shuffle width.
-
-    Parsing is CPU-bound, so the count is fixed rather than left to adaptive coalescing,
-    which would merge the (compressed, small-looking) member partitions into fewer tasks.
-    """
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(setting))
-    except ValueError:
-        return df.sparkSession.sparkContext.defaultParallelism
+    return one_copy_per_member(kept.select(*MEMBER_KEY, "archive_year", "file_name", "content"))

@@ -52,11 +52,10 @@ def test_year_folder_rule_and_csv_names(spark):
     assert summary == {"2014.zip": (6, 21), "2020.zip": (4, 24)}
 
 
-def test_station_csv_members_keep_csv_names_and_shuffle_width(spark):
+def test_station_csv_members_keep_one_row_per_csv_path(spark):
     files = _members(spark, [("2014.zip", "a.CSV", 3), ("2014.zip", "a.CSV", 3), ("2014.zip", "b.txt", 1)])
     members = archives.station_csv_members(files, 2013, 2023)
-    assert {r.member_path for r in members.collect()} == {"a.CSV"}
-    assert members.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [r.member_path for r in members.collect()] == ["a.CSV"]
 
 
 def test_heavily_copied_member_is_taken_once(spark, odd):

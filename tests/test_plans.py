@@ -47,13 +47,13 @@ def test_ingest_shuffles_bytes_once_and_runs_no_python(spark, sf001):
     clean = cleaning.clean_station_files(read_table(spark, sf001, "station_files"))
     plan = _explain(clean)
     physical = plan[plan.index("== Physical Plan =="):]
-    assert physical.count("REPARTITION_BY_NUM") == 1
-    above_repartition = physical[: physical.index("REPARTITION_BY_NUM")]
-    # Parsing, cleaning and duplicate removal all run above the member repartition
-    # without another exchange.
-    assert above_repartition.count("Exchange") == 1, physical
-    other_exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", physical)
-    assert all(e.startswith("archive_name") for e in other_exchanges), other_exchanges
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", physical)
+    # The first (top-most) exchange is the member shuffle: parsing, cleaning and duplicate
+    # removal all run above it without another exchange.
+    assert re.match(r"archive_name#\d+, member_path#\d+, \d+$", exchanges[0]), physical
+    assert all(e.startswith("archive_name") for e in exchanges), exchanges
+    member_shuffles = [e for e in exchanges if re.match(r"archive_name#\d+, member_path#\d+, \d+$", e)]
+    assert len(member_shuffles) == 1, physical
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas"):
         assert python_node not in physical
 
