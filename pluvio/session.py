@@ -6,9 +6,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it has at most this many rows; beyond it the join is
-# left to the planner (shuffle hash or sort-merge join, with adaptive skew handling).
-BROADCAST_MAX_ROWS = 2_000_000
+# A dimension is broadcast only when it has at most this many rows (the station and
+# calendar rows are under 200 bytes, so well under 200 MB); beyond it the join is left to
+# the planner (shuffle hash or sort-merge join, with adaptive skew handling).
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def shared_work_folder(spark: SparkSession) -> str:
