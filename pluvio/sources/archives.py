@@ -100,18 +100,41 @@ def station_file_list(station_files: DataFrame, start_year: int | None = None, e
     )
 
 
+# A member listed more often than this is "hot": its copies are folded inside every input
+# partition before the shuffle rather than after it.
+HOT_MEMBER_COPIES = 16
+
+
 def one_copy_per_member(members: DataFrame) -> DataFrame:
     """Keep one row of every ``(archive_name, member_path)``, hash-partitioned by that key.
 
-    Copies of a member are identical rows, so any one will do. The duplicate removal runs
-    in two steps: a partial aggregate inside every input partition folds the copies found
-    there before anything moves, then the shuffle by member key brings at most one copy
-    per input partition together. A member listed very many times therefore costs its
-    task at most one copy per input partition, and the shuffle doubles as the member
-    partitioning that all per-member work reuses. The aggregate orders rows by key and
-    never hashes or buffers the bytes themselves.
+    Copies of a member are identical rows, so any one will do. A keys-only aggregate
+    first finds the largest number of copies of any member (it reads the name columns,
+    not the bytes). Without a hot member, the members are repartitioned by key into the
+    session's shuffle width and copies are folded inside each task; with one, the
+    duplicate removal also runs as a partial aggregate inside every input partition, so
+    the hot member reaches its task at most once per input partition. Either way the
+    shuffle doubles as the member partitioning that all per-member work reuses, and no
+    aggregate hashes or buffers the bytes themselves.
+    """
+    key = list(MEMBER_KEY)
+    most = members.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
+    if most > HOT_MEMBER_COPIES:
+        return members.dropDuplicates(key)
+    return members.repartition(_member_partitions(members), *key).dropDuplicates(key)
+
+
+def _member_partitions(df: DataFrame) -> int:
+    """Number of member partitions: the session's shuffle width.
+
+    Parsing is CPU-bound, so the count is fixed rather than left to adaptive coalescing,
+    which would merge the (compressed, small-looking) member partitions into fewer tasks.
     """
-    return members.dropDuplicates(list(MEMBER_KEY))
+    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    try:
+        return max(1, int(setting))
+    except ValueError:
+        return df.sparkSession.sparkContext.defaultParallelism
 
 
 def station_csv_members(

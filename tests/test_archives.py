@@ -71,6 +71,9 @@ def test_heavily_copied_member_is_taken_once(spark, odd):
     assert copied.count() == files.count() + 300
     once = archives.station_csv_members(files)
     many = archives.station_csv_members(copied)
+    plan = many._jdf.queryExecution().toString()
+    physical = plan[plan.index("== Physical Plan =="):]
+    assert "REPARTITION_BY_NUM" not in physical and "partial_first" in physical
     assert many.count() == once.count()
     assert many.select("archive_name", "member_path").distinct().count() == many.count()
     assert cleaning.clean_station_files(copied).count() == cleaning.clean_station_files(files).count()
