@@ -48,12 +48,12 @@ def station_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_code_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station file's code from line 4 of its preamble."""
     members = with_member_layout(archives.station_csv_members(_files(spark, tables_dir)))
-    return members.select(*MEMBER_KEY, "station_code").distinct()
+    return members.select(*MEMBER_KEY, "station_code")
 
 
 def translate_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 19 header fields of each station file and their English column names."""
-    return header_positions(archives.station_csv_members(_files(spark, tables_dir))).distinct()
+    return header_positions(archives.station_csv_members(_files(spark, tables_dir)))
 
 
 def station_csv_read(spark: SparkSession, tables_dir: str) -> DataFrame:
