@@ -18,6 +18,9 @@ from pluvio.functions.expressions import exact_mean, exact_sum, scaled_units, un
 
 MONTH_PERIOD: tuple[str, ...] = ("calendar_year", "calendar_month")
 
+# Lowest physically possible air temperature; anything lower is a failure code.
+LOWEST_TEMPERATURE = -60.0
+
 
 def rain_by_state_year(fact: DataFrame) -> DataFrame:
     """Total rain per state (as written, NULL a group of its own) and calendar year."""
@@ -195,3 +198,23 @@ def station_temperature_trend(fact: DataFrame, min_years: int = 2) -> DataFrame:
     return sums.filter(n >= min_years).select(
         "station_code", "first_year", "last_year", "years", slope.alias("temp_change_per_year")
     )
+
+
+def frost_hours_by_state_year(fact: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Readings whose hourly minimum temperature is at or below ``threshold`` per state and year.
+
+    ``frost_readings`` counts such fact rows, ``stations`` the distinct stations with one,
+    and ``coldest`` is the lowest minimum among them. Values below -60 °C are not
+    temperatures (a surviving -9000 failure code, for example) and are left out. States and
+    years without frost have no row. Stations are counted by first reducing to one row per
+    (state, year, station).
+    """
+    frost = fact.filter(F.col("min_air_temp_dry_bulb").between(LOWEST_TEMPERATURE, threshold))
+    per_station = frost.groupBy("brazil_state", "calendar_year", "station_code").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("min_air_temp_dry_bulb").alias("_coldest")
+    )
+    return per_station.groupBy("brazil_state", "calendar_year").agg(
+        F.sum("_n").alias("frost_readings"),
+        F.count(F.lit(1)).alias("stations"),
+        F.min("_coldest").alias("coldest"),
+    )

@@ -237,3 +237,16 @@ STATION_TEMPERATURE_TREND_SQL = (
     "SELECT station_code, first_year, last_year, n AS years, (n * sxy - sx * sy) / (n * sxx - sx * sx) "
     "AS temp_change_per_year FROM sums WHERE n >= 2"
 )
+
+
+def frost_hours_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frost readings (hourly minimum at or below 0 °C), stations and coldest value per state and year."""
+    return analyses.frost_hours_by_state_year(analysis_fact(spark, tables_dir))
+
+
+FROST_HOURS_BY_STATE_YEAR_SQL = (
+    DUCKDB_FACT_CTE
+    + "SELECT brazil_state, calendar_year, COUNT(*) AS frost_readings, COUNT(DISTINCT station_code) AS stations, "
+    "MIN(min_air_temp_dry_bulb) AS coldest FROM fact WHERE min_air_temp_dry_bulb BETWEEN -60 AND 0 "
+    "GROUP BY brazil_state, calendar_year"
+)

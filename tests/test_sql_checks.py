@@ -24,6 +24,7 @@ CHECKED = [
     (dashboard, "rain_anomaly_by_state_month", "RAIN_ANOMALY_BY_STATE_MONTH_SQL"),
     (dashboard, "hourly_rain_profile_by_region", "HOURLY_RAIN_PROFILE_BY_REGION_SQL"),
     (dashboard, "station_temperature_trend", "STATION_TEMPERATURE_TREND_SQL"),
+    (dashboard, "frost_hours_by_state_year", "FROST_HOURS_BY_STATE_YEAR_SQL"),
     (dashboard, "approx_distinct_stations_by_region_year", "APPROX_DISTINCT_STATIONS_BY_REGION_YEAR_SQL"),
     (models_build, "station_seed_load", "STATION_SEED_LOAD_SQL"),
     (models_build, "project_stations", "PROJECT_STATIONS_SQL"),
