@@ -218,3 +218,31 @@ def frost_hours_by_state_year(fact: DataFrame, threshold: float = 0.0) -> DataFr
         F.count(F.lit(1)).alias("stations"),
         F.min("_coldest").alias("coldest"),
     )
+
+
+def heavy_rain_events(fact: DataFrame, threshold_mm: float = 20.0, hours_around: int = 3) -> DataFrame:
+    """Station-hours with at least ``threshold_mm`` of rain and the rain of the hours around them.
+
+    Readings are first summed per station and UTC hour. Each event hour is expanded to the
+    ``2 * hours_around + 1`` hours centred on it, which are joined back to the hourly totals
+    on (station, hour): an equi-join keyed by hour, so a station with very many readings is
+    spread over many tasks instead of forming one window partition. ``window_rain_mm`` sums
+    the hourly totals found in that span.
+    """
+    hourly = fact.groupBy("station_code", F.date_trunc("hour", "date_time").alias("hour")).agg(
+        F.sum(scaled_units("total_precipitation")).alias("_units"),
+        F.min("brazil_state").alias("brazil_state"),
+    )
+    events = hourly.filter(units_to_value("_units") >= threshold_mm)
+    offsets = F.sequence(F.lit(-hours_around), F.lit(hours_around))
+    spans = events.select(
+        "station_code",
+        "brazil_state",
+        F.col("hour").alias("event_hour"),
+        units_to_value("_units").alias("rain_mm"),
+        F.explode(offsets).alias("_offset"),
+    ).withColumn("hour", F.col("event_hour") + F.make_dt_interval(hours=F.col("_offset")))
+    around = spans.join(hourly.select("station_code", "hour", F.col("_units").alias("_around")), ["station_code", "hour"])
+    return around.groupBy("station_code", "brazil_state", "event_hour", "rain_mm").agg(
+        units_to_value(F.sum("_around")).alias("window_rain_mm")
+    )

@@ -250,3 +250,21 @@ FROST_HOURS_BY_STATE_YEAR_SQL = (
     "MIN(min_air_temp_dry_bulb) AS coldest FROM fact WHERE min_air_temp_dry_bulb BETWEEN -60 AND 0 "
     "GROUP BY brazil_state, calendar_year"
 )
+
+
+def heavy_rain_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-hours with at least 20 mm of rain and the rain of the three hours either side."""
+    return analyses.heavy_rain_events(analysis_fact(spark, tables_dir))
+
+
+HEAVY_RAIN_EVENTS_SQL = (
+    DUCKDB_FACT_CTE
+    + ", hourly AS (SELECT station_code, date_trunc('hour', date_time) AS h, MIN(brazil_state) AS brazil_state, "
+    "SUM(CAST(ROUND(total_precipitation * 10000) AS BIGINT)) AS u FROM fact "
+    "GROUP BY station_code, date_trunc('hour', date_time)), "
+    "events AS (SELECT * FROM hourly WHERE u / CAST(10000 AS DOUBLE) >= 20) "
+    "SELECT e.station_code, e.brazil_state, e.h AS event_hour, e.u / CAST(10000 AS DOUBLE) AS rain_mm, "
+    "SUM(n.u) / CAST(10000 AS DOUBLE) AS window_rain_mm FROM events e JOIN hourly n "
+    "ON n.station_code = e.station_code AND n.h BETWEEN e.h - INTERVAL 3 HOUR AND e.h + INTERVAL 3 HOUR "
+    "GROUP BY e.station_code, e.brazil_state, e.h, e.u"
+)

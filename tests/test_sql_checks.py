@@ -25,6 +25,7 @@ CHECKED = [
     (dashboard, "hourly_rain_profile_by_region", "HOURLY_RAIN_PROFILE_BY_REGION_SQL"),
     (dashboard, "station_temperature_trend", "STATION_TEMPERATURE_TREND_SQL"),
     (dashboard, "frost_hours_by_state_year", "FROST_HOURS_BY_STATE_YEAR_SQL"),
+    (dashboard, "heavy_rain_events", "HEAVY_RAIN_EVENTS_SQL"),
     (dashboard, "approx_distinct_stations_by_region_year", "APPROX_DISTINCT_STATIONS_BY_REGION_YEAR_SQL"),
     (models_build, "station_seed_load", "STATION_SEED_LOAD_SQL"),
     (models_build, "project_stations", "PROJECT_STATIONS_SQL"),
@@ -67,3 +68,15 @@ def test_job_matches_sql(spark, data_root, scale, module, job, sql):
     actual = getattr(module, job)(spark, tables).collect()
     expected = duckdb_rows(tables, getattr(module, sql))
     assert_same_rows(actual, expected)
+
+
+def test_heavy_rain_events_with_a_low_threshold(spark, data_root):
+    from pluvio.operators import analyses
+
+    tables = os.path.join(data_root, "odd")
+    fact = dashboard.analysis_fact(spark, tables)
+    actual = analyses.heavy_rain_events(fact, threshold_mm=2.0, hours_around=2).collect()
+    sql = dashboard.HEAVY_RAIN_EVENTS_SQL.replace(">= 20)", ">= 2.0)").replace("INTERVAL 3 HOUR", "INTERVAL 2 HOUR")
+    expected = duckdb_rows(tables, sql)
+    assert len(expected) > 100
+    assert_same_rows(actual, expected)
