@@ -100,6 +100,17 @@ def timestamp_to_date(ts: ColumnOrName) -> Column:
     return F.to_date(_col(ts))
 
 
+def truncate_to_hour(ts: ColumnOrName) -> Column:
+    """A zone-less timestamp cut to its hour, built from its own fields.
+
+    ``date_trunc`` returns a zoned timestamp and so passes through the session time
+    zone, where a wall-clock hour inside a daylight-saving gap would move; this keeps
+    the value zone-less throughout.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def extract_month(ts_or_date: ColumnOrName) -> Column:
     return F.month(_col(ts_or_date))
 

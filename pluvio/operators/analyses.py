@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.expressions import exact_mean, exact_sum, scaled_units, units_to_value
+from pluvio.functions.expressions import exact_mean, exact_sum, scaled_units, truncate_to_hour, units_to_value
 
 MONTH_PERIOD: tuple[str, ...] = ("calendar_year", "calendar_month")
 
@@ -229,7 +229,7 @@ def heavy_rain_events(fact: DataFrame, threshold_mm: float = 20.0, hours_around:
     spread over many tasks instead of forming one window partition. ``window_rain_mm`` sums
     the hourly totals found in that span.
     """
-    hourly = fact.groupBy("station_code", F.date_trunc("hour", "date_time").alias("hour")).agg(
+    hourly = fact.groupBy("station_code", truncate_to_hour("date_time").alias("hour")).agg(
         F.sum(scaled_units("total_precipitation")).alias("_units"),
         F.min("brazil_state").alias("brazil_state"),
     )

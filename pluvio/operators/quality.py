@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.expressions import hours_in_month, timestamp_to_date
+from pluvio.functions.expressions import hours_in_month, timestamp_to_date, truncate_to_hour
 from pluvio.schemas import LAKE_COLUMNS, MEASURES, SENTINEL_BOUND
 from pluvio.session import bounded_broadcast
 
@@ -104,7 +104,7 @@ def sentinel_counts_by_year(readings: DataFrame) -> DataFrame:
 
 def station_hourly_coverage(readings: DataFrame) -> DataFrame:
     """Share of each month's hours in which a station has at least one reading."""
-    hours = readings.select("station_code", F.date_trunc("hour", "date").alias("_hour")).distinct()
+    hours = readings.select("station_code", truncate_to_hour("date").alias("_hour")).distinct()
     per_month = hours.groupBy(
         "station_code",
         F.year("_hour").alias("calendar_year"),

@@ -109,3 +109,18 @@ def test_exact_sum_is_order_free(spark):
     many = df.repartition(7).agg(X.exact_sum("v")).first()[0]
     assert one == many == 300.0
     assert spark.createDataFrame([(None,)], "v double").agg(X.exact_sum("v")).first()[0] is None
+
+
+def test_truncate_to_hour_stays_zone_less(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # 00:30 on this date does not exist on the local clock of the session zone.
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        df = spark.createDataFrame([("2018-11-04 00:30:00",)], "s string").select(
+            F.col("s").cast("timestamp_ntz").alias("t")
+        )
+        got = df.select(X.truncate_to_hour("t").alias("h"))
+        assert got.schema["h"].dataType.simpleString() == "timestamp_ntz"
+        assert got.first()[0] == datetime(2018, 11, 4, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -48,6 +48,20 @@ def test_results_ignore_session_time_zone(spark, sf001):
     assert_same_rows(local, utc)
 
 
+def test_hourly_jobs_ignore_session_time_zone(spark, odd):
+    from pluvio.plans import lake_checks
+
+    utc = lake_checks.station_hourly_coverage(spark, odd).collect()
+    events = dashboard.heavy_rain_events(spark, odd).collect()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert_same_rows(lake_checks.station_hourly_coverage(spark, odd).collect(), utc)
+        assert_same_rows(dashboard.heavy_rain_events(spark, odd).collect(), events)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_calendar_join_keeps_rows(spark, odd):
     readings = read_table(spark, odd, "landed_readings")
     joined = models.join_calendar(models.project_readings(readings), models.dim_calendar(readings))
