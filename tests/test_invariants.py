@@ -49,14 +49,14 @@ def test_results_ignore_session_time_zone(spark, sf001):
 
 
 def test_hourly_jobs_ignore_session_time_zone(spark, odd):
-    from pluvio.plans import lake_checks
+    from pluvio.plans import diagnostics
 
-    utc = lake_checks.station_hourly_coverage(spark, odd).collect()
+    utc = diagnostics.station_hourly_coverage(spark, odd).collect()
     events = dashboard.heavy_rain_events(spark, odd).collect()
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
-        assert_same_rows(lake_checks.station_hourly_coverage(spark, odd).collect(), utc)
+        assert_same_rows(diagnostics.station_hourly_coverage(spark, odd).collect(), utc)
         assert_same_rows(dashboard.heavy_rain_events(spark, odd).collect(), events)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)

@@ -7,7 +7,7 @@ import os
 import pytest
 from conftest import assert_same_rows, duckdb_rows
 
-from pluvio.plans import dashboard, lake_checks, models_build
+from pluvio.plans import dashboard, diagnostics, models_build
 
 # (module, job function, SQL constant)
 CHECKED = [
@@ -49,15 +49,15 @@ CHECKED = [
     (models_build, "materialize_view", "MATERIALIZE_VIEW_SQL"),
     (models_build, "yearly_parquet_sink", "YEARLY_PARQUET_SINK_SQL"),
     (models_build, "external_table", "EXTERNAL_TABLE_SQL"),
-    (lake_checks, "unknown_station_readings", "UNKNOWN_STATION_READINGS_SQL"),
-    (lake_checks, "silent_stations", "SILENT_STATIONS_SQL"),
-    (lake_checks, "duplicate_seed_codes", "DUPLICATE_SEED_CODES_SQL"),
-    (lake_checks, "cross_file_duplicate_readings", "CROSS_FILE_DUPLICATE_READINGS_SQL"),
-    (lake_checks, "conflicting_hour_readings", "CONFLICTING_HOUR_READINGS_SQL"),
-    (lake_checks, "late_year_readings", "LATE_YEAR_READINGS_SQL"),
-    (lake_checks, "sentinel_counts_by_year", "SENTINEL_COUNTS_BY_YEAR_SQL"),
-    (lake_checks, "station_hourly_coverage", "STATION_HOURLY_COVERAGE_SQL"),
-    (lake_checks, "dry_spell_runs", "DRY_SPELL_RUNS_SQL"),
+    (diagnostics, "unknown_station_readings", "UNKNOWN_STATION_READINGS_SQL"),
+    (diagnostics, "silent_stations", "SILENT_STATIONS_SQL"),
+    (diagnostics, "duplicate_seed_codes", "DUPLICATE_SEED_CODES_SQL"),
+    (diagnostics, "cross_file_duplicate_readings", "CROSS_FILE_DUPLICATE_READINGS_SQL"),
+    (diagnostics, "conflicting_hour_readings", "CONFLICTING_HOUR_READINGS_SQL"),
+    (diagnostics, "late_year_readings", "LATE_YEAR_READINGS_SQL"),
+    (diagnostics, "sentinel_counts_by_year", "SENTINEL_COUNTS_BY_YEAR_SQL"),
+    (diagnostics, "station_hourly_coverage", "STATION_HOURLY_COVERAGE_SQL"),
+    (diagnostics, "dry_spell_runs", "DRY_SPELL_RUNS_SQL"),
 ]
 
 
