@@ -5,7 +5,8 @@ per (state, day, station) in the streaming state store. No watermark is set: a r
 a day seen long ago still updates that day. Each micro-batch's updated keys are written
 to a change log keyed by batch id; a replayed batch overwrites its own folder, so a
 restart after a failure neither loses nor doubles anything. The current result is the
-latest change of every key, rolled up to (state, day).
+latest change of every key, rolled up to (state, day). A snapshot of the latest changes
+(:func:`snapshot_rain_changes`) bounds what a read has to scan.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ CHANGE_SCHEMA = T.StructType(
 )
 
 
+MARKER_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
+
+
 def _changes_path(output_root: str) -> str:
     return f"{output_root.rstrip('/')}/changes"
 
@@ -85,17 +89,68 @@ def start_rain_by_state_day(
     return writer.start()
 
 
-def read_rain_by_state_day(spark: SparkSession, output_root: str) -> DataFrame:
-    """The current daily rain per state: latest change per (state, day, station), rolled up."""
+def _snapshot_path(output_root: str) -> str:
+    return f"{output_root.rstrip('/')}/snapshots"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{_changes_path(output_root)}/batch=*")
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
-        changes = spark.createDataFrame([], CHANGE_SCHEMA)
-    latest = changes.groupBy("brazil_state", "calendar_date", "station_code").agg(
-        F.max_by(F.struct("rain_units", "rain_values"), "batch_id").alias("_latest")
+        return spark.createDataFrame([], schema)
+
+
+def latest_snapshot_batch(spark: SparkSession, output_root: str) -> int | None:
+    """The batch id reached by the newest completed snapshot, if any."""
+    markers = _read_or_empty(spark, f"{_snapshot_path(output_root)}/complete/upto=*", MARKER_SCHEMA)
+    return markers.agg(F.max("upto")).first()[0]
+
+
+def _latest_changes(spark: SparkSession, output_root: str) -> DataFrame:
+    """The latest change per (state, day, station): newest snapshot plus later batches."""
+    upto = latest_snapshot_batch(spark, output_root)
+    changes = _read_or_empty(spark, f"{_changes_path(output_root)}/batch=*", CHANGE_SCHEMA)
+    if upto is not None:
+        base = _read_or_empty(spark, f"{_snapshot_path(output_root)}/upto={upto}", CHANGE_SCHEMA)
+        changes = base.unionByName(changes.filter(F.col("batch_id") > upto))
+    return changes.groupBy("brazil_state", "calendar_date", "station_code").agg(
+        F.max_by(F.struct("rain_units", "rain_values", "batch_id"), "batch_id").alias("_latest")
     )
+
+
+def snapshot_rain_changes(spark: SparkSession, output_root: str) -> int | None:
+    """Fold the change log into a snapshot so reads no longer scan every batch.
+
+    The snapshot holds the latest change per key up to the newest batch written so far
+    and is published by a completion marker written after it, so a reader never sees a
+    half-written snapshot. Change folders are kept; readers skip those the snapshot
+    covers. Returns the batch id the snapshot reaches, or None when there is no change.
+    """
+    changes = _read_or_empty(spark, f"{_changes_path(output_root)}/batch=*", CHANGE_SCHEMA)
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    latest = _latest_changes(spark, output_root).filter(F.col("_latest.batch_id") <= upto)
+    snapshot = latest.select(
+        "brazil_state",
+        "calendar_date",
+        "station_code",
+        F.col("_latest.rain_units").alias("rain_units"),
+        F.col("_latest.rain_values").alias("rain_values"),
+        F.col("_latest.batch_id").alias("batch_id"),
+    )
+    snapshot.write.mode("overwrite").parquet(f"{_snapshot_path(output_root)}/upto={upto}")
+    spark.createDataFrame([(upto,)], "upto long").write.mode("overwrite").parquet(
+        f"{_snapshot_path(output_root)}/complete/upto={upto}"
+    )
+    return upto
+
+
+def read_rain_by_state_day(spark: SparkSession, output_root: str) -> DataFrame:
+    """The current daily rain per state: latest change per (state, day, station), rolled up."""
+    latest = _latest_changes(spark, output_root)
     return latest.groupBy("brazil_state", "calendar_date").agg(
         units_to_value(F.sum("_latest.rain_units")).alias("rain_mm"),
         F.count(F.lit(1)).alias("stations"),

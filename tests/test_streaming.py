@@ -46,3 +46,23 @@ def test_ingest_stream_matches_batch_after_restart(spark, odd):
     lake = run_ingest_stream(spark, landing, warehouse, 2013, 2023, max_files_per_trigger=4)
     batch = cleaning.clean_station_files(files, 2013, 2023).select(*LAKE_COLUMNS)
     assert_same_rows(lake.collect(), batch.collect())
+
+
+def test_rain_snapshot_keeps_the_result(spark, sf001):
+    from pluvio.streaming.rain import latest_snapshot_batch, read_rain_by_state_day, snapshot_rain_changes
+
+    root = new_run_folder(spark, "test-rain-snapshot")
+    readings = read_table(spark, sf001, "landed_readings")
+    stations = models.weather_stations(read_table(spark, sf001, "station_seed"))
+    landing = f"{root}/landing"
+    _arrive(readings, landing, 4, [0, 1], readings.columns)
+    run_rain_by_state_day(spark, landing, stations, f"{root}/state", max_files_per_trigger=2)
+    upto = snapshot_rain_changes(spark, f"{root}/state")
+    assert upto is not None
+    assert latest_snapshot_batch(spark, f"{root}/state") == upto
+    _arrive(readings, landing, 4, [2, 3], readings.columns)
+    run_rain_by_state_day(spark, landing, stations, f"{root}/state", max_files_per_trigger=2)
+    batch = analyses.daily_rain_by_state(dashboard.analysis_fact(spark, sf001)).collect()
+    assert_same_rows(read_rain_by_state_day(spark, f"{root}/state").collect(), batch)
+    snapshot_rain_changes(spark, f"{root}/state")
+    assert_same_rows(read_rain_by_state_day(spark, f"{root}/state").collect(), batch)
