@@ -121,8 +121,8 @@ def station_hourly_coverage(readings: DataFrame) -> DataFrame:
     )
 
 
-def dry_spell_runs(readings: DataFrame) -> DataFrame:
-    """Longest run of consecutive dry days per station (earliest run on ties).
+def dry_runs(readings: DataFrame) -> DataFrame:
+    """Every maximal run of consecutive dry days per station: start, end and length.
 
     A station-day is dry when it has a usable rain value (not below -9000) and every usable
     value that day is 0. Runs are found with the gaps-and-islands rule: over a station's
@@ -138,14 +138,37 @@ def dry_spell_runs(readings: DataFrame) -> DataFrame:
     dry = days.filter((F.col("_usable") > 0) & (F.col("_wettest") == 0)).select("station_code", "day")
     order = Window.partitionBy("station_code").orderBy("day")
     islands = dry.withColumn("_island", F.date_sub("day", F.row_number().over(order)))
-    runs = islands.groupBy("station_code", "_island").agg(
-        F.count(F.lit(1)).cast("int").alias("longest_days"),
+    return islands.groupBy("station_code", "_island").agg(
+        F.count(F.lit(1)).cast("int").alias("run_days"),
         F.min("day").alias("run_start"),
         F.max("day").alias("run_end"),
-    )
-    best = Window.partitionBy("station_code").orderBy(F.desc("longest_days"), F.asc("run_start"))
+    ).drop("_island")
+
+
+def dry_spell_runs(readings: DataFrame) -> DataFrame:
+    """Longest run of consecutive dry days per station (the earliest such run on ties)."""
+    runs = dry_runs(readings)
+    best = Window.partitionBy("station_code").orderBy(F.desc("run_days"), F.asc("run_start"))
     return (
         runs.withColumn("_rank", F.row_number().over(best))
         .filter(F.col("_rank") == 1)
-        .select("station_code", "longest_days", "run_start", "run_end")
+        .select("station_code", F.col("run_days").alias("longest_days"), "run_start", "run_end")
+    )
+
+
+def dry_season_onset_by_station(readings: DataFrame, min_days: int = 30) -> DataFrame:
+    """Per station and year, the first date that starts a run of at least ``min_days`` dry days.
+
+    A run belongs to the year it starts in; ``run_days`` is that run's length. Stations
+    and years without such a run have no row.
+    """
+    long_runs = dry_runs(readings).filter(F.col("run_days") >= min_days)
+    first = long_runs.groupBy("station_code", F.year("run_start").alias("calendar_year")).agg(
+        F.min_by(F.struct("run_start", "run_days"), "run_start").alias("_first")
+    )
+    return first.select(
+        "station_code",
+        "calendar_year",
+        F.col("_first.run_start").alias("onset_date"),
+        F.col("_first.run_days").alias("run_days"),
     )

@@ -122,16 +122,35 @@ def dry_spell_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dry_spell_runs(_readings(spark, tables_dir))
 
 
-DRY_SPELL_RUNS_SQL = (
+DRY_RUNS_CTE = (
     "WITH days AS (SELECT station_code, CAST(date AS DATE) AS day, "
     "COUNT(*) FILTER (WHERE total_precipitation >= -9000) AS usable, "
     "MAX(abs(total_precipitation)) FILTER (WHERE total_precipitation >= -9000) AS wettest "
     "FROM landed_readings GROUP BY ALL), "
     "dry AS (SELECT station_code, day, day - CAST(ROW_NUMBER() OVER (PARTITION BY station_code ORDER BY day) AS INTEGER) AS island "
     "FROM days WHERE usable > 0 AND wettest = 0), "
-    "runs AS (SELECT station_code, CAST(COUNT(*) AS INTEGER) AS longest_days, MIN(day) AS run_start, MAX(day) AS run_end "
+    "runs AS (SELECT station_code, CAST(COUNT(*) AS INTEGER) AS run_days, MIN(day) AS run_start, MAX(day) AS run_end "
     "FROM dry GROUP BY station_code, island) "
-    "SELECT station_code, longest_days, run_start, run_end FROM "
-    "(SELECT *, ROW_NUMBER() OVER (PARTITION BY station_code ORDER BY longest_days DESC, run_start) AS rk FROM runs) "
+)
+
+DRY_SPELL_RUNS_SQL = (
+    DRY_RUNS_CTE
+    + "SELECT station_code, run_days AS longest_days, run_start, run_end FROM "
+    "(SELECT *, ROW_NUMBER() OVER (PARTITION BY station_code ORDER BY run_days DESC, run_start) AS rk FROM runs) "
     "WHERE rk = 1"
 )
+
+DRY_SEASON_MIN_DAYS = 30
+
+
+def dry_season_onset_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year, the first date starting at least 30 consecutive dry days."""
+    return quality.dry_season_onset_by_station(_readings(spark, tables_dir), DRY_SEASON_MIN_DAYS)
+
+
+DRY_SEASON_ONSET_BY_STATION_SQL = (
+    DRY_RUNS_CTE
+    + "SELECT station_code, CAST(year(run_start) AS INTEGER) AS calendar_year, MIN(run_start) AS onset_date, "
+    "arg_min(run_days, run_start) AS run_days FROM runs "
+    f"WHERE run_days >= {DRY_SEASON_MIN_DAYS} GROUP BY station_code, year(run_start)"
+)

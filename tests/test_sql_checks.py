@@ -58,6 +58,7 @@ CHECKED = [
     (diagnostics, "sentinel_counts_by_year", "SENTINEL_COUNTS_BY_YEAR_SQL"),
     (diagnostics, "station_hourly_coverage", "STATION_HOURLY_COVERAGE_SQL"),
     (diagnostics, "dry_spell_runs", "DRY_SPELL_RUNS_SQL"),
+    (diagnostics, "dry_season_onset_by_station", "DRY_SEASON_ONSET_BY_STATION_SQL"),
 ]
 
 
@@ -80,3 +81,15 @@ def test_heavy_rain_events_with_a_low_threshold(spark, data_root):
     expected = duckdb_rows(tables, sql)
     assert len(expected) > 100
     assert_same_rows(actual, expected)
+
+
+def test_dry_season_onset_with_short_runs(spark, data_root):
+    from pluvio.operators import quality
+    from pluvio.session import read_table
+
+    tables = os.path.join(data_root, "odd")
+    actual = quality.dry_season_onset_by_station(read_table(spark, tables, "landed_readings"), 3).collect()
+    sql = diagnostics.DRY_SEASON_ONSET_BY_STATION_SQL.replace("run_days >= 30", "run_days >= 3")
+    expected = duckdb_rows(tables, sql)
+    assert len(expected) > 10
+    assert_same_rows(actual, expected)
