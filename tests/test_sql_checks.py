@@ -93,3 +93,15 @@ def test_dry_season_onset_with_short_runs(spark, data_root):
     expected = duckdb_rows(tables, sql)
     assert len(expected) > 10
     assert_same_rows(actual, expected)
+
+
+def test_frost_with_a_higher_threshold(spark, data_root):
+    from pluvio.operators import analyses
+
+    tables = os.path.join(data_root, "odd")
+    fact = dashboard.analysis_fact(spark, tables)
+    actual = analyses.frost_hours_by_state_year(fact, threshold=15.0).collect()
+    sql = dashboard.FROST_HOURS_BY_STATE_YEAR_SQL.replace("BETWEEN -60 AND 0", "BETWEEN -60 AND 15.0")
+    expected = duckdb_rows(tables, sql)
+    assert len(expected) > 10
+    assert_same_rows(actual, expected)
