@@ -230,11 +230,13 @@ def _plan(histogram: dict[int, int], capacity: int, large: int) -> Packing:
     left = dict(histogram)
     total = sum(histogram[x] for x in lengths if x >= large)
     groups: list[list[list[int]]] = []  # of [length, documents], longest first
-    size, full = -(-total // GROUPS), 0
+    few = sum(x >= large for x in lengths) <= GROUPS  # then each length is a size, and none is rounded
+    size, full = total if few else -(-total // GROUPS), 0
     for x in (x for x in lengths if x >= large):
         n = histogram[x]
+        full = size if few else full
         while n:
-            if not groups or full == size:
+            if not groups or full >= size:
                 groups.append([])
                 full = 0
             groups[-1].append([x, min(n, size - full)])
