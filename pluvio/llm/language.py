@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from pluvio.llm.graphs import stored
-from pluvio.llm.text_blocks import blocks, mix
+from pluvio.llm.text_blocks import Tally, blocks, mix
 
 #: Below one in so many of its language's n-grams, an n-gram isn't learned; that bounds the n-grams of a language.
 RAREST = 1_000_000
@@ -59,24 +59,18 @@ def _counts(languages: list[str]):
     """Count n-grams by language, in one table for each task."""
     number = {name: i for i, name in enumerate(languages)}
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, waiting = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+        tally = Tally()
         for batch in batches:
             labels = np.array([number.get(x, -1) for x in batch.column(1).to_pylist()], np.int64)
             for begin, end, data, offsets in blocks(batch.column(0)):
                 gram, row = ngrams(data, offsets)
                 label = labels[begin:end][row]
                 known = label >= 0
-                parts.append(np.unique(label[known].astype(np.uint64) << np.uint64(32) | gram[known], return_counts=True))
-                waiting += len(parts[-1][0])
-                if waiting > 1_000_000 + len(parts[0][0]):
-                    parts, waiting = [merged(parts)], 0
-        keys, n = merged(parts)
-        yield pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(32)).astype(np.int32)), pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n)], ["label", "gram", "n"])
+                tally.add(label[known].astype(np.uint64) << np.uint64(32) | gram[known])
+        for keys, n in tally.batches():
+            gram = (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array((keys >> np.uint64(32)).astype(np.int32)), pa.array(gram), pa.array(n)], ["label", "gram", "n"])
 
     return count
 

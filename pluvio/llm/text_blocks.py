@@ -104,3 +104,33 @@ class Words:
 
     def __len__(self) -> int:
         return len(self.start)
+
+
+class Tally:
+    """Counts by 64-bit key, merged whenever as many new entries as old ones have come in."""
+
+    def __init__(self):
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.new: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting = 0
+
+    def add(self, keys: np.ndarray) -> None:
+        self.new.append(np.unique(keys, return_counts=True))
+        self.waiting += len(self.new[-1][0])
+        if self.waiting > 1_000_000 + len(self.keys):
+            self.merge()
+
+    def merge(self) -> None:
+        keys = np.concatenate([self.keys, *(k for k, _ in self.new)])
+        counts = np.concatenate([self.counts, *(n for _, n in self.new)])
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        self.keys, self.counts = keys[begins], np.add.reduceat(counts, begins) if len(keys) else counts
+        self.new, self.waiting = [], 0
+
+    def batches(self, rows: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All keys and counts, in parts."""
+        self.merge()
+        for at in range(0, len(self.keys), rows):
+            yield self.keys[at : at + rows], self.counts[at : at + rows]
