@@ -1,8 +1,8 @@
-"""Storing intermediate tables and finding the connected components of links, both without the driver."""
+"""Storing and numbering tables and finding the connected components of links, all without the driver."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,17 @@ def components(links: DataFrame) -> DataFrame:
         ends = joined.select(F.col("a").alias("b"), F.col("to").alias("new_b"))
         links = links.join(joined, "a").join(ends, "b").select(F.col("to").alias("a"), F.col("new_b").alias("b"))
         links = stored(links.where("a <> b").distinct())
+
+
+def numbered(df: DataFrame, by: str, name: str) -> DataFrame:
+    """``df`` with a column that numbers the rows of each value of ``by`` from 0, without a gap and in no special order.
+
+    ``df`` must be a stored table. Rows of one value are dealt into parts that are numbered on their own, as one value may have a
+    large share of all rows; a second, small table has how many rows come before each part.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = df.withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.lit(parts)))
+    before = F.sum("n").over(Window.partitionBy(by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    before = df.groupBy(by, "_part").agg(F.count("*").alias("n")).select(by, "_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    nth = F.row_number().over(Window.partitionBy(by, "_part").orderBy(*(c for c in df.columns if c not in (by, "_part"))))
+    return df.withColumn("_row", nth).join(before, [by, "_part"]).withColumn(name, F.col("_before") + F.col("_row") - 1).drop("_part", "_before", "_row")

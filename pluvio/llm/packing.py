@@ -26,10 +26,10 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.graphs import stored
+from pluvio.llm.graphs import numbered, stored
 from pluvio.llm.text_blocks import SPACED, Words, blocks
 
 CAPACITY = 2048
@@ -290,13 +290,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     The pieces of a sequence follow each other without a gap, from offset 0. Rows that are repeated are packed each.
     """
     pieces = stored(pieces)
-    salts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Pieces of one length are numbered in parts, as a third of all may have the same.
-    parts = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts)))
-    counts = stored(parts.groupBy("length", "part").agg(F.count("*").alias("n")))
-    before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    before = counts.select("length", "part", F.coalesce(before, F.lit(0)).alias("before"))
-    histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    histogram = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     placed = sorted(plan(histogram, capacity).placed, key=lambda p: p[0])
     length, n, first, each, offset = np.array(placed, np.int64).reshape(-1, 5).T
     total = np.cumsum(n) - n
@@ -314,11 +308,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                 [*batch.schema.names[:-1], "sequence_id", "offset"],
             )
 
-    nth = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece")) - 1
-    numbered = parts.withColumn("nth", nth).join(before, ["length", "part"])
-    numbered = numbered.select(*pieces.columns, (F.col("nth") + F.col("before")).alias("number"))
+    places = numbered(pieces, "length", "number").select(*pieces.columns, "number")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(look_up, f"{schema}, sequence_id long, offset long")
+    return places.mapInArrow(look_up, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = 0) -> DataFrame:

@@ -12,7 +12,18 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pluvio.llm import decontamination, language, near_duplicates, packing, surrogates
+from pluvio.llm import (
+    decontamination,
+    language,
+    licenses,
+    near_duplicates,
+    neighbours,
+    packing,
+    sharding,
+    suffix_tree,
+    surrogates,
+    token_counts,
+)
 from pluvio.session import read_table
 
 
@@ -65,3 +76,37 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of each document, named after its smallest doc_id."""
     return near_duplicates.near_duplicate_classes(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings to each one whose vec_id is divisible by 20."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in eight shards with equal numbers of them; documents of equal texts are neighbours."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, tables_dir, "documents").select(
+        F.col("doc_id").cast("long"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("link")
+    )
+    found = sharding.balanced_shards(docs, 8)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of all documents, learned from six sevenths of them; ``held_out`` marks the others."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tree, counts = suffix_tree.train(docs.where(fold(7) != 2))
+    found = suffix_tree.score(docs, tree, counts)
+    return found.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def document_section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each line of each document has in the tokenized document."""
+    return token_counts.section_tokens(read_table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that each document names, and the known sentences that show it."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
