@@ -36,7 +36,7 @@ CAPACITY = 2048
 #: Groups of large lengths, and the shares of the capacity from which on a length may count as large; the best plan is taken.
 GROUPS, LARGE = 40, (0.15, 0.35, 0.6)
 #: Words whose tokens a worker remembers at least, and the size of its table to find them.
-REMEMBERED, SLOT_BITS = 1_000_000, 21
+REMEMBERED, SLOT_BITS = 400_000, 20
 
 
 class WordTokens:
@@ -72,6 +72,8 @@ class WordTokens:
         ids = self.part_ids.get(part)
         if ids is None:
             written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            if len(self.part_ids) > REMEMBERED // 4:
+                self.part_ids.clear()
             ids = self.part_ids[part] = [t.id for t in self.tokenizer.model.tokenize(written)]
         return ids
 

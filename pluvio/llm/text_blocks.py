@@ -1,7 +1,7 @@
 """Words of many texts at once, as arrays: the inner loop of the operations that read whole corpora.
 
 A column of texts arrives from Spark as one buffer of UTF-8 bytes with offsets. ``blocks`` cuts it into
-pieces of a few megabytes (one longer text makes a piece of its own), and ``Words`` finds all words of a
+pieces of a megabyte (one longer text makes a piece of its own), and ``Words`` finds all words of a
 piece with a fixed number of array passes, so no Python object is made for a word.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
