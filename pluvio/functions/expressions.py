@@ -193,3 +193,18 @@ def exact_mean(value: ColumnOrName) -> Column:
     """Mean of the non-NULL values, from the exact sum and the count; NULL when none."""
     v = _col(value)
     return exact_sum(v) / F.count(v)
+
+
+# Physically possible hourly values; anything outside, such as a surviving -9000 failure code, is no measurement.
+TEMPERATURE_RANGE = (-60.0, 60.0)
+HOURLY_RAIN_RANGE = (0.0, 500.0)
+
+
+def plausible_temperature(value: ColumnOrName) -> Column:
+    """An air temperature in °C, or NULL if it is none that can occur."""
+    return F.when(_col(value).between(*TEMPERATURE_RANGE), _col(value))
+
+
+def plausible_rain(value: ColumnOrName) -> Column:
+    """The rain of an hour in mm, or NULL if it is none that can occur."""
+    return F.when(_col(value).between(*HOURLY_RAIN_RANGE), _col(value))

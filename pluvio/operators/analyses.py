@@ -14,7 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pluvio.functions.expressions import exact_mean, exact_sum, scaled_units, truncate_to_hour, units_to_value
+from pluvio.functions.expressions import (
+    exact_mean,
+    exact_sum,
+    plausible_rain,
+    plausible_temperature,
+    scaled_units,
+    truncate_to_hour,
+    units_to_value,
+)
 
 MONTH_PERIOD: tuple[str, ...] = ("calendar_year", "calendar_month")
 
@@ -140,11 +148,11 @@ def rain_anomaly_by_state_month(fact: DataFrame) -> DataFrame:
     """Each state-month's rain against the mean rain of the same calendar month in that state.
 
     ``month_mean_mm`` averages the state's totals for that calendar month over every year
-    present; ``anomaly_mm`` is the difference and ``anomaly_ratio`` the total over the mean
+    present; values that cannot be rain are left out; ``anomaly_mm`` is the difference and ``anomaly_ratio`` the total over the mean
     (NULL when the mean is zero or NULL). The window sees one row per year, never readings.
     """
     monthly = fact.groupBy("brazil_state", "calendar_year", "calendar_month").agg(
-        exact_sum("total_precipitation").alias("rain_mm")
+        exact_sum(plausible_rain("total_precipitation")).alias("rain_mm")
     )
     mean = F.avg("rain_mm").over(Window.partitionBy("brazil_state", "calendar_month"))
     with_mean = monthly.withColumn("month_mean_mm", mean)
@@ -163,9 +171,9 @@ def hourly_rain_profile_by_region(fact: DataFrame) -> DataFrame:
     """Mean rain per reading for each macro-region and UTC hour of day, and the share of wet readings.
 
     Shows when in the day rain falls. ``wet_share`` counts readings with rain above zero
-    among those with a rain value (NULL where there is none).
+    among those with a rain value that can occur (NULL where there is none).
     """
-    rain = F.col("total_precipitation")
+    rain = plausible_rain("total_precipitation")
     return fact.groupBy("brazil_region", F.hour("date_time").alias("hour_utc")).agg(
         exact_mean(rain).alias("mean_rain_mm"),
         F.count(rain).alias("rain_readings"),
@@ -178,9 +186,10 @@ def station_temperature_trend(fact: DataFrame, min_years: int = 2) -> DataFrame:
 
     Yearly means come first (one row per station-year), then the slope over the station's
     years from the usual sums; stations with fewer than ``min_years`` years have no row.
+    Values that cannot be air temperatures are left out.
     """
     yearly = fact.groupBy("station_code", "calendar_year").agg(
-        exact_mean("dry_bulb_air_temperature").alias("_mean")
+        exact_mean(plausible_temperature("dry_bulb_air_temperature")).alias("_mean")
     ).filter(F.col("_mean").isNotNull())
     x = F.col("calendar_year").cast("double")
     y = F.col("_mean")
@@ -223,16 +232,22 @@ def frost_hours_by_state_year(fact: DataFrame, threshold: float = 0.0) -> DataFr
 def heavy_rain_events(fact: DataFrame, threshold_mm: float = 20.0, hours_around: int = 3) -> DataFrame:
     """Station-hours with at least ``threshold_mm`` of rain and the rain of the hours around them.
 
-    Readings are first summed per station and UTC hour. Each event hour is expanded to the
+    Every reading counts once: copies, and the rows of a station that is listed twice, are
+    folded first. Of different readings of one station and time, the one with most rain
+    counts. Values that cannot be rain are left out. Readings are then summed per station
+    and UTC hour. Each event hour is expanded to the
     ``2 * hours_around + 1`` hours centred on it, which are joined back to the hourly totals
     on (station, hour): an equi-join keyed by hour, so a station with very many readings is
     spread over many tasks instead of forming one window partition. ``window_rain_mm`` sums
     the hourly totals found in that span.
     """
-    hourly = fact.groupBy("station_code", truncate_to_hour("date_time").alias("hour")).agg(
-        F.sum(scaled_units("total_precipitation")).alias("_units"),
+    readings = fact.groupBy("station_code", "date_time").agg(
+        F.max(scaled_units(plausible_rain("total_precipitation"))).alias("_units"),
         F.min("brazil_state").alias("brazil_state"),
     )
+    hourly = readings.groupBy("station_code", truncate_to_hour("date_time").alias("hour")).agg(
+        F.sum("_units").alias("_units"), F.min("brazil_state").alias("brazil_state")
+    )
     events = hourly.filter(units_to_value("_units") >= threshold_mm)
     offsets = F.sequence(F.lit(-hours_around), F.lit(hours_around))
     spans = events.select(
@@ -246,3 +261,25 @@ def heavy_rain_events(fact: DataFrame, threshold_mm: float = 20.0, hours_around:
     return around.groupBy("station_code", "brazil_state", "event_hour", "rain_mm").agg(
         units_to_value(F.sum("_around")).alias("window_rain_mm")
     )
+
+
+def cold_hours_by_state_year(readings: DataFrame, station_seed: DataFrame, share: float = 0.02) -> DataFrame:
+    """Hours that are unusually cold for their station, per state and year.
+
+    An hour of a station has its lowest minimum temperature, once however many readings there
+    are. It is cold if that is at or below the station's threshold: the smallest of its values
+    that at least ``share`` of them do not exceed. So warm regions have cold hours too, where
+    frost never occurs. A station counts in every state it is listed under.
+    """
+    lowest = F.col("min_air_temp_dry_bulb")
+    usable = readings.filter((lowest > -9000) & (lowest < float("inf")))
+    hours = usable.groupBy("station_code", truncate_to_hour("date").alias("hour")).agg(F.min(lowest).alias("lowest"))
+    limit = F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY lowest)")
+    cold = hours.join(hours.groupBy("station_code").agg(limit.alias("limit")), "station_code").filter("lowest <= limit")
+    per_station = cold.groupBy("station_code", F.year("hour").alias("calendar_year")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("lowest").alias("coldest")
+    )
+    states = station_seed.select(F.col("cd_estacao").alias("station_code"), F.col("sg_estado").alias("brazil_state")).distinct()
+    return per_station.join(states, "station_code").groupBy("brazil_state", "calendar_year").agg(
+        F.sum("n").alias("cold_hours"), F.count(F.lit(1)).alias("stations"), F.min("coldest").alias("coldest")
+    )

@@ -78,6 +78,19 @@ RAIN_BY_YEAR_SEASON_SQL = (
 )
 
 
+def rain_by_state_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rain per state, calendar year and season."""
+    found = analyses.rain_by_year_season(analysis_fact(spark, tables_dir), by_state=True)
+    return found.select("brazil_state", "calendar_year", "year_seasson", "rain_mm")
+
+
+RAIN_BY_STATE_SEASON_SQL = (
+    DUCKDB_FACT_CTE
+    + f"SELECT brazil_state, calendar_year, year_seasson, {exact_sum_sql('total_precipitation')} AS rain_mm "
+    "FROM fact GROUP BY brazil_state, calendar_year, year_seasson"
+)
+
+
 def temperature_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean dry-bulb temperature, lowest minimum and highest maximum per state."""
     return analyses.temperature_by_state(analysis_fact(spark, tables_dir))
@@ -191,15 +204,23 @@ def impute_missing_temperature(spark: SparkSession, tables_dir: str) -> DataFram
     return climate.impute_missing_temperature(analysis_fact(spark, tables_dir))
 
 
+# The fact with NULL for rain and temperatures that cannot occur.
+PLAUSIBLE_FACT_CTE = (
+    DUCKDB_FACT_CTE + ", plausible AS (SELECT * REPLACE ("
+    "CASE WHEN total_precipitation BETWEEN 0 AND 500 THEN total_precipitation END AS total_precipitation, "
+    "CASE WHEN dry_bulb_air_temperature BETWEEN -60 AND 60 THEN dry_bulb_air_temperature END AS dry_bulb_air_temperature) FROM fact)"
+)
+
+
 def rain_anomaly_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each state-month's rain against the mean of the same calendar month over all years."""
     return analyses.rain_anomaly_by_state_month(analysis_fact(spark, tables_dir))
 
 
 RAIN_ANOMALY_BY_STATE_MONTH_SQL = (
-    DUCKDB_FACT_CTE
+    PLAUSIBLE_FACT_CTE
     + f", monthly AS (SELECT brazil_state, calendar_year, calendar_month, {exact_sum_sql('total_precipitation')} "
-    "AS rain_mm FROM fact GROUP BY brazil_state, calendar_year, calendar_month), "
+    "AS rain_mm FROM plausible GROUP BY brazil_state, calendar_year, calendar_month), "
     "with_mean AS (SELECT *, AVG(rain_mm) OVER (PARTITION BY brazil_state, calendar_month) AS month_mean_mm FROM monthly) "
     "SELECT brazil_state, calendar_year, calendar_month, rain_mm, month_mean_mm, rain_mm - month_mean_mm AS anomaly_mm, "
     "CASE WHEN month_mean_mm <> 0 THEN rain_mm / month_mean_mm END AS anomaly_ratio FROM with_mean"
@@ -212,12 +233,12 @@ def hourly_rain_profile_by_region(spark: SparkSession, tables_dir: str) -> DataF
 
 
 HOURLY_RAIN_PROFILE_BY_REGION_SQL = (
-    DUCKDB_FACT_CTE
+    PLAUSIBLE_FACT_CTE
     + "SELECT brazil_region, CAST(hour(date_time) AS INTEGER) AS hour_utc, "
     f"{exact_sum_sql('total_precipitation')} / COUNT(total_precipitation) AS mean_rain_mm, "
     "COUNT(total_precipitation) AS rain_readings, "
     "COUNT(*) FILTER (WHERE total_precipitation > 0) / COUNT(total_precipitation) AS wet_share "
-    "FROM fact GROUP BY brazil_region, hour(date_time)"
+    "FROM plausible GROUP BY brazil_region, hour(date_time)"
 )
 
 
@@ -227,9 +248,9 @@ def station_temperature_trend(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 STATION_TEMPERATURE_TREND_SQL = (
-    DUCKDB_FACT_CTE
+    PLAUSIBLE_FACT_CTE
     + f", yearly AS (SELECT station_code, calendar_year, {exact_sum_sql('dry_bulb_air_temperature')} "
-    "/ COUNT(dry_bulb_air_temperature) AS m FROM fact GROUP BY station_code, calendar_year), "
+    "/ COUNT(dry_bulb_air_temperature) AS m FROM plausible GROUP BY station_code, calendar_year), "
     "sums AS (SELECT station_code, COUNT(*) AS n, SUM(CAST(calendar_year AS DOUBLE)) AS sx, SUM(m) AS sy, "
     "SUM(CAST(calendar_year AS DOUBLE) * calendar_year) AS sxx, SUM(calendar_year * m) AS sxy, "
     "MIN(calendar_year) AS first_year, MAX(calendar_year) AS last_year FROM yearly WHERE m IS NOT NULL "
@@ -258,9 +279,10 @@ def heavy_rain_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HEAVY_RAIN_EVENTS_SQL = (
-    DUCKDB_FACT_CTE
-    + ", hourly AS (SELECT station_code, date_trunc('hour', date_time) AS h, MIN(brazil_state) AS brazil_state, "
-    "SUM(CAST(ROUND(total_precipitation * 10000) AS BIGINT)) AS u FROM fact "
+    PLAUSIBLE_FACT_CTE
+    + ", once AS (SELECT station_code, date_time, MIN(brazil_state) AS brazil_state, "
+    "MAX(CAST(ROUND(total_precipitation * 10000) AS BIGINT)) AS u FROM plausible GROUP BY station_code, date_time), "
+    "hourly AS (SELECT station_code, date_trunc('hour', date_time) AS h, MIN(brazil_state) AS brazil_state, SUM(u) AS u FROM once "
     "GROUP BY station_code, date_trunc('hour', date_time)), "
     "events AS (SELECT * FROM hourly WHERE u / CAST(10000 AS DOUBLE) >= 20) "
     "SELECT e.station_code, e.brazil_state, e.h AS event_hour, e.u / CAST(10000 AS DOUBLE) AS rain_mm, "
@@ -268,3 +290,22 @@ HEAVY_RAIN_EVENTS_SQL = (
     "ON n.station_code = e.station_code AND n.h BETWEEN e.h - INTERVAL 3 HOUR AND e.h + INTERVAL 3 HOUR "
     "GROUP BY e.station_code, e.brazil_state, e.h, e.u"
 )
+
+
+def cold_hours_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours at or below the 2 % coldest of their station, per state and year."""
+    return analyses.cold_hours_by_state_year(
+        read_table(spark, tables_dir, "landed_readings"), read_table(spark, tables_dir, "station_seed")
+    )
+
+
+COLD_HOURS_BY_STATE_YEAR_SQL = (
+    "WITH hours AS (SELECT station_code, date_trunc('hour', date) AS h, MIN(min_air_temp_dry_bulb) AS v FROM landed_readings "
+    "WHERE min_air_temp_dry_bulb > -9000 AND isfinite(min_air_temp_dry_bulb) GROUP BY ALL), "
+    "ranked AS (SELECT *, CUME_DIST() OVER (PARTITION BY station_code ORDER BY v) AS c FROM hours), "
+    "limits AS (SELECT station_code, MIN(v) AS most FROM ranked WHERE c >= 0.02 GROUP BY station_code), "
+    "states AS (SELECT DISTINCT cd_estacao, sg_estado FROM station_seed) "
+    "SELECT sg_estado AS brazil_state, CAST(year(h) AS INTEGER) AS calendar_year, COUNT(*) AS cold_hours, "
+    "COUNT(DISTINCT station_code) AS stations, MIN(v) AS coldest FROM hours JOIN limits USING (station_code) "
+    "JOIN states ON cd_estacao = station_code WHERE v <= most GROUP BY sg_estado, year(h)"
+)

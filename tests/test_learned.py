@@ -79,5 +79,6 @@ def test_imputation_beats_a_global_mean_on_held_out_values(spark, sf01):
     assert row.unfilled == 0
     assert row.mae < 0.5 * row.baseline, row
     observed = filled.filter(~held).filter(F.col("temperature_source") != "observed").count()
-    assert observed == masked.filter(~held & F.col("dry_bulb_air_temperature").isNull()).count()
+    missing = ~F.coalesce(F.col("dry_bulb_air_temperature").between(-60, 60), F.lit(False))  # failure codes are filled too
+    assert observed == masked.filter(~held & missing).count()
     assert not math.isnan(row.mae)

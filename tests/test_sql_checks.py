@@ -25,6 +25,8 @@ CHECKED = [
     (dashboard, "hourly_rain_profile_by_region", "HOURLY_RAIN_PROFILE_BY_REGION_SQL"),
     (dashboard, "station_temperature_trend", "STATION_TEMPERATURE_TREND_SQL"),
     (dashboard, "frost_hours_by_state_year", "FROST_HOURS_BY_STATE_YEAR_SQL"),
+    (dashboard, "rain_by_state_season", "RAIN_BY_STATE_SEASON_SQL"),
+    (dashboard, "cold_hours_by_state_year", "COLD_HOURS_BY_STATE_YEAR_SQL"),
     (dashboard, "heavy_rain_events", "HEAVY_RAIN_EVENTS_SQL"),
     (dashboard, "approx_distinct_stations_by_region_year", "APPROX_DISTINCT_STATIONS_BY_REGION_YEAR_SQL"),
     (models_build, "station_seed_load", "STATION_SEED_LOAD_SQL"),
