@@ -25,8 +25,9 @@ def components(links: DataFrame) -> DataFrame:
     rewritten to what the nodes joined; that removes a good part of the nodes that still have links, so the
     rounds grow with the logarithm of their number. No round gathers a component in one place.
     """
-    links = links.where("a <> b")
-    links = stored(links.union(links.select("b", "a")).distinct())
+    # Both directions come from one reading of the links: two readings of a plan may differ in what they find first.
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x")
+    links = stored(links.where("a <> b").select(both).select("x.a", "x.b").distinct())
     order = lambda node: F.struct(F.xxhash64(node).alias("place"), F.col(node).alias("node"))
     found = None
     while True:

@@ -192,7 +192,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8) -> DataFram
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     texts = texts.select("root", "own", "doc_id", "elements", other)
     texts = texts.select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "elements")
-    links = texts.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j").mapInArrow(_links(similarity), "a long, b long")
+    links = texts.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j", "doc_id").mapInArrow(_links(similarity), "a long, b long")
     found = components(links)
 
     found = bags.join(found, bags.doc_id == found.node, "left").select("content", "more", F.coalesce("root", "doc_id").alias("class_id"))
