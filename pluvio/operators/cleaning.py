@@ -9,8 +9,8 @@ Rules, in the order the ingest applies them:
 3. a line missing its timestamp or any measure is dropped: a blank radiation loses the
    whole line, valid rain included, while a -9999 in the same field does not.
 
-All per-member work keeps the member hash partitioning of
-:func:`pluvio.sources.archives.station_csv_members`, so none of it shuffles again.
+Removing repeated readings also folds the copies of a member that is listed more than once. Equal readings meet in the
+task that parses them, so only distinct ones are shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pluvio.schemas import FAILED_SENSOR, LAKE_COLUMNS, MEASURES, MEMBER_KEY
 from pluvio.sources.archives import station_csv_members
-from pluvio.sources.station_files import raw_lines, with_parsed_values
+from pluvio.sources.station_files import one_of_each_line, raw_lines, with_parsed_values
 
 READING_VALUES: tuple[str, ...] = ("date", *MEASURES)
 
@@ -52,21 +52,22 @@ def dedup_within_file(readings: DataFrame, carried: tuple[str, ...] = ("station_
     """Keep once the readings of one member equal in time and all 17 values.
 
     Implemented as a distinct over the member key, the carried per-member columns and the
-    reading values: every output column is a grouping key, so the aggregate keeps a
-    fixed-width hash map and reuses the member partitioning.
+    reading values, which spreads the readings of a long file over all tasks.
     """
     return readings.select(*MEMBER_KEY, *carried, *READING_VALUES).distinct()
 
 
-def parsed_lines(
-    station_files: DataFrame,
-    start_year: int | None = None,
-    end_year: int | None = None,
-    apply_folder_rule: bool = True,
-) -> DataFrame:
-    """Every reading line of every station CSV, parsed, one row per (member, line number)."""
-    members = station_csv_members(station_files, start_year, end_year, apply_folder_rule)
-    return with_parsed_values(raw_lines(members))
+def clean_members(members: DataFrame) -> DataFrame:
+    """Station CSV members with their bytes -> valid readings tagged with file and archive year."""
+    lines = with_parsed_values(raw_lines(members))
+    kept = dedup_within_file(drop_incomplete_readings(drop_failed_readings(lines)))
+    return kept.select(
+        F.col("member_path").alias("source_file"),
+        "station_code",
+        *READING_VALUES,
+        "archive_year",
+        "archive_name",
+    )
 
 
 def clean_station_files(
@@ -77,18 +78,10 @@ def clean_station_files(
 ) -> DataFrame:
     """Station CSVs of the selected archives -> valid readings tagged with file and archive year.
 
-    A member path listed more than once is read once. Equal readings of different
+    A member path listed more than once counts once. Equal readings of different
     members all stay.
     """
-    lines = parsed_lines(station_files, start_year, end_year, apply_folder_rule=apply_folder_rule)
-    kept = dedup_within_file(drop_incomplete_readings(drop_failed_readings(lines)))
-    return kept.select(
-        F.col("member_path").alias("source_file"),
-        "station_code",
-        *READING_VALUES,
-        "archive_year",
-        "archive_name",
-    )
+    return clean_members(station_csv_members(station_files, start_year, end_year, apply_folder_rule))
 
 
 def readings_for_lake(clean: DataFrame) -> DataFrame:
@@ -142,7 +135,7 @@ def ingest_quality_report(station_files: DataFrame, start_year: int | None = Non
     first line stands in for it, so no second decode and no join is needed.
     """
     members = station_csv_members(station_files, start_year, end_year)
-    lines = with_parsed_values(raw_lines(members, keep_member_rows=True))
+    lines = with_parsed_values(one_of_each_line(raw_lines(members, keep_member_rows=True)))
     reading = F.col("is_reading")
     flagged = lines.withColumns(
         {"_failed": reading & failed_reading(), "_complete": reading & complete_reading()}

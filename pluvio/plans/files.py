@@ -16,7 +16,14 @@ from pluvio.operators import cleaning
 from pluvio.schemas import CAST_MEASURES, FILE_COLUMNS, LINE_KEY, MEASURES, MEMBER_KEY
 from pluvio.session import read_table
 from pluvio.sources import archives
-from pluvio.sources.station_files import header_positions, raw_lines, with_member_layout, with_parsed_values, with_raw_fields
+from pluvio.sources.station_files import (
+    header_positions,
+    one_of_each_line,
+    raw_lines,
+    with_member_layout,
+    with_parsed_values,
+    with_raw_fields,
+)
 
 ARCHIVE_START_YEAR = 2013
 ARCHIVE_END_YEAR = 2023
@@ -27,7 +34,7 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return raw_lines(archives.station_csv_members(_files(spark, tables_dir)))
+    return one_of_each_line(raw_lines(archives.station_csv_members(_files(spark, tables_dir))))
 
 
 def archive_year_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +55,7 @@ def station_file_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_code_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station file's code from line 4 of its preamble."""
     members = with_member_layout(archives.station_csv_members(_files(spark, tables_dir)))
-    return members.select(*MEMBER_KEY, "station_code")
+    return members.select(*MEMBER_KEY, "station_code").distinct()
 
 
 def translate_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,57 +100,16 @@ def station_file_list(station_files: DataFrame, start_year: int | None = None, e
     )
 
 
-# A member listed more often than this is "hot": its copies are folded inside every input
-# partition before the shuffle rather than after it.
-HOT_MEMBER_COPIES = 16
-
-
-def one_copy_per_member(members: DataFrame) -> DataFrame:
-    """Keep one row of every ``(archive_name, member_path)``, hash-partitioned by that key.
-
-    Copies of a member are identical rows, so any one will do. A keys-only aggregate
-    first finds the largest number of copies of any member (it reads the name columns,
-    not the bytes). Without a hot member, the members are repartitioned by key into the
-    session's shuffle width and copies are folded inside each task; with one, the
-    duplicate removal also runs as a partial aggregate inside every input partition, so
-    the hot member reaches its task at most once per input partition. Either way the
-    shuffle doubles as the member partitioning that all per-member work reuses, and no
-    aggregate hashes or buffers the bytes themselves.
-    """
-    key = list(MEMBER_KEY)
-    most = members.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-    if most > HOT_MEMBER_COPIES:
-        return members.dropDuplicates(key)
-    return members.repartition(_member_partitions(members), *key).dropDuplicates(key)
-
-
-def _member_partitions(df: DataFrame) -> int:
-    """Number of member partitions: the session's shuffle width.
-
-    Parsing is CPU-bound, so the count is fixed rather than left to adaptive coalescing,
-    which would merge the (compressed, small-looking) member partitions into fewer tasks.
-    """
-    setting = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(setting))
-    except ValueError:
-        return df.sparkSession.sparkContext.defaultParallelism
-
-
 def station_csv_members(
     station_files: DataFrame,
     start_year: int | None = None,
     end_year: int | None = None,
     apply_folder_rule: bool = True,
 ) -> DataFrame:
-    """Station CSV members with their bytes, one row per path, hash-partitioned by member.
+    """Station CSV members with their bytes, as the table lists them: a path listed twice gives two equal rows.
 
-    A zipped year cannot be split, and one archive or one Parquet row group can hold very
-    many members; the shuffle by ``(archive_name, member_path)`` that removes copies
-    (:func:`one_copy_per_member`) also spreads the members (each at most one station-year
-    of hourly lines) evenly over tasks. Every later per-member step (line explode,
-    within-file duplicate removal, per-member counts) keeps this partitioning, so parsing
-    needs no further shuffle.
+    Nothing is shuffled here, and no step compares or sorts whole files. Readers of the members fold copies once only the
+    wanted part of a file is left: its code, its header, a line or a reading.
 
     ``apply_folder_rule=False`` keeps every station CSV whatever its folder, for callers
     that see only part of an archive (a stream) and apply the rule later.
@@ -159,4 +118,4 @@ def station_csv_members(
     if apply_folder_rule:
         members = year_folder_rule(members)
     kept = members.withColumn("file_name", _file_name()).filter(is_station_csv())
-    return one_copy_per_member(kept.select(*MEMBER_KEY, "archive_year", "file_name", "content"))
+    return kept.select(*MEMBER_KEY, "archive_year", "file_name", "content")

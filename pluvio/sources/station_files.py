@@ -2,8 +2,9 @@
 
 A station file is cp1252 text with ``;`` between fields and a decimal comma. Lines 1 to 8
 are a preamble whose line 4 holds the station code; line 9 is the header; readings follow,
-one per line. Each member is one row holding its bytes; splitting it into lines and fields
-runs in the task that holds the member, so lines themselves are never shuffled.
+one per line. Each member is one row holding its bytes. The task that reads it finds the code and the header and cuts the
+text into blocks of lines; the blocks are dealt evenly over tasks, which parse them. So neither a very long file nor one
+that is listed very often keeps a single task busy.
 
 Fields are found by header name, not by position, so files with swapped columns or an
 extra column parse the same as the rest.
@@ -22,6 +23,7 @@ from pluvio.schemas import FILE_COLUMNS, HEADER_NAMES, MEASURES, MEMBER_KEY
 STATION_CODE_LINE = 4
 HEADER_LINE = 9
 FIELDS_READ = 19
+BLOCK_LINES = 500
 
 
 def _header_map():
@@ -52,7 +54,7 @@ def with_member_layout(members: DataFrame) -> DataFrame:
 
 def header_positions(members: DataFrame) -> DataFrame:
     """One row per member and header position 1 to 19: the header as written and its column name."""
-    laid_out = with_member_layout(members)
+    laid_out = with_member_layout(members).select(*MEMBER_KEY, "header", "column_names").distinct()
     return laid_out.select(
         *MEMBER_KEY,
         F.posexplode(F.arrays_zip(F.col("header").alias("header"), F.col("column_names").alias("column_name"))).alias(
@@ -80,30 +82,41 @@ def raw_lines(members: DataFrame, keep_member_rows: bool = False) -> DataFrame:
     the explode, once per line: a filter on a measure can then never be pushed below the
     explode, where Catalyst would substitute (and so repeat) the parse in each condition.
 
-    Members are expected one row per path (as :func:`pluvio.sources.archives.station_csv_members`
-    gives them), so every line appears once.
+    A member that is listed twice gives its lines twice; :func:`one_of_each_line` folds them.
 
     With ``keep_member_rows`` the first line of every member is kept as well and the
     boolean ``is_reading`` tells reading lines apart, so per-member counts include
     members without a single reading line, in the same pass.
     """
-    laid_out = with_member_layout(members)
     carried = [*MEMBER_KEY, "archive_year", "station_code", *[_position_col(c) for c in FILE_COLUMNS]]
-    parsed_lines = F.transform("_lines", lambda line: F.struct(line.alias("line"), _line_numbers(line).alias("numbers")))
-    # The outer form keeps Catalyst from inferring a "non-empty array" filter that it would
-    # push below the member repartition, which would decode every member twice.
-    exploded = laid_out.select(*carried, F.posexplode_outer(parsed_lines).alias("_idx", "_parsed"))
-    is_reading = (F.col("_idx") >= HEADER_LINE) & (F.col("_parsed.line") != "")
-    kept = (is_reading | (F.col("_idx") == 0)) if keep_member_rows else is_reading
+    starts = F.sequence(F.lit(1), F.size("_lines"), F.lit(BLOCK_LINES))
+    blocks = F.transform(starts, lambda start: F.slice("_lines", start, F.lit(BLOCK_LINES)))
+    # The outer forms keep Catalyst from inferring a "non-empty array" filter that it would
+    # push below the exchange, which would decode every member twice.
+    dealt = (
+        with_member_layout(members)
+        .select(*carried, F.posexplode_outer(blocks).alias("_block", "_block_lines"))
+        .hint("rebalance", *MEMBER_KEY, "_block")
+    )
+    parsed = F.transform("_block_lines", lambda line: F.struct(line.alias("line"), _line_numbers(line).alias("numbers")))
+    exploded = dealt.select(*carried, "_block", F.posexplode_outer(parsed).alias("_idx", "_parsed"))
+    line_number = F.col("_block") * BLOCK_LINES + F.col("_idx") + 1
+    is_reading = (line_number > HEADER_LINE) & (F.col("_parsed.line") != "")
+    kept = (is_reading | (line_number == 1)) if keep_member_rows else is_reading
     extra = [F.coalesce(is_reading, F.lit(False)).alias("is_reading")] if keep_member_rows else []
-    lines = exploded.filter(kept).select(
+    return exploded.filter(kept).select(
         *carried,
-        (F.col("_idx") + 1).cast("int").alias("line_number"),
+        "_block",
+        line_number.cast("int").alias("line_number"),
         F.col("_parsed.line").alias("line"),
         F.col("_parsed.numbers").alias("_numbers"),
         *extra,
     )
-    return lines
+
+
+def one_of_each_line(lines: DataFrame) -> DataFrame:
+    """Fold the lines of members that are listed more than once. Copies of a block lie in one task, so nothing is shuffled."""
+    return lines.distinct()
 
 
 def with_raw_fields(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from pluvio.operators import cleaning
+from pluvio.session import read_table
 from pluvio.sources import archives
 
 T0 = datetime(2021, 1, 1)
@@ -52,28 +56,18 @@ def test_year_folder_rule_and_csv_names(spark):
     assert summary == {"2014.zip": (6, 21), "2020.zip": (4, 24)}
 
 
-def test_station_csv_members_keep_one_row_per_csv_path(spark):
+def test_station_csv_members_are_the_csv_paths_as_listed(spark):
     files = _members(spark, [("2014.zip", "a.CSV", 3), ("2014.zip", "a.CSV", 3), ("2014.zip", "b.txt", 1)])
     members = archives.station_csv_members(files, 2013, 2023)
-    assert [r.member_path for r in members.collect()] == ["a.CSV"]
+    assert [r.member_path for r in members.collect()] == ["a.CSV", "a.CSV"]
 
 
 def test_heavily_copied_member_is_taken_once(spark, odd):
-    from pyspark.sql import functions as F
-
-    from pluvio.operators import cleaning
-    from pluvio.session import read_table
-
     files = read_table(spark, odd, "station_files")
     csv = files.filter(F.lower("member_path").endswith("csv")).orderBy("archive_name", "member_path").limit(1)
     repeated = csv.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), 300))).drop("_copy")
     copied = files.unionByName(repeated)
     assert copied.count() == files.count() + 300
-    once = archives.station_csv_members(files)
-    many = archives.station_csv_members(copied)
-    plan = many._jdf.queryExecution().toString()
-    physical = plan[plan.index("== Physical Plan =="):]
-    assert "REPARTITION_BY_NUM" not in physical and "partial_first" in physical
-    assert many.count() == once.count()
-    assert many.select("archive_name", "member_path").distinct().count() == many.count()
     assert cleaning.clean_station_files(copied).count() == cleaning.clean_station_files(files).count()
+    reports = [sorted(cleaning.ingest_quality_report(table).collect()) for table in (files, copied)]
+    assert reports[0] == reports[1]

@@ -1,4 +1,4 @@
-"""Physical-plan checks: joins broadcast, filters and years prune, only one shuffle in ingest."""
+"""Physical-plan checks: joins broadcast, filters and years prune, ingest never shuffles whole files."""
 
 from __future__ import annotations
 
@@ -43,17 +43,15 @@ def test_year_range_reaches_the_scan(spark, sf001):
     assert "In(archive_name, [2014.zip,2015.zip,2016.zip]" in pushed, plan
 
 
-def test_ingest_shuffles_bytes_once_and_runs_no_python(spark, sf001):
+def test_ingest_neither_compares_nor_shuffles_whole_files(spark, sf001):
     clean = cleaning.clean_station_files(read_table(spark, sf001, "station_files"))
     plan = _explain(clean)
     physical = plan[plan.index("== Physical Plan =="):]
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", physical)
-    # The first (top-most) exchange is the member shuffle: parsing, cleaning and duplicate
-    # removal all run above it without another exchange.
-    assert re.match(r"archive_name#\d+, member_path#\d+, \d+$", exchanges[0]), physical
-    assert all(e.startswith("archive_name") for e in exchanges), exchanges
-    member_shuffles = [e for e in exchanges if re.match(r"archive_name#\d+, member_path#\d+, \d+$", e)]
-    assert len(member_shuffles) == 1, physical
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^\n]*)", physical)
+    assert len([e for e in exchanges if "_block#" in e]) == 1, physical
+    for line in physical.splitlines():
+        if re.search(r"Aggregate|Sort|Exchange", line):
+            assert "content#" not in line, line
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas"):
         assert python_node not in physical
 
