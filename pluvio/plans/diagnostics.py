@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pluvio.operators import quality
+from pluvio.operators import archive_checks, quality
+from pluvio.operators.cleaning import clean_station_files, readings_for_lake
 from pluvio.schemas import LAKE_COLUMNS, MEASURES
 from pluvio.session import read_table
+from pluvio.sources.archives import station_csv_members
 from pluvio.sources.seed import select_seed_columns
 
 
@@ -154,3 +156,15 @@ DRY_SEASON_ONSET_BY_STATION_SQL = (
     "arg_min(run_days, run_start) AS run_days FROM runs "
     f"WHERE run_days >= {DRY_SEASON_MIN_DAYS} GROUP BY station_code, year(run_start)"
 )
+
+
+def draft_missing_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draft rows for stations that the list lacks, so that their readings reach the fact once the rows are added."""
+    members = station_csv_members(read_table(spark, tables_dir, "station_files"))
+    return archive_checks.draft_missing_stations(members, _seed(spark, tables_dir))
+
+
+def lake_archive_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-years of the lake that differ from the archives of 2013 to 2023 and should be loaded again."""
+    archive = readings_for_lake(clean_station_files(read_table(spark, tables_dir, "station_files"), 2013, 2023))
+    return archive_checks.differing_station_years(archive, _readings(spark, tables_dir))

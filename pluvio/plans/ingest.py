@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvio.operators.cleaning import clean_station_files, readings_for_lake
+from pluvio.operators.cleaning import clean_members, clean_station_files, files_with_readings, readings_for_lake
 from pluvio.plans.models_build import build_models, lake_from_readings
-from pluvio.session import read_table
+from pluvio.schemas import MEMBER_KEY
+from pluvio.session import new_run_folder, read_table
+from pluvio.sources.archives import station_csv_members
 from pluvio.sources.lake import Warehouse, refresh_raw_zone, register_raw_zone, write_yearly_parquet
+from pluvio.sources.station_files import with_header_faults
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -117,6 +120,49 @@ def ingest_years(
     return register_raw_zone(spark, warehouse)
 
 
+def load_delivery(spark: SparkSession, delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Load the files of a delivery into the lake, except those whose header does not name all columns.
+
+    The latter would lose all their readings without a word. They go into the ``quarantine`` folder, bytes included, where
+    they can be mended and delivered again. As in any ingest, a year of the delivery replaces that year in the lake, so
+    that a rerun adds nothing twice.
+
+    Returns one row per station file: what its header lacks, what was not recognised and how many readings it gave.
+    """
+    members = with_header_faults(station_csv_members(delivered))
+    in_order = F.size("missing") == 0
+    staged = new_run_folder(spark, "delivery")
+    clean_members(members.filter(in_order)).write.parquet(staged)
+    readings = spark.read.parquet(staged)
+    write_yearly_parquet(readings_for_lake(readings), warehouse.lake_path)
+    (
+        members.filter(~in_order)
+        .dropDuplicates(list(MEMBER_KEY))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("archive_year")
+        .parquet(warehouse.path("quarantine"))
+    )
+    kept = files_with_readings(readings).select(*MEMBER_KEY, "kept_readings")
+    return (
+        members.select(*MEMBER_KEY, "missing", "unrecognised")
+        .distinct()
+        .join(kept, list(MEMBER_KEY), "left")
+        .select(
+            *MEMBER_KEY,
+            F.when(in_order, "loaded").otherwise("quarantined").alias("status"),
+            "missing",
+            "unrecognised",
+            F.coalesce("kept_readings", F.lit(0)).cast("long").alias("readings"),
+        )
+    )
+
+
+def load_delivery_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the delivered files into a fresh lake and report on each of them."""
+    return load_delivery(spark, read_table(spark, tables_dir, "delivered_files"), Warehouse.fresh(spark, "delivery"))
+
+
 INGEST_START_YEAR = 2013
 INGEST_END_YEAR = 2023
 

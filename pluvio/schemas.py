@@ -170,9 +170,20 @@ STATION_FILES_SCHEMA = T.StructType(
     ]
 )
 
+# Readings of the rain gauge network.
+GAUGE_SCHEMA = T.StructType(
+    [
+        T.StructField("station_code", T.StringType()),
+        T.StructField("date", T.TimestampNTZType()),
+        T.StructField("total_precipitation", T.DoubleType()),
+    ]
+)
+
 # Fixed schemas of the input tables, so reads need no schema inference.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "landed_readings": LAKE_SCHEMA,
     "station_seed": SEED_SCHEMA,
     "station_files": STATION_FILES_SCHEMA,
+    "delivered_files": STATION_FILES_SCHEMA,
+    "gauge_readings": GAUGE_SCHEMA,
 }

@@ -24,6 +24,7 @@ STATION_CODE_LINE = 4
 HEADER_LINE = 9
 FIELDS_READ = 19
 BLOCK_LINES = 500
+PREAMBLE_FIELDS = ("state", "name", "station_code", "latitude", "longitude", "altitude", "founded")
 
 
 def _header_map():
@@ -52,6 +53,31 @@ def with_member_layout(members: DataFrame) -> DataFrame:
     return laid_out.withColumns({_position_col(c): F.array_position("column_names", c) for c in FILE_COLUMNS})
 
 
+def with_header_faults(members: DataFrame) -> DataFrame:
+    """Add the columns that no header of a member names (``missing``) and the headers that name no column (``unrecognised``).
+
+    Headers are known by their exact spelling. Both lists are sorted and empty for a member in good order.
+    """
+    known = _header_map()
+    named = F.transform("header", lambda header: F.try_element_at(known, header))
+    unknown = F.filter("header", lambda header: (header != "") & F.try_element_at(known, header).isNull())
+    faults = {
+        "missing": F.array_sort(F.array_except(F.array(*[F.lit(c) for c in FILE_COLUMNS]), named)),
+        "unrecognised": F.array_sort(F.array_distinct(unknown)),
+    }
+    return with_member_layout(members).withColumns(faults).select(*members.columns, *faults)
+
+
+def preamble_fields(members: DataFrame) -> DataFrame:
+    """What lines 2 to 8 of each member say of its station, as written; blank or absent fields give NULL."""
+    lines = F.split(decode_cp1252("content"), r"\r?\n", HEADER_LINE)
+    with_lines = members.select(*MEMBER_KEY, "archive_year", lines.alias("_lines"))
+    values = {name: F.get(F.split(F.get("_lines", F.lit(i)), ";"), 1) for i, name in enumerate(PREAMBLE_FIELDS, start=1)}
+    return with_lines.select(
+        *MEMBER_KEY, "archive_year", *[F.when(F.trim(value) != "", value).alias(name) for name, value in values.items()]
+    )
+
+
 def header_positions(members: DataFrame) -> DataFrame:
     """One row per member and header position 1 to 19: the header as written and its column name."""
     laid_out = with_member_layout(members).select(*MEMBER_KEY, "header", "column_names").distinct()

@@ -95,7 +95,7 @@ def assert_same_rows(actual, expected, rel: float = 1e-9) -> None:
                 assert x == y, (ra, re_)
 
 
-def duckdb_rows(tables_dir: str, sql: str, tables=("landed_readings", "station_seed", "station_files")):
+def duckdb_rows(tables_dir: str, sql: str, tables=("landed_readings", "station_seed", "station_files", "gauge_readings")):
     import duckdb
 
     con = duckdb.connect()

@@ -7,7 +7,7 @@ import os
 import pytest
 from conftest import assert_same_rows, duckdb_rows
 
-from pluvio.plans import dashboard, diagnostics, models_build
+from pluvio.plans import dashboard, diagnostics, gauges, models_build
 
 # (module, job function, SQL constant)
 CHECKED = [
@@ -61,6 +61,8 @@ CHECKED = [
     (diagnostics, "station_hourly_coverage", "STATION_HOURLY_COVERAGE_SQL"),
     (diagnostics, "dry_spell_runs", "DRY_SPELL_RUNS_SQL"),
     (diagnostics, "dry_season_onset_by_station", "DRY_SEASON_ONSET_BY_STATION_SQL"),
+    (gauges, "first_rain_after_dry_season", "FIRST_RAIN_AFTER_DRY_SEASON_SQL"),
+    (gauges, "design_rain_by_station", "DESIGN_RAIN_BY_STATION_SQL"),
 ]
 
 
