@@ -61,11 +61,12 @@ def with_header_faults(members: DataFrame) -> DataFrame:
     known = _header_map()
     named = F.transform("header", lambda header: F.try_element_at(known, header))
     unknown = F.filter("header", lambda header: (header != "") & F.try_element_at(known, header).isNull())
-    faults = {
-        "missing": F.array_sort(F.array_except(F.array(*[F.lit(c) for c in FILE_COLUMNS]), named)),
-        "unrecognised": F.array_sort(F.array_distinct(unknown)),
-    }
-    return with_member_layout(members).withColumns(faults).select(*members.columns, *faults)
+    faults = F.struct(
+        F.array_sort(F.array_except(F.array(*[F.lit(c) for c in FILE_COLUMNS]), named)).alias("missing"),
+        F.array_sort(F.array_distinct(unknown)).alias("unrecognised"),
+    )
+    # Generated rather than projected, so that a filter on the lists does not decode the file once for every header.
+    return with_member_layout(members).select(*members.columns, F.inline(F.array(faults)))
 
 
 def preamble_fields(members: DataFrame) -> DataFrame:
