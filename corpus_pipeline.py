@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 ``STAGES`` lists the steps as (name, function). Each function takes ``(spark, docs, tables_dir)`` and returns what it keeps,
-with the columns of ``docs``; the last one returns the pieces of the packed sequences. ``tables_dir`` holds ``documents``,
+with the columns of ``docs``; the last one returns the pieces of the packed sequences with their token ids. ``tables_dir`` holds ``documents``,
 the input, and ``benchmark``, the test items that must not be trained on.
 """
 

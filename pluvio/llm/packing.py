@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -137,8 +136,8 @@ def _word_tokens(path: str) -> WordTokens:
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = 0) -> DataFrame:
     """Tokenize whole documents, add ``end`` to each, and cut those longer than ``capacity``.
 
-    One row per piece: ``doc_id``, ``piece`` from 0, ``start`` (ids of the document before it), ``length`` and
-    ``ids_crc32`` of the ids as little-endian 32-bit numbers. A null or empty text is the end id alone.
+    One row per piece: ``doc_id``, ``piece`` from 0, ``start`` (ids of the document before it), ``length`` and the
+    ``ids`` themselves. A null or empty text is the end id alone.
     ``tokenizer`` is the path of a tokenizers file, the same on all machines, of a vocabulary that drops white space.
     """
     last = np.array([end], "<u4").tobytes()
@@ -147,16 +146,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
         words = _word_tokens(tokenizer)
         for batch in batches:
             for begin, stop, data, offsets in blocks(batch.column(1)):
-                rows = []
+                rows, texts = [], []
                 for row, ids in enumerate(words.encode(data, offsets)):
-                    ids += last
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[at : at + 4 * capacity]
-                        rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                row, *columns = map(pa.array, np.array(rows, np.int64).T.copy())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[begin:stop].take(row), columns[0].cast(pa.int32()), *columns[1:]], ["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+                    texts += [ids, last]
+                    n = len(ids) // 4 + 1
+                    rows += [(row, piece, at, min(capacity, n - at)) for piece, at in enumerate(range(0, n, capacity))]
+                row, piece, start, length = np.array(rows, np.int64).T.copy()
+                # The pieces of a block follow each other, so their ids are one array.
+                ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), np.frombuffer(b"".join(texts), "<i4"))
+                columns = [batch.column(0)[begin:stop].take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), ids]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 def configurations(sizes: list[int], demand: list[int], capacity: int) -> list[tuple[np.ndarray, float]]:

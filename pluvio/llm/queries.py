@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import os
 import secrets
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from pluvio.llm import (
     decontamination,
@@ -41,6 +44,12 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The CRC32 of each list of ids as little-endian 32-bit numbers."""
+    return pa.array([zlib.crc32(x.values.to_numpy().astype("<i4")) for x in ids], pa.int64())
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document are inside passages of ten words of benchmark items, and of which items."""
     found = decontamination.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
@@ -55,8 +64,9 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as tokens in sequences of at most 2048, as few as possible."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    """All documents as tokens in sequences of at most 2048, as few as possible; a checksum stands for the ids of each piece."""
+    found = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer("word_bpe_49k.json"))
+    return found.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def private_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio.llm.packing import configurations, pack, pack_documents, plan, token_pieces
+from pluvio.llm.queries import ids_crc32
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made up to hold what splits, joins or folds in unusual ways.
@@ -40,13 +41,19 @@ def test_pieces_are_those_of_whole_texts(spark, documents):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for piece, at in enumerate(range(0, len(ids), 2048)):
             part = ids[at : at + 2048]
-            expected[i, piece] = (at, len(part), zlib.crc32(part.tobytes()))
+            expected[i, piece] = (at, len(part), part.tolist())
     docs = documents(ODD).withColumn("length", F.lit("x")).withColumn("piece", F.lit(1))
     rows = pack_documents(docs, TOKENIZER).collect()
-    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows} == expected and len(rows) == len(expected)
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids) for r in rows} == expected and len(rows) == len(expected)
     check(rows, 2048)
 
 
+def test_checksums_are_those_of_the_ids(spark):
+    pieces = spark.createDataFrame([([5, 70000, 0],), ([0],)], "ids array<int>")
+    expected = [zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pieces.collect()]
+    assert [r.crc for r in pieces.select(ids_crc32("ids").alias("crc")).collect()] == expected
+
+
 def test_few_sequences(spark):
     rng = random.Random(1)
     lengths = [min(100, int(rng.lognormvariate(3, 1)) + 1) for _ in range(5000)] + [100] * 2000 + [34] * 900 + [51] * 300
