@@ -1,7 +1,8 @@
 """Language identification with Bloom filters that hold a bitmask of languages for each n-gram.
 
 Training counts the n-grams of four bytes of each language over all labelled texts. An n-gram belongs to
-every language in which it is at least ``SHARE`` times as frequent as where it is most frequent. One Bloom filter
+every language in which it is at least ``SHARE`` times as frequent as where it is most frequent. Every label is a language, however
+few texts have it; what it has only a few times doesn't count as frequent there, so a stray label takes no n-grams from others. One Bloom filter
 holds them all: each of its slots has a bit for every language, so the slots of an n-gram, joined by AND, give all its languages at
 once. A text is in the language that has most of its n-grams, after taking off those that a filter as
 full as that language's reports by mistake.
@@ -27,9 +28,7 @@ from pluvio.llm.text_blocks import Tally, blocks, mix
 RAREST = 1_000_000
 SHARE = 0.3
 SLOTS, HASHES = 1 << 20, 3
-#: A label of fewer than one in so many training texts isn't a language; that bounds the languages.
-RAREST_LABEL = 10_000
-#: What is predicted for a text that is null or has no letter.
+#: What is predicted for a text that is null or has no letter, and for all texts if no language was learned.
 UNDETERMINED = "und"
 
 _BYTE = np.arange(256)
@@ -111,15 +110,14 @@ class LanguageFilter:
 def train(texts: DataFrame) -> LanguageFilter:
     """Learn the languages of ``texts`` (``text``, ``lang``). Rows without a text or a language teach nothing."""
     texts = texts.select(F.col("text"), F.col("lang").cast("string")).where("text is not null and lang is not null")
-    labels = texts.groupBy("lang").agg(F.count("*").alias("n"))
-    total = labels.agg(F.sum("n")).first()[0] or 0
-    names = [r.lang for r in labels.where(F.col("n") * RAREST_LABEL >= total).orderBy(F.desc("n"), "lang").collect()]
+    names = [r.lang for r in texts.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").collect()]
     counts = texts.mapInArrow(_counts(names), "label int, gram long, n long").groupBy("gram", "label").agg(F.sum("n").alias("n"))
     counts = stored(counts)
     totals = {r.label: r.n for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
     per = F.element_at(F.array(*(F.lit(float(totals.get(i, 1))) for i in range(len(names))), F.lit(1.0)), F.col("label") + 1)
     rates = counts.withColumn("rate", F.col("n") / per).where(F.col("rate") * RAREST >= 1)
-    highest = rates.groupBy("gram").agg(F.max("rate").alias("highest"))
+    # Less the chance error of the count.
+    highest = rates.groupBy("gram").agg(F.max(F.col("rate") * (1 - 1 / F.sqrt("n"))).alias("highest"))
     own = rates.join(highest, "gram").where(F.col("rate") >= SHARE * F.col("highest"))
     word = F.floor(F.col("label") / 64).cast("int")
     own = own.select("gram", word.alias("word"), F.expr("shiftleft(1L, label % 64)").alias("mask"))
@@ -169,8 +167,12 @@ def keep_identified(docs: DataFrame, model: LanguageFilter, least: float = 0.25,
     """``docs`` without what is no text of a learned language; a null ``lang`` becomes the predicted one.
 
     Dropped are null texts, texts without a letter, and those of ``certain`` characters or more of which less than ``least`` of the
-    n-grams are in the language that fits best. A shorter text has too few n-grams to judge and stays.
+    n-grams are in the language that fits best. A shorter text has too few n-grams to judge and stays. So does a text
+    labelled with a language that wasn't learned, and every text if none was.
     """
-    found = identify(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    found = found.where((F.col("score") >= least) | (F.length("text") < certain))
+    found = identify(docs, model).where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return found.select(docs.columns)
+    unlearned = F.col("lang").isNotNull() & ~F.col("lang").isin(model.languages)
+    found = found.where((F.col("score") >= least) | (F.length("text") < certain) | unlearned)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)

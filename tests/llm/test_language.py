@@ -28,6 +28,21 @@ def test_languages(spark, documents):
     assert kept.columns == docs.columns and [r.lang for r in kept.orderBy("doc_id").collect()] == [lang for lang, _ in new]
 
 
+def test_a_rare_language_is_learned(spark, documents):
+    rng = random.Random(3)
+    many = documents([text(rng, "en", 8) for _ in range(20_000)], "en")
+    model = train(many.union(documents(["sch ung ein ich keit ür " * 10], "de")).union(documents([text(rng, "en", 30)], "stray")))
+    assert model.languages == ["en", "de", "stray"]
+    new = [(lang, text(rng, lang, 30)) for lang in ("en", "de") for _ in range(10)]
+    rows = identify(documents([t for _, t in new], None), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == [lang for lang, _ in new]
+
+
+def test_without_any_label_all_texts_stay(spark, documents):
+    docs = documents(["some words that nobody has labelled with a language yet", "ab", "12", None], None)
+    assert [r.doc_id for r in keep_identified(docs, train(docs)).orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_empty_tables(spark, documents):
     model = train(documents([]))
     assert identify(documents(["a"]), model).first().lang_pred == "und"
