@@ -1,23 +1,26 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 A context is up to ``DEPTH`` words that precede another. The tree grows level by level over the whole training text: a context can only
-be frequent if its shorter suffix is. Of the frequent contexts, those are retained after which other words follow than
+be frequent if its shorter suffix is. Of the contexts seen ``LEAST`` times or more, those are retained after which other words follow than
 after their suffix, by a test of divergence. A word is scored by the longest retained context before it.
 
-After a context, absolute discounting takes a little from each word seen often; that and what rare words had goes to all other words, in
-the proportions of the shorter context. At the root it goes to unknown words, which are one symbol together.
+After a context, absolute discounting takes a little from each word seen more than once; that and what other words had goes to all other
+words, in the proportions of the shorter context. At the root it goes to unknown words, which are one symbol together.
 Every context's probabilities so add up to 1 over the known words, the end of text and that symbol.
 
 Words are between white space, with A-Z in lower case; each text ends in an end symbol. A null text is empty.
 
-What is frequent is a share of all tokens. That bounds the contexts and the words that are kept with them, so tasks can hold them,
-whatever the size of the corpus. Counts of all other words stay in a table that is joined.
+The tree grows with the corpus, so it is a table. It holds by how much each sequence of words changes the score of a text wherever it
+occurs; scoring joins it with the sequences of the texts. Only what makes up a fixed share of all tokens is held by tasks, which
+bounds it. Filters of a fixed size spare the join most sequences that aren't in the table; the result doesn't depend on them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +29,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pluvio.llm.graphs import stored
-from pluvio.llm.text_blocks import SPACED, Tally, Words, blocks
+from pluvio.llm.text_blocks import SPACED, Tally, Words, blocks, mix
 
 DEPTH = 3
-#: One in so many tokens: the words that tasks hold, those kept after contexts, and those in contexts as well as the contexts themselves.
-HELD, FOLLOWING, CONTEXT = 2_000_000, 100_000, 10_000
+#: One in so many tokens: the words and sequences that tasks hold.
+HELD = 2_000_000
+#: How often a context is seen at least.
+LEAST = 50
 #: A context is retained if twice its divergence, in nats over all its occurrences, exceeds so much for each word kept with it.
 DIVERGENCE = 4.0
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
+FILTER_BITS = 27
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -54,32 +60,47 @@ def _place(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-@dataclass
-class Level:
-    """The contexts of one length, by the number of their suffix and their first word; and the words kept after them."""
+def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The key of a sequence of words from those of all but its last word and all but its first."""
+    return mix(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
+
+
+def sequences(tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of the sequences of 1, 2, ... words that end at each token. Those that begin before its text mean nothing."""
+    key = tokens
+    while True:
+        yield key
+        key = joined(np.roll(key, 1), key)
+
+
+def _filter(keys: DataFrame) -> np.ndarray:
+    """A bit for each slot that one of the keys falls in."""
+    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bits = keys.select(slot.alias("slot")).select(F.floor(F.col("slot") / 64).alias("part"), F.expr("shiftleft(1L, cast(slot % 64 as int))").alias("bit"))
+    part, bit = _arrays(bits.groupBy("part").agg(F.bit_or("bit").alias("bit")))
+    out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    out[part] = bit.view(np.uint64)
+    return out
 
-    contexts: np.ndarray
-    retained: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    log_p: np.ndarray
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 @dataclass
 class SuffixTree:
-    """The tree, and the ``words`` (sorted hashes) that it holds with their counts. ``rank`` 0 is the most frequent word."""
+    """The tree, and the ``words`` (sorted hashes) that tasks hold with their counts.
+
+    ``steps`` has a row for each sequence of words that matters: its ``key``, ``n``, and two changes of log10 probabilities. ``after`` is
+    that of any word after the sequence, if it is a retained context; ``own`` is that of its last word after the others, on top of theirs.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
-    levels: list[Level] = field(default_factory=list)
-
-    def __post_init__(self):
-        self.rank = np.empty(len(self.words), np.int64)
-        self.rank[np.lexsort((self.words, -self.counts))] = np.arange(len(self.words))
-        self.n_following = int((self.counts * FOLLOWING >= self.tokens).sum())
-        self.n_context = int((self.counts * CONTEXT >= self.tokens).sum())
+    steps: DataFrame | None = None
 
     def root(self, counts: np.ndarray) -> np.ndarray:
         """Log10 probability of words by their counts, without any context."""
@@ -89,33 +110,6 @@ class SuffixTree:
     def base(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
 
-    def contexts(self, rank: np.ndarray, before: np.ndarray, depth: int) -> Iterator[np.ndarray]:
-        """For each length up to ``depth``, the number of the context before each token, or -1. Ranks of words not held are -1."""
-        suffix = np.zeros(len(rank), np.int64)
-        for length in range(1, depth + 1):
-            word = np.full(len(rank), -1)
-            word[length:] = rank[:-length]
-            key = np.where((suffix >= 0) & (before >= length) & (word >= 0) & (word < self.n_context), suffix * self.n_context + word, -1)
-            if length > len(self.levels):
-                yield key
-                return
-            suffix = _place(self.levels[length - 1].contexts, key)
-            yield suffix
-
-    def score(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each token: its count or -1 if it isn't held, log10 probability, and the base. Tokens not held lack the root's share."""
-        at = _place(self.words, tokens)
-        held = at >= 0
-        counts = np.where(held, self.counts[at] if len(self.counts) else 0, -1)
-        rank = np.where(held, self.rank[at] if len(self.rank) else 0, -1)
-        score = np.where(held, self.root(np.maximum(counts, 0)), 0.0)
-        for level, context in zip(self.levels, self.contexts(rank, before, len(self.levels))):
-            here = np.flatnonzero((context >= 0) & level.retained[context] if len(level.retained) else np.zeros(len(tokens), bool))
-            context, word = context[here], rank[here]
-            pair = _place(level.pairs, np.where((word >= 0) & (word < self.n_following), context * self.n_following + word, -1))
-            score[here] = np.where(pair >= 0, level.log_p[pair] if len(level.pairs) else 0, score[here] + level.backoff[context])
-        return counts, score, np.where(held, self.base(np.maximum(counts, 0)), 0.0)
-
 
 def _counted(docs: DataFrame, keys) -> DataFrame:
     """Count the 64-bit keys that ``keys`` finds in each block: one row ``key, n`` per key."""
@@ -135,46 +129,49 @@ def _arrays(df: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in df.toArrow().columns]
 
 
-def grow(tree: SuffixTree, docs: DataFrame) -> Level:
-    """Count what follows the contexts that are one word longer than those of ``tree``, and test them."""
-    depth, spark = len(tree.levels) + 1, docs.sparkSession
-    shared, following = spark.sparkContext.broadcast(tree), tree.n_following + 1
-
-    def keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        tree = shared.value
-        tokens, _, before = _tokens(data, offsets)
-        at = _place(tree.words, tokens)
-        rank = np.where(at >= 0, tree.rank[at] if len(tree.rank) else 0, -1)
-        *_, context = tree.contexts(rank, before, depth)
-        word = np.where((rank >= 0) & (rank < tree.n_following), rank, tree.n_following)
-        return (context * following + word)[context >= 0].astype(np.uint64)
-
-    counts = stored(_counted(docs, keys))
-    context = F.floor(F.col("key") / following)
-    totals = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") * CONTEXT >= tree.tokens)
-    contexts, total = _arrays(totals.orderBy("context"))
-    kept = counts.where((F.col("n") * HELD >= tree.tokens) & (F.col("n") > 1) & (F.col("key") % following < following - 1))
-    kept = kept.join(totals, context == totals.context, "left_semi").orderBy("key")
-    key, n = _arrays(kept)
-    owner, word = np.searchsorted(contexts, key // following), key % following
-    # The probability of each kept word after the suffix of its context.
-    places = np.argsort(tree.rank)
-    shorter = tree.root(tree.counts[places[word]])
-    suffix = (contexts // max(tree.n_context, 1))[owner] if len(key) else key
-    for length, level in enumerate(tree.levels, 1):
-        # The suffix of the right length: take first words off until it has it.
-        part = suffix
-        for longer in reversed(tree.levels[length : depth - 1]):
-            part = longer.contexts[part] // tree.n_context
-        pair = _place(level.pairs, part * tree.n_following + word)
-        after = np.where(pair >= 0, level.log_p[pair] if len(level.pairs) else 0, shorter + level.backoff[part])
-        shorter = np.where(level.retained[part], after, shorter) if len(part) else shorter
-    p, q = (n - DISCOUNT) / total[owner], 10.0**shorter
-    size = len(contexts)
-    rest_p, rest_q = 1 - np.bincount(owner, p, size), np.maximum(1 - np.bincount(owner, q, size), 1e-12)
-    divergence = total * (np.bincount(owner, p * np.log(p / q), size) + rest_p * np.log(rest_p / rest_q))
-    retained = 2 * divergence > DIVERGENCE * (np.bincount(owner, minlength=size) + 1)
-    return Level(contexts, retained, np.log10(rest_p / rest_q), owner * tree.n_following + word, np.log10(p))
+def _continued(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """Count the words after contexts of ``length`` words: ``context``, ``shorter`` (without the first word), ``key`` and ``n`` from 2 on."""
+    filters = docs.sparkSession.sparkContext.broadcast((_filter(shorter.where(F.col("n") >= LEAST)), _filter(shorter)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, repeated = filters.value
+        for batch in batches:
+            for _, _, data, offsets in blocks(batch.column(0)):
+                tokens, _, before = _tokens(data, offsets)
+                key = next(islice(sequences(tokens), length - 1, None))
+                context = np.roll(key, 1)
+                at = np.flatnonzero((before >= length) & _passes(frequent, context) & _passes(repeated, key))
+                _, first, n = np.unique(joined(context[at], key[at]), return_index=True, return_counts=True)
+                columns = [context[at][first].view(np.int64), key[at][first].view(np.int64), n.astype(np.int64)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["context", "shorter", "n"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, shorter = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(context, shorter).view(np.int64))], [*batch.schema.names, "key"])
+
+    counts = docs.select("text").mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter").agg(F.sum("n").alias("n"))
+    return counts.where("n > 1").mapInArrow(keyed, "context long, shorter long, n long, key long")
+
+
+def grow(docs: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Test the contexts of ``length`` words. ``shorter`` has the sequences of as many words: ``key``, ``n``, ``score`` of the last word.
+
+    Returns the same for sequences that are one word longer, and the steps of this length.
+    """
+    contexts = shorter.where(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
+    lower = shorter.select(F.col("key").alias("shorter"), F.col("score").alias("lower"))
+    found = stored(_continued(docs, shorter, length).join(contexts, "context").join(lower, "shorter").drop("shorter"))
+    p, q = (F.col("n") - DISCOUNT) / F.col("total"), F.pow(F.lit(10.0), "lower")
+    sums = found.groupBy("context", "total").agg(F.sum(p).alias("p"), F.sum(q).alias("q"), F.sum(p * F.log(p / q)).alias("d"), F.count("*").alias("kept"))
+    rest_p, rest_q = 1 - F.col("p"), F.greatest(1 - F.col("q"), F.lit(1e-12))
+    divergence = F.col("total") * (F.col("d") + rest_p * F.log(rest_p / rest_q))
+    retained = stored(sums.where(2 * divergence > DIVERGENCE * (F.col("kept") + 1)).select("context", "total", F.log10(rest_p / rest_q).alias("after")))
+    own = F.log10(p) - F.col("lower") - F.col("after")
+    longer = found.join(retained.drop("total"), "context", "left").select("key", "n", own.alias("own"), F.when(F.col("after").isNull(), F.col("lower")).otherwise(F.log10(p)).alias("score"))
+    longer = stored(longer)
+    steps = retained.select(F.col("context").alias("key"), F.col("total").alias("n"), "after", F.lit(0.0).alias("own"))
+    return longer, steps.union(longer.where("own is not null").select("key", "n", F.lit(0.0), "own"))
 
 
 def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
@@ -184,30 +181,49 @@ def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     words, n = _arrays(counts.where(F.col("n") * HELD >= total))
     order = np.argsort(words.view(np.uint64))
     tree = SuffixTree(words.view(np.uint64)[order], n[order], total, distinct)
-    for _ in range(DEPTH):
-        tree.levels.append(grow(tree, docs))
+    known = counts.where("n > 1").select("key", "n", F.log10((F.col("n") - DISCOUNT) / F.lit(max(total, 1))).alias("score"))
+    found = []
+    for length in range(1, DEPTH + 1):
+        known, steps = grow(docs, known, length)
+        found.append(steps)
+    tree.steps = stored(reduce(DataFrame.union, found).groupBy("key").agg(F.max("n").alias("n"), F.sum("after").alias("after"), F.sum("own").alias("own")))
     return tree, counts
 
 
 def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known`` of them, ``base_score`` (words by their smoothed counts alone) and ``score``, log10 probabilities."""
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    steps = tree.steps.select("key", "n", (F.col("after") + F.col("own")).alias("step"))
+    frequent = F.col("n") * HELD >= tree.tokens
+    keys, step = _arrays(steps.where(frequent).select("key", "step"))
+    order = np.argsort(keys.view(np.uint64))
+    held = keys.view(np.uint64)[order], step[order], _filter(steps.where(~frequent))
+    shared = docs.sparkSession.sparkContext.broadcast((replace(tree, steps=None), *held))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, number = shared.value, TaskContext.get().partitionId() << 40
+        tree, keys, step, others = shared.value
+        number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for begin, end, data, offsets in blocks(batch.column(1)):
                 tokens, first, before = _tokens(data, offsets)
-                count, own, base = tree.score(tokens, before)
+                at = _place(tree.words, tokens)
+                count = np.where(at >= 0, tree.counts[at] if len(tree.counts) else 0, -1)
+                own, base = (np.where(at >= 0, f(np.maximum(count, 0)), 0.0) for f in (tree.root, tree.base))
+                places, wanted = [], []
+                for length, key in enumerate(islice(sequences(tokens), DEPTH + 1)):
+                    at = np.where(before >= length, _place(keys, key), -1)
+                    own += np.where(at >= 0, step[at] if len(step) else 0, 0)
+                    places.append(np.flatnonzero((before >= length) & (at < 0) & _passes(others, key)))
+                    wanted.append(key[places[-1]])
                 sums = [np.add.reduceat(x, first[:-1]) for x in (count > 0, own, base)]
-                rest = np.flatnonzero(count < 0)
-                ends = np.searchsorted(rest, first).astype(np.int32)
-                rare = pa.ListArray.from_arrays(ends, tokens[rest].view(np.int64))
+                rest, places = np.flatnonzero(count < 0), np.concatenate(places)
+                order = np.argsort(places, kind="stable")
+                lists = [(rest, tokens[rest]), (places[order], np.concatenate(wanted)[order])]
+                lists = [pa.ListArray.from_arrays(np.searchsorted(x, first).astype(np.int32), key.view(np.int64)) for x, key in lists]
                 columns = [np.arange(number, number + end - begin), np.diff(first), sums[0].astype(np.int64), sums[2], sums[1]]
                 number += end - begin
-                yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], *map(pa.array, columns), rare], ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], *map(pa.array, columns), *lists], ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare", "wanted"])
 
-    schema = "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
+    schema = "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>, wanted array<long>"
     found = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, schema))
     # Words that tasks don't hold: their counts are joined. None of them is frequent, so no key is.
     n = F.coalesce("n", F.lit(0))
@@ -218,5 +234,8 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
         F.sum(F.log10((n + 1) / (tree.tokens + tree.distinct + 1))).alias("more_base"),
         F.sum(F.when(n > 0, known).otherwise(unknown)).alias("more_score"),
     )
+    more = found.select("row", F.explode("wanted").alias("key")).join(steps, "key").groupBy("row").agg(F.sum("step").alias("steps"))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return found.drop("rare").join(rare, "row", "left").select("doc_id", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", "more_score"))
+    found = found.drop("rare", "wanted").join(rare, "row", "left").join(more, "row", "left")
+    more_score = F.coalesce("more_score", F.lit(0)) + F.coalesce("steps", F.lit(0))
+    return found.select("doc_id", "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", more_score))

@@ -3,13 +3,14 @@
 import math
 import random
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pluvio.llm import suffix_tree
-from pluvio.llm.suffix_tree import score, train
+from pluvio.llm.suffix_tree import score, sequences, train
 
 
 def texts(n, seed):
@@ -51,20 +52,34 @@ def test_counts_and_base_score_are_exact(spark, documents):
 
 def test_probabilities_add_up_to_one(spark, documents):
     tree, counts = train(documents(texts(300, 1)))
-    assert [level.retained.any() for level in tree.levels[:2]] == [True, True]
-    # After the contexts "a b c", "b c", "c" and none, over every held word, and the root's share of all others.
-    by_rank = tree.words[np.argsort(tree.rank)]
-    others = np.array([r.n for r in counts.where(F.col("n") * 2000 < tree.tokens).collect()])
-    left = (10 ** tree.root(others)).sum() + 10 ** tree.root(np.zeros(1))[0]
+    steps = {r.key: r for r in tree.steps.collect()}
+    # After contexts of three, two, one and no words, over every known word and the symbol for all others.
+    by_rank = tree.words[np.lexsort((tree.words, -tree.counts))]
+    retained = lambda keys: [int(k.view(np.int64)) in steps and steps[int(k.view(np.int64))].after != 0 for k in keys]
+    levels = islice(sequences(by_rank[[0, 1, 2, 3, 0, 2, 1, 3, 1, 0, 3, 2, 0]]), 2)
+    assert [any(retained(keys[length:])) for length, keys in enumerate(levels)] == [True, True]
+    known = {np.int64(r.key).view(np.uint64): r.n for r in counts.collect()}
     for context in ([0, 1, 2], [3, 0], [2, 3, 1], [1], []):
         total = 0.0
-        for word in [*by_rank, np.uint64(12345)]:
+        for word in [*known, np.uint64(12345)]:
             tokens = np.array([*by_rank[context], word], np.uint64)
-            p = 10 ** tree.score(tokens, np.arange(len(tokens)))[1][-1]
-            total += p * (left if word == 12345 else 1)
+            log_p = tree.root(np.array([known.get(word, 0)]))[0]
+            for length, keys in enumerate(islice(sequences(tokens), len(tokens)), 1):
+                own = steps.get(int(keys[-1].view(np.int64)))
+                before = steps.get(int(keys[-2].view(np.int64))) if length < len(tokens) else None
+                log_p += (own.own if own else 0) + (before.after if before else 0)
+            total += 10**log_p
         assert total == pytest.approx(1)
 
 
+def test_contexts_grow_with_the_corpus(spark, documents):
+    """What follows a word is learned from the same number of occurrences, however much other text there is."""
+    filler = ["filler " * 1000] * 700
+    tree, counts = train(documents([*["y z"] * 60, *["q"] * 60, *filler]))
+    seen, unseen = (r.score for r in score(documents(["y z", "y q"]), tree, counts).orderBy("doc_id").collect())
+    assert seen > unseen + 1
+
+
 def test_empty_tables(spark, documents):
     tree, counts = train(documents([]))
     rows = score(documents(["a b"]), tree, counts).collect()
