@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from pluvio.plans import ingest
 from pluvio.plans.models_build import lake_from_readings

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from pyspark.sql import functions as F
 
 from pluvio.operators import analyses, cleaning, models

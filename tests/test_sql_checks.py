@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from comparison import assert_same_rows, duckdb_rows
 
 from pluvio.plans import dashboard, diagnostics, gauges, models_build
 

@@ -6,7 +6,7 @@ import os
 from collections import Counter
 
 import pytest
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 import plain_station_reader as plain
 from pluvio.plans import files

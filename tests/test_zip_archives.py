@@ -7,7 +7,7 @@ import tempfile
 import zipfile
 from collections import defaultdict
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from pluvio.operators import cleaning
 from pluvio.session import read_table
