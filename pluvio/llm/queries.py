@@ -6,6 +6,7 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`
 
 from __future__ import annotations
 
+import hashlib
 import os
 import secrets
 import zlib
@@ -22,12 +23,16 @@ from pluvio.llm import (
     near_duplicates,
     neighbours,
     packing,
+    quality_rules,
     sharding,
     suffix_tree,
     surrogates,
     token_counts,
+    vector_codes,
+    whitening,
 )
-from pluvio.session import read_table
+from pluvio.llm.graphs import stored
+from pluvio.session import bounded_broadcast, read_table
 
 
 def tokenizer(name: str) -> str:
@@ -120,3 +125,30 @@ def document_section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document names, and the known sentences that show it."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings as codes of 16 bytes, what each code loses, and what those of one label lose together."""
+    found, books = vector_codes.encode(read_table(spark, tables_dir, "embeddings"), carried=("label",))
+    found = stored(found)
+    by_label = found.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return found.join(bounded_broadcast(by_label), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each document, whether it fails by them alone, and whether it is kept: not failed, and like other texts of its language."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = quality_rules.judge(docs, quality_rules.language_references(docs))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & F.col("like_language")).alias("kept")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings along their first 16 principal components, each with a variance of 1."""
+    found = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
