@@ -7,7 +7,7 @@ import os
 import pytest
 from comparison import assert_same_rows, duckdb_rows
 
-from pluvio.plans import dashboard, diagnostics, gauges, models_build
+from pluvio.plans import dashboard, diagnostics, gauges, models_build, sensors
 
 # (module, job function, SQL constant)
 CHECKED = [
@@ -63,6 +63,8 @@ CHECKED = [
     (diagnostics, "dry_season_onset_by_station", "DRY_SEASON_ONSET_BY_STATION_SQL"),
     (gauges, "first_rain_after_dry_season", "FIRST_RAIN_AFTER_DRY_SEASON_SQL"),
     (gauges, "design_rain_by_station", "DESIGN_RAIN_BY_STATION_SQL"),
+    (gauges, "fill_missing_rain_days", "FILL_MISSING_RAIN_DAYS_SQL"),
+    (sensors, "clock_shift_by_station", "CLOCK_SHIFT_BY_STATION_SQL"),
 ]
 
 
