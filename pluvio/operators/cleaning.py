@@ -96,20 +96,6 @@ def files_with_readings(clean: DataFrame) -> DataFrame:
     )
 
 
-def stack_batches(batches: list[DataFrame]) -> DataFrame:
-    """Stack cleaned readings produced by separate loads, aligning columns by name.
-
-    A column missing from one batch is filled with NULL there. Files of one load are
-    read by a single multi-file scan instead, never one DataFrame per file.
-    """
-    if not batches:
-        raise ValueError("no batches to stack")
-    stacked = batches[0]
-    for batch in batches[1:]:
-        stacked = stacked.unionByName(batch, allowMissingColumns=True)
-    return stacked
-
-
 def union_station_frames(clean: DataFrame) -> DataFrame:
     """Stacked clean readings per archive year and station: readings and contributing files.
 

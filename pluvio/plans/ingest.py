@@ -6,7 +6,8 @@ same lake, and years outside the range are never touched.
 
 Progress is recorded in a small Parquet table (``ingest_progress``) beside the lake. A run
 that stops part-way (a lost driver, a killed job) is resumed by calling the job again
-with the same arguments: year chunks already recorded are skipped, and a chunk that was
+with the same arguments: year chunks already recorded are skipped unless their archives were
+published again in the meantime, and a chunk that was
 written but not recorded is simply written again, which replaces the same year folders.
 The commit protocol publishes a year folder only at job commit, so an interrupted write
 leaves no partial year visible.
@@ -21,13 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pluvio.operators.cleaning import clean_members, clean_station_files, files_with_readings, readings_for_lake
+from pluvio.operators.cleaning import clean_members, clean_station_files
 from pluvio.plans.models_build import build_models, lake_from_readings
-from pluvio.schemas import MEMBER_KEY
+from pluvio.schemas import LAKE_COLUMNS, MEMBER_KEY
 from pluvio.session import new_run_folder, read_table
-from pluvio.sources.archives import station_csv_members
-from pluvio.sources.lake import Warehouse, refresh_raw_zone, register_raw_zone, write_yearly_parquet
+from pluvio.sources.archives import select_archive_years, station_csv_members
+from pluvio.sources.lake import (
+    SOURCE_COLUMNS,
+    STORED_SCHEMA,
+    Warehouse,
+    lake_writer_rows,
+    refresh_raw_zone,
+    register_raw_zone,
+    replace_members,
+    write_yearly_parquet,
+)
 from pluvio.sources.station_files import with_header_faults
+from pluvio.sources.zip_archives import read_zip_archives
 
 PROGRESS_SCHEMA = T.StructType(
     [
@@ -37,6 +48,7 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("chunk_start", T.IntegerType()),
         T.StructField("chunk_end", T.IntegerType()),
         T.StructField("recorded_at", T.TimestampType()),
+        T.StructField("input", T.LongType()),
     ]
 )
 
@@ -58,7 +70,7 @@ def _recorded_chunks(spark: SparkSession, warehouse: Warehouse, start_year: int,
         progress = spark.read.schema(PROGRESS_SCHEMA).parquet(_progress_path(warehouse))
         rows = (
             progress.filter((F.col("start_year") == start_year) & (F.col("end_year") == end_year))
-            .select("run_id", "chunk_start", "chunk_end", "recorded_at")
+            .select("run_id", "chunk_start", "chunk_end", "recorded_at", "input")
             .collect()
         )
     except Exception as err:
@@ -72,12 +84,19 @@ def _recorded_chunks(spark: SparkSession, warehouse: Warehouse, start_year: int,
     if not open_runs:
         return None, set()
     latest = max(open_runs, key=lambda rid: max(r.recorded_at for r in runs[rid]))
-    return latest, {(r.chunk_start, r.chunk_end) for r in runs[latest]}
+    return latest, {(r.chunk_start, r.chunk_end, r.input) for r in runs[latest]}
+
+
+def _state_of_archives(station_files: DataFrame, start_year: int, end_year: int) -> int:
+    """A number that changes when an archive of these years gains or loses a member or has one published again."""
+    members = select_archive_years(station_files, start_year, end_year)
+    state = F.pmod(F.xxhash64("archive_name", "member_path", "modified_at"), F.lit(2**31))
+    return members.agg(F.coalesce(F.sum(state), F.lit(0))).first()[0]
 
 
 def _record(spark: SparkSession, warehouse: Warehouse, start_year: int, end_year: int, run_id: str, chunk) -> None:
-    row = [(start_year, end_year, run_id, chunk[0] if chunk else None, chunk[1] if chunk else None)]
-    df = spark.createDataFrame(row, "start_year int, end_year int, run_id string, chunk_start int, chunk_end int")
+    row = [(start_year, end_year, run_id, *(chunk or (None, None, None)))]
+    df = spark.createDataFrame(row, "start_year int, end_year int, run_id string, chunk_start int, chunk_end int, input long")
     df.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(_progress_path(warehouse))
 
 
@@ -109,55 +128,93 @@ def ingest_years(
     if run_id is None:
         run_id = uuid.uuid4().hex
     for chunk in year_chunks(start_year, end_year, years_per_commit):
-        if chunk in done:
+        state = _state_of_archives(station_files, *chunk)
+        if (*chunk, state) in done:
             continue
-        clean = clean_station_files(station_files, chunk[0], chunk[1])
-        write_yearly_parquet(readings_for_lake(clean), warehouse.lake_path)
+        write_yearly_parquet(clean_station_files(station_files, *chunk), warehouse.lake_path)
         if on_chunk_written is not None:
             on_chunk_written(*chunk)
-        _record(spark, warehouse, start_year, end_year, run_id, chunk)
+        _record(spark, warehouse, start_year, end_year, run_id, (*chunk, state))
     _record(spark, warehouse, start_year, end_year, run_id, None)
     return register_raw_zone(spark, warehouse)
 
 
 def load_delivery(spark: SparkSession, delivered: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load the files of a delivery into the lake, except those whose header does not name all columns.
+    """Merge the files of a delivery into the lake, except those whose header does not name all columns.
 
-    The latter would lose all their readings without a word. They go into the ``quarantine`` folder, bytes included, where
-    they can be mended and delivered again. As in any ingest, a year of the delivery replaces that year in the lake, so
-    that a rerun adds nothing twice.
+    The readings of a loaded file replace those that the same file (archive and path) sent before, also if it has none now; all others stay. A faulty
+    file would lose its readings without a word. It changes nothing in the lake and goes into the ``quarantine`` folder, bytes included, where it can be
+    mended and delivered again; files that earlier deliveries left there stay. Loading a delivery again changes nothing.
 
     Returns one row per station file: what its header lacks, what was not recognised and how many readings it gave.
     """
     members = with_header_faults(station_csv_members(delivered))
     in_order = F.size("missing") == 0
+    checked = new_run_folder(spark, "delivery-files")
+    members.select(*MEMBER_KEY, "archive_year", "missing", "unrecognised").distinct().write.parquet(checked)
+    checked = spark.read.parquet(checked)
     staged = new_run_folder(spark, "delivery")
-    clean_members(members.filter(in_order)).write.parquet(staged)
-    readings = spark.read.parquet(staged)
-    write_yearly_parquet(readings_for_lake(readings), warehouse.lake_path)
-    (
-        members.filter(~in_order)
-        .dropDuplicates(list(MEMBER_KEY))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("archive_year")
-        .parquet(warehouse.path("quarantine"))
+    lake_writer_rows(clean_members(members.filter(in_order))).write.parquet(staged)
+    readings = spark.read.schema(STORED_SCHEMA).parquet(staged)
+
+    loaded = checked.filter(in_order).withColumnRenamed("member_path", "source_file")
+    replace_members(readings, loaded, SOURCE_COLUMNS, warehouse.lake_path)
+    faulty = members.filter(~in_order).dropDuplicates(list(MEMBER_KEY))
+    replace_members(faulty, checked.filter(~in_order), MEMBER_KEY, warehouse.path("quarantine"))
+
+    kept = readings.groupBy("archive_name", F.col("source_file").alias("member_path")).agg(F.count("*").alias("kept_readings"))
+    return checked.join(kept, list(MEMBER_KEY), "left").select(
+        *MEMBER_KEY,
+        F.when(in_order, "loaded").otherwise("quarantined").alias("status"),
+        "missing",
+        "unrecognised",
+        F.coalesce("kept_readings", F.lit(0)).cast("long").alias("readings"),
     )
-    kept = files_with_readings(readings).select(*MEMBER_KEY, "kept_readings")
-    return (
-        members.select(*MEMBER_KEY, "missing", "unrecognised")
-        .distinct()
-        .join(kept, list(MEMBER_KEY), "left")
-        .select(
-            *MEMBER_KEY,
-            F.when(in_order, "loaded").otherwise("quarantined").alias("status"),
-            "missing",
-            "unrecognised",
-            F.coalesce("kept_readings", F.lit(0)).cast("long").alias("readings"),
-        )
+
+
+def merge_delivery_into_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the delivered files into a lake that holds the readings of all station files; returns its rows with their source."""
+    warehouse = Warehouse.fresh(spark, "merge")
+    write_yearly_parquet(clean_station_files(read_table(spark, tables_dir, "station_files")), warehouse.lake_path)
+    load_delivery(spark, read_table(spark, tables_dir, "delivered_files"), warehouse)
+    return spark.read.schema(STORED_SCHEMA).parquet(warehouse.lake_path).select("source_file", *LAKE_COLUMNS)
+
+
+def strict_ingest(spark: SparkSession, station_files: DataFrame, warehouse: Warehouse, start_year: int, end_year: int) -> DataFrame:
+    """Load whole archives or nothing: a year with a station file whose header does not name all columns is refused.
+
+    One row per archive year: ``status`` (``loaded`` or ``refused``), ``faulty_members`` (sorted paths) and ``readings``, how many the year brings into the
+    lake. The lake keeps what it held of a refused year, and other years are loaded all the same.
+    """
+    members = with_header_faults(station_csv_members(station_files, start_year, end_year))
+    checked = new_run_folder(spark, "strict-files")
+    members.select("archive_year", "member_path", (F.size("missing") > 0).alias("faulty")).distinct().write.parquet(checked)
+    checked = spark.read.parquet(checked)
+    years = checked.groupBy("archive_year").agg(F.sort_array(F.collect_set(F.when(F.col("faulty"), F.col("member_path")))).alias("faulty_members"))
+    loaded = [r.archive_year for r in checked.groupBy("archive_year").agg(F.max("faulty").alias("faulty")).filter(~F.col("faulty")).collect()]
+
+    staged = new_run_folder(spark, "strict")
+    lake_writer_rows(clean_members(members.filter(F.col("archive_year").isin(loaded)))).write.parquet(staged)
+    readings = spark.read.schema(STORED_SCHEMA).parquet(staged)
+    write_yearly_parquet(readings, warehouse.lake_path)
+    kept = readings.groupBy("archive_year").agg(F.count("*").alias("readings"))
+    status = F.when(F.size("faulty_members") > 0, "refused").otherwise("loaded")
+    return years.join(kept, "archive_year", "left").select(
+        "archive_year", status.alias("status"), "faulty_members", F.coalesce("readings", F.lit(0)).cast("long").alias("readings")
     )
 
 
+def strict_ingest_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the delivered archives of 2013 to 2023 into a fresh lake, as long as all of their files are in order."""
+    files = read_table(spark, tables_dir, "delivered_files")
+    return strict_ingest(spark, files, Warehouse.fresh(spark, "strict"), INGEST_START_YEAR, INGEST_END_YEAR)
+
+
+def ingest_zip_folder(spark: SparkSession, folder: str, warehouse: Warehouse, start_year: int, end_year: int) -> DataFrame:
+    """Load the archives ``<year>.zip`` of a folder into the lake and return table ``raw_zone``. The archives are only read."""
+    return ingest_years(spark, read_zip_archives(spark, folder, start_year, end_year), warehouse, start_year, end_year)
+
+
 def load_delivery_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the delivered files into a fresh lake and report on each of them."""
     return load_delivery(spark, read_table(spark, tables_dir, "delivered_files"), Warehouse.fresh(spark, "delivery"))

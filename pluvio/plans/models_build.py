@@ -36,7 +36,6 @@ from pluvio.schemas import CALENDAR_COLUMNS, FACT_COLUMNS, FACT_MEASURES, LAKE_C
 from pluvio.session import read_table
 from pluvio.sources.lake import (
     Warehouse,
-    all_data_view_sql,
     read_lake,
     refresh_raw_zone,
     register_raw_zone,
@@ -47,10 +46,20 @@ from pluvio.sources.seed import select_seed_columns
 # ---------------------------------------------------------------- building blocks
 
 
-def publish_source_views(spark: SparkSession, warehouse: Warehouse) -> None:
-    """Create or replace views ``all_data`` (over ``raw_zone``) and ``weather_stations`` (over ``seed_stations``)."""
-    spark.sql(f"CREATE OR REPLACE VIEW {warehouse.table('all_data')} AS {all_data_view_sql(warehouse)}")
-    stations_sql = weather_stations_select(warehouse.table("seed_stations"), SPARK_START_DATE)
+def parquet_source(tables_dir: str, name: str) -> str:
+    """A table of Parquet files where they lie, for use in SQL."""
+    return "parquet.`" + f"{tables_dir.rstrip('/')}/{name}.parquet".replace("`", "``") + "`"
+
+
+def publish_source_views(spark: SparkSession, warehouse: Warehouse, readings: str | None = None, station_list: str | None = None) -> None:
+    """Create or replace views ``all_data`` and ``weather_stations``.
+
+    They read tables ``raw_zone`` and ``seed_stations``, or the sources given instead, and follow all later changes of these.
+    """
+    warehouse.ensure_database(spark)
+    readings_sql = f"SELECT {', '.join(READING_COLUMNS)} FROM {readings or warehouse.table('raw_zone')}"
+    spark.sql(f"CREATE OR REPLACE VIEW {warehouse.table('all_data')} AS {readings_sql}")
+    stations_sql = weather_stations_select(station_list or warehouse.table("seed_stations"), SPARK_START_DATE)
     spark.sql(f"CREATE OR REPLACE VIEW {warehouse.table('weather_stations')} AS {stations_sql}")
 
 
@@ -74,10 +83,10 @@ def rebuild_models(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return stored.select(*FACT_COLUMNS)
 
 
-def build_models(spark: SparkSession, warehouse: Warehouse, seed: DataFrame) -> DataFrame:
-    """The weekly model build over the warehouse's ``raw_zone``; returns the stored fact."""
+def build_models(spark: SparkSession, warehouse: Warehouse, seed: DataFrame, readings: str | None = None) -> DataFrame:
+    """The weekly model build over the warehouse's ``raw_zone``, or over ``readings``; returns the stored fact."""
     store_seed(spark, warehouse, seed)
-    publish_source_views(spark, warehouse)
+    publish_source_views(spark, warehouse, readings)
     return rebuild_models(spark, warehouse)
 
 
@@ -326,27 +335,18 @@ FACT_WEATHER_LOGS_SQL = DUCKDB_FACT_CTE + "SELECT " + ", ".join(FACT_COLUMNS) +
 
 
 def weekly_model_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the weekly build over a lake holding the landed readings; returns the stored fact.
-
-    The build runs twice to show that a rebuild replaces the tables instead of adding rows.
-    """
-    warehouse = Warehouse.fresh(spark, "weekly")
-    lake_from_readings(spark, warehouse, _readings(spark, tables_dir))
-    seed = read_table(spark, tables_dir, "station_seed")
-    build_models(spark, warehouse, seed)
-    return build_models(spark, warehouse, seed)
+    """Run the weekly build over the landed readings, where they lie; returns the stored fact."""
+    readings = parquet_source(tables_dir, "landed_readings")
+    return build_models(spark, Warehouse.fresh(spark, "weekly"), read_table(spark, tables_dir, "station_seed"), readings)
 
 
 WEEKLY_MODEL_BUILD_SQL = FACT_WEATHER_LOGS_SQL
 
 
 def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store ``dim_calendar`` and ``fact_weather_logs`` twice over; the second run replaces the first."""
+    """Store ``dim_calendar`` and ``fact_weather_logs`` as tables, from views over the readings and the station list."""
     warehouse = Warehouse.fresh(spark, "tables")
-    lake_from_readings(spark, warehouse, _readings(spark, tables_dir))
-    store_seed(spark, warehouse, read_table(spark, tables_dir, "station_seed"))
-    publish_source_views(spark, warehouse)
-    rebuild_models(spark, warehouse)
+    publish_source_views(spark, warehouse, parquet_source(tables_dir, "landed_readings"), parquet_source(tables_dir, "station_seed"))
     return rebuild_models(spark, warehouse)
 
 
@@ -354,11 +354,9 @@ MATERIALIZE_TABLE_SQL = FACT_WEATHER_LOGS_SQL
 
 
 def materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish views ``all_data`` and ``weather_stations``; returns the ``weather_stations`` view."""
+    """Publish views ``all_data`` and ``weather_stations`` over the source tables; returns the ``weather_stations`` view."""
     warehouse = Warehouse.fresh(spark, "views")
-    lake_from_readings(spark, warehouse, _readings(spark, tables_dir))
-    store_seed(spark, warehouse, read_table(spark, tables_dir, "station_seed"))
-    publish_source_views(spark, warehouse)
+    publish_source_views(spark, warehouse, parquet_source(tables_dir, "landed_readings"), parquet_source(tables_dir, "station_seed"))
     return spark.table(warehouse.table("weather_stations"))
 
 

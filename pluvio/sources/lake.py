@@ -13,12 +13,19 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pluvio.schemas import LAKE_COLUMNS, LAKE_SCHEMA, READING_COLUMNS
+from pluvio.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from pluvio.session import new_run_folder
 
+# The archive and file that a reading came from. The lake keeps them beside its own columns, where the writer knows them, so
+# that a file delivered again can replace what it sent before.
+SOURCE_COLUMNS = ("archive_name", "source_file")
+STORED_SCHEMA = T.StructType([*LAKE_SCHEMA.fields, *(T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS)])
+
 _IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -68,8 +75,9 @@ class Warehouse:
 
 
 def lake_writer_rows(readings: DataFrame) -> DataFrame:
-    """Readings in the lake's column order and types (all 17 measures as double)."""
-    return readings.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LAKE_SCHEMA.fields])
+    """Readings in the lake's column order and types (all 17 measures as double), with their source if they name it."""
+    known = [f for f in STORED_SCHEMA.fields if f.name not in SOURCE_COLUMNS or f.name in readings.columns]
+    return readings.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in known])
 
 
 def write_yearly_parquet(readings: DataFrame, path: str) -> None:
@@ -90,6 +98,35 @@ def write_yearly_parquet(readings: DataFrame, path: str) -> None:
     )
 
 
+def stored_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a yearly table, none if it does not exist yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def replace_members(rows: DataFrame, members: DataFrame, key: tuple[str, str], path: str) -> None:
+    """Put ``rows`` into the yearly table at ``path``, in place of all that ``members`` (``key`` and ``archive_year``) wrote before.
+
+    Rows of other members stay, also those that do not name their source. Only the years of ``members`` are written, from a copy in the work
+    folder, so a stopped run leaves each of them either as it was or as it will be, and a repeated one changes nothing.
+    """
+    spark = rows.sparkSession
+    years = [r.archive_year for r in members.select("archive_year").distinct().collect()]
+    before = stored_rows(spark, path, rows.schema).filter(F.col("archive_year").isin(years))
+    others = before.join(members.select(*key).distinct(), list(key), "left_anti")
+    staged = new_run_folder(spark, "merge")
+    others.unionByName(rows).write.partitionBy("archive_year").parquet(staged)
+    merged = spark.read.schema(rows.schema).parquet(staged)
+    emptied = [r.archive_year for r in before.select("archive_year").distinct().join(merged.select("archive_year").distinct(), "archive_year", "left_anti").collect()]
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("archive_year").parquet(path)
+    for year in emptied:  # a dynamic overwrite leaves years without new rows alone
+        merged.drop("archive_year").limit(0).write.mode("overwrite").parquet(f"{path}/archive_year={year}")
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Read the lake with its fixed schema (no inference), columns in lake order."""
     return spark.read.schema(LAKE_SCHEMA).parquet(path).select(*LAKE_COLUMNS)
@@ -116,8 +153,3 @@ def refresh_raw_zone(spark: SparkSession, warehouse: Warehouse) -> None:
     name = warehouse.table("raw_zone")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
-
-
-def all_data_view_sql(warehouse: Warehouse) -> str:
-    """Definition of view ``all_data``: every raw reading of every year, 19 columns."""
-    return f"SELECT {', '.join(READING_COLUMNS)} FROM {warehouse.table('raw_zone')}"

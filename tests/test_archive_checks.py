@@ -8,12 +8,13 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from pluvio.operators import archive_checks, cleaning
-from pluvio.plans.ingest import load_delivery
+from pluvio.plans.ingest import IngestStopped, ingest_years, load_delivery, strict_ingest
 from pluvio.schemas import SEED_SCHEMA
 from pluvio.sources.archives import station_csv_members
-from pluvio.sources.lake import Warehouse, read_lake
+from pluvio.sources.lake import STORED_SCHEMA, Warehouse, read_lake, write_yearly_parquet
 
 HEADER = [
     "Data",
@@ -85,6 +86,52 @@ def test_delivery_sets_faulty_files_aside(spark, table):
         assert {bytes(r.content) for r in aside} == {_file(header=worded), _file(header=twice), _file(lines=5)}
 
 
+def _lake(spark, warehouse):
+    rows = spark.read.schema(STORED_SCHEMA).parquet(warehouse.lake_path).groupBy("archive_year", "source_file").count().collect()
+    return {(r.archive_year, r.source_file): r["count"] for r in rows}
+
+
+def test_deliveries_replace_only_their_own_files(spark, table):
+    faulty = _file(header=["Data", "hora utc", *HEADER[2:]])
+    warehouse = Warehouse.fresh(spark, "merge_test")
+    write_yearly_parquet(cleaning.clean_station_files(table([("2019/only.csv", _file()), ("2020/a.csv", _file()), ("2020/b.csv", _file("B"))])), warehouse.lake_path)
+    load_delivery(spark, table([("2020/c.csv", _file("C")), ("2020/bad.csv", faulty), ("2020/b.csv", faulty)]), warehouse)
+    assert _lake(spark, warehouse) == {(2019, "2019/only.csv"): 2, (2020, "2020/a.csv"): 2, (2020, "2020/b.csv"): 2, (2020, "2020/c.csv"): 2}
+
+    second = table([("2020/a.csv", _file(hours=5)), ("2020/worse.csv", faulty), ("2019/only.csv", _file(hours=0)), ("2021/new.csv", _file())])
+    for _ in range(2):
+        load_delivery(spark, second, warehouse)
+        assert _lake(spark, warehouse) == {(2020, "2020/a.csv"): 5, (2020, "2020/b.csv"): 2, (2020, "2020/c.csv"): 2, (2021, "2021/new.csv"): 2}
+        aside = spark.read.parquet(warehouse.path("quarantine")).collect()
+        assert sorted(r.member_path for r in aside) == ["2020/b.csv", "2020/bad.csv", "2020/worse.csv"]
+        assert {bytes(r.content) for r in aside} == {faulty}
+
+
+def test_strict_ingest_refuses_whole_years(spark, table):
+    faulty = _file(header=["Data", "hora utc", *HEADER[2:]])
+    warehouse = Warehouse.fresh(spark, "strict_test")
+    write_yearly_parquet(cleaning.clean_station_files(table([("2020/old.csv", _file(hours=7))])), warehouse.lake_path)
+    files = table([("2019/a.csv", _file()), ("2020/a.csv", _file()), ("2020/z.csv", faulty), ("2020/B.csv", faulty), ("2020/B.csv", faulty), ("2021/a.csv", _file(hours=0)), ("2024/a.csv", _file())])
+    for _ in range(2):
+        found = strict_ingest(spark, files, warehouse, 2013, 2023).collect()
+        assert sorted(map(tuple, found)) == [(2019, "loaded", [], 2), (2020, "refused", ["2020/B.csv", "2020/z.csv"], 0), (2021, "loaded", [], 0)]
+        assert _lake(spark, warehouse) == {(2019, "2019/a.csv"): 2, (2020, "2020/old.csv"): 7}
+
+
+def test_resumed_ingest_reloads_archives_published_again(spark, table):
+    warehouse = Warehouse.fresh(spark, "resume_test")
+
+    def stop(start, end):
+        if start == 2020:
+            raise IngestStopped
+
+    with pytest.raises(IngestStopped):
+        ingest_years(spark, table([("2019/a.csv", _file()), ("2020/a.csv", _file())]), warehouse, 2019, 2020, 1, stop)
+    again = table([("2019/a.csv", _file(hours=3)), ("2020/a.csv", _file())]).withColumn("modified_at", F.lit(datetime(2022, 1, 1)))
+    ingest_years(spark, again, warehouse, 2019, 2020, 1)
+    assert _lake(spark, warehouse) == {(2019, "2019/a.csv"): 3, (2020, "2020/a.csv"): 2}
+
+
 def test_long_file_is_read_across_blocks(table):
     hours = [f"{1 + n // 24:02d};{n % 24:02d}00 UTC" for n in range(24 * 28)]
     readings = [";".join(["2020/02/" + hour, *["1"] * 17]) for hour in hours]

@@ -85,3 +85,17 @@ def test_stream_drops_a_year_once_its_folder_excludes_the_only_file(spark):
     spark.createDataFrame(second, schema).write.mode("append").parquet(landing)
     lake = run_ingest_stream(spark, landing, warehouse, 2013, 2023)
     assert lake.filter(F.col("archive_year") == 2020).count() == 0
+
+
+def test_station_view_follows_the_station_list(spark, sf001, tmp_path):
+    from pluvio.plans import models_build
+
+    seed = read_table(spark, sf001, "station_seed")
+    for name in ("station_seed", "landed_readings"):
+        read_table(spark, sf001, name).limit(5).write.parquet(str(tmp_path / f"{name}.parquet"))
+    view = models_build.materialize_view(spark, str(tmp_path))
+    assert view.count() == 5
+    name = spark.sql("SHOW DATABASES LIKE 'pluvio_views_*'").collect()
+    seed.limit(1).withColumn("cd_situacao", F.lit("Pane")).withColumn("cd_estacao", F.lit("NEW")).write.mode("append").parquet(str(tmp_path / "station_seed.parquet"))
+    counts = [spark.table(f"{row[0]}.weather_stations").filter("station_code = 'NEW' AND status = 'Malfunction'").count() for row in name]
+    assert sum(counts) == 1

@@ -26,8 +26,9 @@ def test_zip_round_trip_and_cleaning(spark, odd):
     folder = tempfile.mkdtemp(prefix="pluvio-zips-")
     for name, rows in by_archive.items():
         with zipfile.ZipFile(os.path.join(folder, name), "w") as z:
-            for r in rows:
-                z.writestr(r.member_path, bytes(r.content))
+            for i, r in enumerate(rows):
+                packing = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2)[i % 3]
+                z.writestr(r.member_path, bytes(r.content), packing)
     with open(os.path.join(folder, "2099.zip"), "wb") as outside:
         outside.write(b"not read: outside the range")
 
@@ -53,3 +54,25 @@ def test_station_folder_reads_only_csv_names(spark):
     assert sorted(r.member_path for r in rows) == ["a.CSV", "b.csv", "xcsv"]
     assert {r.archive_name for r in rows} == {"2014.zip"}
     assert all(bytes(r.content) == r.member_path.encode() for r in rows)
+
+
+def test_zip_folder_to_raw_zone(spark, odd):
+    """The rows are those of an ingest from the members table, twice over, and one archive's members are unpacked by several tasks."""
+    from pluvio.plans.ingest import ingest_years, ingest_zip_folder
+    from pluvio.sources.lake import Warehouse
+
+    members = read_table(spark, odd, "station_files")
+    folder = tempfile.mkdtemp(prefix="pluvio-zips-")
+    largest = members.groupBy("archive_name").count().orderBy("count", ascending=False).first().archive_name
+    only = members.filter(members.archive_name == largest)
+    with zipfile.ZipFile(os.path.join(folder, largest), "w", zipfile.ZIP_DEFLATED) as z:
+        for r in only.dropDuplicates(["member_path"]).collect():
+            z.writestr(r.member_path, bytes(r.content))
+    year = int(largest[:4])
+    warehouse = Warehouse.fresh(spark, "zip_test")
+    expected = ingest_years(spark, only, Warehouse.fresh(spark, "zip_expected"), year, year).collect()
+    assert expected
+    for _ in range(2):
+        assert_same_rows(ingest_zip_folder(spark, folder, warehouse, year, year).collect(), expected)
+    tasks = read_zip_archives(spark, folder, year, year).selectExpr("spark_partition_id() AS task").distinct().count()
+    assert tasks > 1
