@@ -2,7 +2,8 @@
 
 Trees are grown on a sample: each node splits its vectors in halves along the line between two of them. All vectors are then put into a
 leaf of each tree. A query looks at the leaves of all trees in one order, best first: a leaf is as good as the worst side that the query
-is on along its path. The leaves that come first are searched completely, with exact inner products.
+is on along its path. The leaves that come first are searched completely, with exact inner products. How many that are is measured on the sample: vectors
+with structure need few, those without any need a large part.
 
 Equal vectors are one while searching, with the smallest ids of those that have it. To turn large inner products into small
 distances, each vector gets one more component that makes all equally long.
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from pluvio.llm.graphs import stored
 
-#: Trees, halvings in each, and the share of all leaves that a query looks at: on vectors without any structure, over 0.9 of the true neighbours.
-TREES, HALVINGS, SEARCHED = 8, 6, 0.12
+#: Trees, and halvings in each.
+TREES, HALVINGS = 8, 6
+#: The share of true neighbours that queries should find, and how many vectors of the sample are asked to learn how many leaves that takes.
+RECALL, ASKED = 0.95, 500
 #: Vectors that the trees are grown on, and vectors or queries of a leaf that a task compares at once.
 SAMPLE, BLOCK = 20_000, 4096
 
@@ -29,7 +32,7 @@ SAMPLE, BLOCK = 20_000, 4096
 class Forest:
     """Trees as arrays: node ``i`` of a level leads to nodes ``2 i`` and ``2 i + 1`` of the next."""
 
-    def __init__(self, vectors: np.ndarray, length: float, seed: int = 1):
+    def __init__(self, vectors: np.ndarray, length: float, k: int, seed: int = 1):
         rng, self.length = np.random.default_rng(seed), length
         points = self.lifted(vectors)
         self.levels = [([], []) for _ in range(HALVINGS)]
@@ -47,6 +50,19 @@ class Forest:
                     halves += [group[place <= middle], group[place > middle]]
                 groups = halves
         self.levels = [(np.array(lines).T, np.array(middles)) for lines, middles in self.levels]
+        self.looked = self._leaves_needed(vectors, k)
+
+    def _leaves_needed(self, vectors: np.ndarray, k: int) -> int:
+        """How many leaves a query has to look at to find ``RECALL`` of its ``k`` nearest vectors."""
+        asked = vectors[:ASKED]
+        score = asked @ vectors.T
+        np.fill_diagonal(score, -np.inf)
+        nearest = np.argsort(-score, axis=1)[:, : min(k, len(vectors) - 1)]
+        if not nearest.size:
+            return TREES * 2**HALVINGS
+        place = np.argsort(np.argsort(-self._closeness(asked), axis=1), axis=1)
+        first = np.take_along_axis(place[:, None, :], self.leaves(vectors)[nearest], axis=2).min(axis=2)
+        return int(np.quantile(first, RECALL, method="higher")) + 1
 
     def lifted(self, vectors: np.ndarray) -> np.ndarray:
         unit = vectors / self.length
@@ -63,15 +79,18 @@ class Forest:
             node = 2 * node + (np.take_along_axis(side, node[:, :, None], 2)[:, :, 0] > 0)
         return node + np.arange(TREES) * 2**HALVINGS
 
-    def searched(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaves that each query looks at."""
+    def _closeness(self, vectors: np.ndarray) -> np.ndarray:
+        """How good each leaf is for each query: as good as the worst side on the way to it."""
         norm = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
         points = np.hstack([vectors / norm, np.zeros((len(vectors), 1))])
         worst = np.full((len(vectors), TREES, 1), np.inf)
         for side in self._sides(points):
             worst = np.stack([np.minimum(worst, -side), np.minimum(worst, side)], axis=3).reshape(len(vectors), TREES, -1)
-        n = max(1, round(SEARCHED * TREES * 2**HALVINGS))
-        return np.argpartition(-worst.reshape(len(vectors), -1), n - 1, axis=1)[:, :n]
+        return worst.reshape(len(vectors), -1)
+
+    def searched(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaves that each query looks at."""
+        return np.argpartition(-self._closeness(vectors), self.looked - 1, axis=1)[:, : self.looked]
 
 
 def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
@@ -111,13 +130,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     distinct = stored(distinct)
     n = distinct.count()
     sample = distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()
-    forest = vectors.sparkSession.sparkContext.broadcast(Forest(_matrix(sample), facts["norm"]))
+    grown = Forest(_matrix(sample), facts["norm"], k)
+    forest = vectors.sparkSession.sparkContext.broadcast(grown)
 
     # What a leaf holds grows with the table, so it is dealt into blocks; and so are the queries that search it.
     asked = stored(usable(queries).where(F.col("size") == facts["size"]).select("vec_id", "vector"))
     searches = stored(asked.select("vector").distinct())
     per_leaf = 2**HALVINGS * BLOCK
-    own, other = -(-n // per_leaf), max(1, int(searches.count() * SEARCHED * 2 // BLOCK))
+    own, other = -(-n // per_leaf), max(1, int(searches.count() * grown.looked / (TREES * 2**HALVINGS) * 2 // BLOCK))
 
     def dealt(method: str):
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

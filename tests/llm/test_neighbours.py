@@ -1,6 +1,7 @@
 """Nearest vectors against a comparison with all."""
 
 import numpy as np
+import pytest
 
 from pluvio.llm.neighbours import nearest
 
@@ -41,6 +42,15 @@ def test_recall_and_exact_scores(spark):
     assert [i for i, _ in out[2020][:15]] == [i for i, _ in expected[2020][:15]]
 
 
+@pytest.mark.parametrize("n", [500, 4000])
+def test_recall_without_any_structure(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 64))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    out = found(spark, enumerate(vectors.tolist()))
+    expected = by_all(list(range(n)), vectors.astype(float), range(0, n, 20), 20)
+    assert np.mean([len({i for i, _ in out[q]} & {i for i, _ in expected[q]}) / 20 for q in expected]) >= 0.9
+
+
 def test_odd_vectors(spark):
     good = [(i, [1.0, float(i)]) for i in range(5)]
     bad = [(20, None), (40, [0.0, 0.0]), (60, [1.0, None]), (80, [float("nan"), 1.0]), (100, [float("inf"), 1.0]), (120, []), (140, [1.0])]
