@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from pluvio.llm.graphs import numbered, stored
 from pluvio.llm.text_blocks import SPACED, Words, blocks
@@ -133,13 +134,22 @@ def _word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = 0) -> DataFrame:
-    """Tokenize whole documents, add ``end`` to each, and cut those longer than ``capacity``.
+def _short(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Lists of ids as bytes, two for each id where that is enough: they are stored and shuffled."""
+    ids = ids.astype("<u2" if not len(ids) or ids.max() < 1 << 16 else "<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * ids.itemsize).astype(np.int32)), pa.py_buffer(ids.tobytes())])
 
-    One row per piece: ``doc_id``, ``piece`` from 0, ``start`` (ids of the document before it), ``length`` and the
-    ``ids`` themselves. A null or empty text is the end id alone.
-    ``tokenizer`` is the path of a tokenizers file, the same on all machines, of a vocabulary that drops white space.
-    """
+
+@F.arrow_udf(ArrayType(IntegerType()))
+def _ids(short: pa.Array, length: pa.Array) -> pa.Array:
+    """The ids as numbers again."""
+    length = length.to_numpy(zero_copy_only=False)
+    lists = [np.frombuffer(x, f"<u{len(x) // n}") for x, n in zip(short.to_pylist(), length.tolist())]
+    ids = np.concatenate(lists) if lists else np.zeros(0)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids.astype("<i4"))
+
+
+def _short_pieces(docs: DataFrame, tokenizer: str, capacity: int, end: int) -> DataFrame:
     last = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,11 +163,21 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
                     rows += [(row, piece, at, min(capacity, n - at)) for piece, at in enumerate(range(0, n, capacity))]
                 row, piece, start, length = np.array(rows, np.int64).T.copy()
                 # The pieces of a block follow each other, so their ids are one array.
-                ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), np.frombuffer(b"".join(texts), "<i4"))
-                columns = [batch.column(0)[begin:stop].take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), ids]
+                short = _short(np.frombuffer(b"".join(texts), "<u4"), np.append(0, np.cumsum(length)))
+                columns = [batch.column(0)[begin:stop].take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), short]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = 0) -> DataFrame:
+    """Tokenize whole documents, add ``end`` to each, and cut those longer than ``capacity``.
+
+    One row per piece: ``doc_id``, ``piece`` from 0, ``start`` (ids of the document before it), ``length`` and the
+    ``ids`` themselves. A null or empty text is the end id alone.
+    ``tokenizer`` is the path of a tokenizers file, the same on all machines, of a vocabulary that drops white space.
+    """
+    return _short_pieces(docs, tokenizer, capacity, end).withColumn("ids", _ids("ids", "length"))
 
 
 def configurations(sizes: list[int], demand: list[int], capacity: int) -> list[tuple[np.ndarray, float]]:
@@ -318,4 +338,4 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = 0) -> DataFrame:
     """Tokenize ``docs`` and pack them: the columns of ``token_pieces`` with ``sequence_id`` and ``offset``."""
-    return pack(token_pieces(docs, tokenizer, capacity, end), capacity)
+    return pack(_short_pieces(docs, tokenizer, capacity, end), capacity).withColumn("ids", _ids("ids", "length"))

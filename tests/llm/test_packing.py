@@ -6,10 +6,11 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pluvio.llm.packing import configurations, pack, pack_documents, plan, token_pieces
+from pluvio.llm.packing import _ids, _short, configurations, pack, pack_documents, plan, token_pieces
 from pluvio.llm.queries import ids_crc32
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -48,6 +49,13 @@ def test_pieces_are_those_of_whole_texts(spark, documents):
     check(rows, 2048)
 
 
+def test_ids_of_any_width_survive():
+    for largest in (5, 65535, 65536, 2**31 - 1):
+        lists = [[1, largest], [0], [largest, 2, 3]]
+        short = _short(np.array([i for x in lists for i in x], np.uint32), np.array([0, 2, 3, 6]))
+        assert _ids.func(short, pa.array([2, 1, 3])).to_pylist() == lists
+
+
 def test_checksums_are_those_of_the_ids(spark):
     pieces = spark.createDataFrame([([5, 70000, 0],), ([0],)], "ids array<int>")
     expected = [zlib.crc32(np.array(r.ids, "<u4").tobytes()) for r in pieces.collect()]
