@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from comparison import assert_same_rows
 from pyspark.sql import functions as F
 
 from pluvio.operators import analyses, cleaning, models
 from pluvio.plans import dashboard
-from pluvio.schemas import LAKE_COLUMNS
+from pluvio.schemas import GAUGE_SCHEMA, LAKE_COLUMNS
 from pluvio.session import new_run_folder, read_table
 from pluvio.sources.lake import Warehouse
 from pluvio.streaming.ingest import run_ingest_stream
 from pluvio.streaming.rain import run_rain_by_state_day
+from pluvio.streaming.silence import run_silence_alarms
 
 
 def _arrive(df, landing, groups, which, key):
@@ -34,6 +37,44 @@ def test_rain_stream_matches_batch_after_restart(spark, sf001):
     assert_same_rows(final.collect(), batch.collect())
 
 
+def plain_silences(rows):
+    """By sorting all times of each station."""
+    limit, times = timedelta(hours=72), {}
+    for station, when in rows:
+        times.setdefault(station, set()).add(when)
+    latest, found = max(when for _, when in rows), []
+    for station, heard in times.items():
+        heard = sorted(heard)
+        found += [(station, a, b) for a, b in zip(heard, heard[1:]) if b - a > limit]
+        found += [(station, heard[-1], None)] if latest - heard[-1] > limit else []
+    return found
+
+
+def test_silence_alarms_match_all_times_after_restart(spark, sf001):
+    root = new_run_folder(spark, "test-silence-stream")
+    readings = read_table(spark, sf001, "gauge_readings")
+    rows = [tuple(r) for r in readings.select("station_code", "date").collect()]
+    _arrive(readings, f"{root}/landing", 4, [0, 1], readings.columns)
+    assert run_silence_alarms(spark, f"{root}/landing", f"{root}/state", 6).count() > 0
+    _arrive(readings, f"{root}/landing", 4, [2, 3], readings.columns)
+    assert_same_rows(run_silence_alarms(spark, f"{root}/landing", f"{root}/state", 6).collect(), plain_silences(rows))
+
+
+def test_silence_is_raised_by_others_and_corrected_by_late_readings(spark):
+    root = new_run_folder(spark, "test-silence-late")
+    day = lambda n, hour=0: datetime(2020, 1, n, hour)
+
+    def after(*rows):
+        spark.createDataFrame([(*r, None) for r in rows], GAUGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        return sorted(map(tuple, run_silence_alarms(spark, f"{root}/landing", f"{root}/state").collect()))
+
+    assert after(("A", day(1)), ("B", day(4))) == []
+    assert after(("B", day(4, 1))) == [("A", day(1), None)]
+    assert after(("A", day(12)), ("B", day(6))) == [("A", day(1), day(12)), ("B", day(6), None)]
+    assert after(("A", day(5)), ("B", day(8)), ("B", day(10))) == [("A", day(1), day(5)), ("A", day(5), day(12))]
+    assert after(("A", day(3)), ("A", day(8)), ("A", day(8))) == [("A", day(8), day(12))]
+
+
 def test_ingest_stream_matches_batch_after_restart(spark, odd):
     root = new_run_folder(spark, "test-ingest-stream")
     files = read_table(spark, odd, "station_files")
