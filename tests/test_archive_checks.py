@@ -54,6 +54,34 @@ def table(spark):
     return build
 
 
+@pytest.mark.parametrize("spelling", ["first", "second"])
+def test_each_header_names_its_own_measure(table, spelling):
+    """The n-th measure of a test file has the value n."""
+    header = HEADER
+    if spelling == "second":
+        header = ["DATA (YYYY-MM-DD)", "HORA (UTC)", *HEADER[2:6], "RADIACAO GLOBAL (KJ/m²)", *HEADER[7:]]
+    row = cleaning.clean_station_files(table([("2020/a.csv", _file(header=header, hours=1))])).first().asDict()
+    assert {name: value for name, value in row.items() if isinstance(value, float)} == {
+        "total_precipitation": 0,
+        "atmospheric_pressure": 1,
+        "max_atmospheric_pressure": 2,
+        "min_atmospheric_pressure": 3,
+        "solar_radiation": 4,
+        "dry_bulb_air_temperature": 5,
+        "dew_point_temperature": 6,
+        "max_air_temp_dry_bulb": 7,
+        "min_air_temp_dry_bulb": 8,
+        "max_dew_point_temp": 9,
+        "min_dew_point_temp": 10,
+        "max_relative_humidity": 11,
+        "min_relative_humidity": 12,
+        "relative_humidity": 13,
+        "wind_direction": 14,
+        "wind_max_gust": 15,
+        "wind_speed": 16,
+    }
+
+
 def test_delivery_sets_faulty_files_aside(spark, table):
     worded = ["Data", "hora utc", *HEADER[2:]]
     twice = [*HEADER[:-1], HEADER[-2]]

@@ -7,7 +7,6 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from pluvio.functions import expressions as X
-from pluvio.schemas import REGION_STATES
 
 
 def _one(spark, col, data, schema):
@@ -32,11 +31,18 @@ def test_station_status(spark):
 
 
 def test_state_region_covers_all_codes(spark):
-    data = [(s,) for states in REGION_STATES.values() for s in states] + [("XX",), ("sp",), (None,), (" SP",)]
-    got = _one(spark, X.state_region("s"), data, "s string")
-    expected = [r for r, states in REGION_STATES.items() for _ in states] + ["N/A"] * 4
-    assert got == expected
-    assert sum(len(s) for s in REGION_STATES.values()) == 27
+    expected = {
+        "North": "AC AM AP PA RO RR TO",
+        "Northeast": "AL BA CE MA PB PE PI RN SE",
+        "Central-West": "DF GO MS MT",
+        "Southeast": "ES MG RJ SP",
+        "South": "PR RS SC",
+    }
+    pairs = [(state, region) for region, states in expected.items() for state in states.split()]
+    assert len(pairs) == 27
+    pairs += [("sp", "N/A"), ("SP ", "N/A"), ("XX", "N/A"), (None, "N/A")]
+    got = _one(spark, X.state_region("s"), [(state,) for state, _ in pairs], "s string")
+    assert got == [region for _, region in pairs]
 
 
 def test_season_bounds(spark):
