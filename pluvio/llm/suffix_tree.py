@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pluvio.llm.graphs import stored
+from pluvio.llm.scratch import Scratch
 from pluvio.llm.text_blocks import SPACED, Tally, Words, blocks, mix
 
 DEPTH = 3
@@ -154,29 +154,33 @@ def _continued(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
     return counts.where("n > 1").mapInArrow(keyed, "context long, shorter long, n long, key long")
 
 
-def grow(docs: DataFrame, shorter: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+def grow(docs: DataFrame, shorter: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Test the contexts of ``length`` words. ``shorter`` has the sequences of as many words: ``key``, ``n``, ``score`` of the last word.
 
     Returns the same for sequences that are one word longer, and the steps of this length.
     """
     contexts = shorter.where(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
     lower = shorter.select(F.col("key").alias("shorter"), F.col("score").alias("lower"))
-    found = stored(_continued(docs, shorter, length).join(contexts, "context").join(lower, "shorter").drop("shorter"))
+    continued = scratch.keep(_continued(docs, shorter, length))
+    found = scratch.keep(continued.join(contexts, "context").join(lower, "shorter").drop("shorter"))
+    scratch.drop(continued)
     p, q = (F.col("n") - DISCOUNT) / F.col("total"), F.pow(F.lit(10.0), "lower")
     sums = found.groupBy("context", "total").agg(F.sum(p).alias("p"), F.sum(q).alias("q"), F.sum(p * F.log(p / q)).alias("d"), F.count("*").alias("kept"))
     rest_p, rest_q = 1 - F.col("p"), F.greatest(1 - F.col("q"), F.lit(1e-12))
     divergence = F.col("total") * (F.col("d") + rest_p * F.log(rest_p / rest_q))
-    retained = stored(sums.where(2 * divergence > DIVERGENCE * (F.col("kept") + 1)).select("context", "total", F.log10(rest_p / rest_q).alias("after")))
+    retained = scratch.keep(sums.where(2 * divergence > DIVERGENCE * (F.col("kept") + 1)).select("context", "total", F.log10(rest_p / rest_q).alias("after")))
     own = F.log10(p) - F.col("lower") - F.col("after")
     longer = found.join(retained.drop("total"), "context", "left").select("key", "n", own.alias("own"), F.when(F.col("after").isNull(), F.col("lower")).otherwise(F.log10(p)).alias("score"))
-    longer = stored(longer)
+    longer = scratch.keep(longer)
+    scratch.drop(found)
     steps = retained.select(F.col("context").alias("key"), F.col("total").alias("n"), "after", F.lit(0.0).alias("own"))
     return longer, steps.union(longer.where("own is not null").select("key", "n", F.lit(0.0), "own"))
 
 
 def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     """Learn from the ``text`` of ``docs``. Returns the tree and the table of all word counts (``key``, ``n``)."""
-    counts = stored(_counted(docs, lambda data, offsets: _tokens(data, offsets)[0]))
+    scratch = Scratch(docs.sparkSession, "suffix-tree")
+    counts = scratch.keep(_counted(docs, lambda data, offsets: _tokens(data, offsets)[0]))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     words, n = _arrays(counts.where(F.col("n") * HELD >= total))
     order = np.argsort(words.view(np.uint64))
@@ -184,9 +188,10 @@ def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     known = counts.where("n > 1").select("key", "n", F.log10((F.col("n") - DISCOUNT) / F.lit(max(total, 1))).alias("score"))
     found = []
     for length in range(1, DEPTH + 1):
-        known, steps = grow(docs, known, length)
+        known, steps = grow(docs, known, length, scratch)
         found.append(steps)
-    tree.steps = stored(reduce(DataFrame.union, found).groupBy("key").agg(F.max("n").alias("n"), F.sum("after").alias("after"), F.sum("own").alias("own")))
+    tree.steps = scratch.keep(reduce(DataFrame.union, found).groupBy("key").agg(F.max("n").alias("n"), F.sum("after").alias("after"), F.sum("own").alias("own")))
+    scratch.drop_all_but(tree.steps, counts)
     return tree, counts
 
 
@@ -224,7 +229,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], *map(pa.array, columns), *lists], ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare", "wanted"])
 
     schema = "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>, wanted array<long>"
-    found = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, schema))
+    found = Scratch(docs.sparkSession, "scores").keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, schema))
     # Words that tasks don't hold: their counts are joined. None of them is frequent, so no key is.
     n = F.coalesce("n", F.lit(0))
     known = F.log10((n - DISCOUNT) / tree.tokens) if tree.tokens else F.lit(0.0)
