@@ -73,11 +73,13 @@ def sequences(tokens: np.ndarray) -> Iterator[np.ndarray]:
         key = joined(np.roll(key, 1), key)
 
 
-def _filter(keys: DataFrame) -> np.ndarray:
+def _filter(keys: DataFrame, scratch: Scratch) -> np.ndarray:
     """A bit for each slot that one of the keys falls in."""
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
     bits = keys.select(slot.alias("slot")).select(F.floor(F.col("slot") / 64).alias("part"), F.expr("shiftleft(1L, cast(slot % 64 as int))").alias("bit"))
-    part, bit = _arrays(bits.groupBy("part").agg(F.bit_or("bit").alias("bit")))
+    bits = scratch.keep(bits.groupBy("part").agg(F.bit_or("bit").alias("bit")))
+    part, bit = _arrays(bits)
+    scratch.drop(bits)
     out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
     out[part] = bit.view(np.uint64)
     return out
@@ -129,9 +131,9 @@ def _arrays(df: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in df.toArrow().columns]
 
 
-def _continued(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+def _continued(docs: DataFrame, shorter: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Count the words after contexts of ``length`` words: ``context``, ``shorter`` (without the first word), ``key`` and ``n`` from 2 on."""
-    filters = docs.sparkSession.sparkContext.broadcast((_filter(shorter.where(F.col("n") >= LEAST)), _filter(shorter)))
+    filters = docs.sparkSession.sparkContext.broadcast((_filter(shorter.where(F.col("n") >= LEAST), scratch), _filter(shorter, scratch)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, repeated = filters.value
@@ -161,7 +163,7 @@ def grow(docs: DataFrame, shorter: DataFrame, length: int, scratch: Scratch) ->
     """
     contexts = shorter.where(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
     lower = shorter.select(F.col("key").alias("shorter"), F.col("score").alias("lower"))
-    continued = scratch.keep(_continued(docs, shorter, length))
+    continued = scratch.keep(_continued(docs, shorter, length, scratch))
     found = scratch.keep(continued.join(contexts, "context").join(lower, "shorter").drop("shorter"))
     scratch.drop(continued)
     p, q = (F.col("n") - DISCOUNT) / F.col("total"), F.pow(F.lit(10.0), "lower")
@@ -197,11 +199,12 @@ def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
 
 def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known`` of them, ``base_score`` (words by their smoothed counts alone) and ``score``, log10 probabilities."""
+    scratch = Scratch(docs.sparkSession, "scores")
     steps = tree.steps.select("key", "n", (F.col("after") + F.col("own")).alias("step"))
     frequent = F.col("n") * HELD >= tree.tokens
     keys, step = _arrays(steps.where(frequent).select("key", "step"))
     order = np.argsort(keys.view(np.uint64))
-    held = keys.view(np.uint64)[order], step[order], _filter(steps.where(~frequent))
+    held = keys.view(np.uint64)[order], step[order], _filter(steps.where(~frequent), scratch)
     shared = docs.sparkSession.sparkContext.broadcast((replace(tree, steps=None), *held))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +232,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], *map(pa.array, columns), *lists], ["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare", "wanted"])
 
     schema = "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, rare array<long>, wanted array<long>"
-    found = Scratch(docs.sparkSession, "scores").keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, schema))
+    found = scratch.keep(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, schema))
     # Words that tasks don't hold: their counts are joined. None of them is frequent, so no key is.
     n = F.coalesce("n", F.lit(0))
     known = F.log10((n - DISCOUNT) / tree.tokens) if tree.tokens else F.lit(0.0)
@@ -239,7 +242,8 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
         F.sum(F.log10((n + 1) / (tree.tokens + tree.distinct + 1))).alias("more_base"),
         F.sum(F.when(n > 0, known).otherwise(unknown)).alias("more_score"),
     )
-    more = found.select("row", F.explode("wanted").alias("key")).join(steps, "key").groupBy("row").agg(F.sum("step").alias("steps"))
+    wanted = found.select("row", F.explode("wanted").alias("key"))
+    more = scratch.keep(wanted.join(steps.where(~frequent), "key").groupBy("row").agg(F.sum("step").alias("steps")))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     found = found.drop("rare", "wanted").join(rare, "row", "left").join(more, "row", "left")
     more_score = F.coalesce("more_score", F.lit(0)) + F.coalesce("steps", F.lit(0))
