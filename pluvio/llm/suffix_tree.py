@@ -11,8 +11,8 @@ Every context's probabilities so add up to 1 over the known words, the end of te
 Words are between white space, with A-Z in lower case; each text ends in an end symbol. A null text is empty.
 
 The tree grows with the corpus, so it is a table. It holds by how much each sequence of words changes the score of a text wherever it
-occurs; scoring joins it with the sequences of the texts. Only what makes up a fixed share of all tokens is held by tasks, which
-bounds it. Filters of a fixed size spare the join most sequences that aren't in the table; the result doesn't depend on them.
+occurs; scoring joins it with the sequences of the texts. Tasks hold a fixed number of the most frequent ones, which spares the join
+most of the text. Filters of a fixed size spare the join most sequences that aren't in the table; the result doesn't depend on them.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from pluvio.llm.scratch import Scratch
 from pluvio.llm.text_blocks import SPACED, Tally, Words, blocks, mix
 
 DEPTH = 3
-#: One in so many tokens: the words and sequences that tasks hold.
-HELD = 2_000_000
+#: So many words, and so many sequences, are held by tasks: the most frequent ones. All others are joined.
+HELD = 3_000_000
 #: How often a context is seen at least.
 LEAST = 50
 #: A context is retained if twice its divergence, in nats over all its occurrences, exceeds so much for each word kept with it.
@@ -131,6 +131,18 @@ def _arrays(df: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in df.toArrow().columns]
 
 
+def _least_held(table: DataFrame) -> int:
+    """The smallest count ``n`` of the rows that tasks hold; the counts are looked at in steps of 9 %, so a few hundred rows tell."""
+    levels = table.groupBy(F.floor(8 * F.log2("n")).alias("level")).agg(F.min("n").alias("n"), F.count("*").alias("rows")).collect()
+    least, held = 1 << 62, 0
+    for level in sorted(levels, key=lambda x: -x["n"]):
+        held += level["rows"]
+        if held > HELD:
+            break
+        least = level["n"]
+    return least
+
+
 def _continued(docs: DataFrame, shorter: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """Count the words after contexts of ``length`` words: ``context``, ``shorter`` (without the first word), ``key`` and ``n`` from 2 on."""
     filters = docs.sparkSession.sparkContext.broadcast((_filter(shorter.where(F.col("n") >= LEAST), scratch), _filter(shorter, scratch)))
@@ -184,7 +196,7 @@ def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     scratch = Scratch(docs.sparkSession, "suffix-tree")
     counts = scratch.keep(_counted(docs, lambda data, offsets: _tokens(data, offsets)[0]))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, n = _arrays(counts.where(F.col("n") * HELD >= total))
+    words, n = _arrays(counts.where(F.col("n") >= _least_held(counts)))
     order = np.argsort(words.view(np.uint64))
     tree = SuffixTree(words.view(np.uint64)[order], n[order], total, distinct)
     known = counts.where("n > 1").select("key", "n", F.log10((F.col("n") - DISCOUNT) / F.lit(max(total, 1))).alias("score"))
@@ -201,7 +213,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known`` of them, ``base_score`` (words by their smoothed counts alone) and ``score``, log10 probabilities."""
     scratch = Scratch(docs.sparkSession, "scores")
     steps = tree.steps.select("key", "n", (F.col("after") + F.col("own")).alias("step"))
-    frequent = F.col("n") * HELD >= tree.tokens
+    frequent = F.col("n") >= _least_held(steps)
     keys, step = _arrays(steps.where(frequent).select("key", "step"))
     order = np.argsort(keys.view(np.uint64))
     held = keys.view(np.uint64)[order], step[order], _filter(steps.where(~frequent), scratch)

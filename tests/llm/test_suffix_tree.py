@@ -31,7 +31,7 @@ def texts(n, seed):
 
 @pytest.fixture(autouse=True)
 def small(monkeypatch):
-    monkeypatch.setattr(suffix_tree, "HELD", 2000)  # so that some words are joined
+    monkeypatch.setattr(suffix_tree, "HELD", 100)  # so that some words are joined
 
 
 def test_counts_and_base_score_are_exact(spark, documents):
