@@ -22,9 +22,12 @@ SENTENCES = {
     "apache-2-copy": "you may obtain a copy of the license at",
     "apache-2-as-is": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "gpl-3-work": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute-2": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "gpl-redistribute-3": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "agpl-redistribute-3": "this * is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "lgpl-redistribute-2": "this * is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "lgpl-redistribute-3": "this * is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-redistribute-2": "this * is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-redistribute-3": "this * is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-hope": "this * is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
     "mit-released": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
     "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
@@ -38,9 +41,30 @@ SENTENCES = {
     "cc-by-4": "licensed under cc by 4 0",
     "cc-by-4-long": "this work is licensed under a creative commons attribution 4 0 international license",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
+    "isc-permission": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
+#: Licences that short notices and tags name: identifier, and the name in words.
+NAMED = {
+    "AGPL-3.0-only": "gnu affero general public license version 3",
+    "Apache-2.0": "apache license 2 0",
+    "BSD-2-Clause": "bsd 2 clause license",
+    "BSD-3-Clause": "bsd 3 clause license",
+    "BSL-1.0": "boost software license version 1 0",
+    "CC0-1.0": "creative commons zero v1 0 universal",
+    "EPL-2.0": "eclipse public license 2 0",
+    "GPL-2.0-only": "gnu general public license version 2",
+    "GPL-3.0-only": "gnu general public license version 3",
+    "ISC": "isc license",
+    "LGPL-2.1-only": "gnu lesser general public license version 2 1",
+    "LGPL-3.0-only": "gnu lesser general public license version 3",
+    "MIT": "mit license",
+    "MPL-2.0": "mozilla public license 2 0",
+    "Unlicense": "unlicense",
+}
+TAGGED = [*NAMED, "AGPL-3.0-or-later", "GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0"]
+
 #: Licences and the sequences of sentences that stand for them; the first that matches counts, so longer ones come first.
 RULES = [
     ("Apache-2.0", ["apache-2-the-license", "apache-2-may-not", "apache-2-copy", "apache-2-as-is"]),
@@ -52,7 +76,14 @@ RULES = [
     ("GPL-3.0-or-later", ["gpl-redistribute-3"]),
     ("GPL-2.0-or-later", ["gpl-redistribute-2", "gpl-hope"]),
     ("GPL-2.0-or-later", ["gpl-redistribute-2"]),
+    ("AGPL-3.0-or-later", ["agpl-redistribute-3", "gpl-hope"]),
+    ("AGPL-3.0-or-later", ["agpl-redistribute-3"]),
+    ("LGPL-2.1-or-later", ["lgpl-redistribute-2", "gpl-hope"]),
+    ("LGPL-2.1-or-later", ["lgpl-redistribute-2"]),
+    ("LGPL-3.0-or-later", ["lgpl-redistribute-3", "gpl-hope"]),
+    ("LGPL-3.0-or-later", ["lgpl-redistribute-3"]),
     ("GPL-3.0-only", ["gpl-3-work"]),
+    ("ISC", ["isc-permission"]),
     ("MIT", ["mit-permission", "mit-notice"]),
     ("MIT", ["mit-released"]),
     ("MIT", ["mit-licensed"]),
@@ -66,8 +97,12 @@ RULES = [
 
 #: Each known sentence has one of these, so texts without any need no further look.
 _SIGN = re.compile("licen[sc]e|copyright|warrant|permi(?:ssion|tted)", re.IGNORECASE)
-#: Sentences end at a mark before white space or at an empty line, list items at their number.
-_END = re.compile(r"""[.;:!?]["')]*(?=\s|$)|\n[\s#*/;-]*\n|(?<!\S)\(?[0-9a-z][.)](?=\s)""")
+#: Sentences end at a mark before white space or at an empty line, list items at their number. Colons and semicolons may end one.
+_END = re.compile(r"""[.!?]["')]*(?=\s|$)|\n[\s#*/;-]*\n|(?<!\S)\(?[0-9a-z][.)](?=\s)""")
+_PART = re.compile(r"""[;:]["')]*(?=\s|$)""")
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+() -]+)")
+#: How a sentence may begin that names a licence; "this project is released under the terms of the" says the same as "licensed under the".
+_NOTICE = re.compile(r"(?:(?:this|the|all|our)(?: \w+){1,4}? (?:is|are) )?(?:licensed|released|distributed|published|(?:made )?available) under (?:the )?(?:terms of (?:the )?)?")
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -77,27 +112,45 @@ def normalised(sentence: str) -> str:
 
 
 _EXACT = {text: name for name, text in SENTENCES.items() if "*" not in text}
+for _name, _words in NAMED.items():
+    _EXACT.setdefault(f"licensed under the {_words}", f"named {_name}")
+for _name in TAGGED:
+    _EXACT[f"spdx license identifier {normalised(_name)}"] = f"tagged {_name}"
+_ONE = {f"{how} {name}": name for name in TAGGED for how in ("named", "tagged")}
 _OPEN = [(re.compile(re.escape(text).replace(r"\*", r"\w+(?: \w+){0,7}")), name) for name, text in SENTENCES.items() if "*" in text]
 
 
-def known_sentences(text: str) -> list[str]:
-    """The identifiers of the known sentences of a text, in order.
+def _known(sentence: str) -> str | None:
+    """The identifier of a sentence. What stands before it may lack its mark, so it can begin at the start of any of its lines."""
+    lines = [normalised(line) for line in sentence.splitlines()]
+    for first in range(len(lines)):
+        whole = " ".join(filter(None, lines[first:]))
+        notice = _NOTICE.match(whole)
+        rest = whole[notice.end() :] if notice else None
+        name = _EXACT.get(whole) or (rest and (_EXACT.get(f"licensed under the {rest}") or _EXACT.get(f"licensed under {rest}")))
+        name = name or next((name for pattern, name in _OPEN if pattern.fullmatch(whole)), None)
+        if name:
+            return name
+    return None
+
 
-    What stands before a sentence may lack its mark, so a sentence can also begin at the start of any of its lines.
-    """
+def _tags(match: re.Match) -> str:
+    """Each licence of a tag as a paragraph of its own."""
+    names = re.split(r" +(?:OR|AND) +", match[1].strip(" ()"))
+    return "".join(f"\n\nSPDX-License-Identifier {name.strip(' ()')}\n\n" for name in names)
+
+
+def known_sentences(text: str) -> list[str]:
+    """The identifiers of the known sentences of a text, in order."""
     found, at = [], 0
     if not _SIGN.search(text):
         return found
+    text = _TAG.sub(_tags, text)
     for end in [*(m.span() for m in _END.finditer(text)), (len(text), len(text))]:
         sentence, at = text[at : end[0]], end[1]
         if _SIGN.search(sentence):
-            lines = [normalised(line) for line in sentence.splitlines()]
-            for first in range(len(lines)):
-                whole = " ".join(filter(None, lines[first:]))
-                name = _EXACT.get(whole) or next((name for pattern, name in _OPEN if pattern.fullmatch(whole)), None)
-                if name:
-                    found.append(name)
-                    break
+            names = [_known(part) for part in _PART.split(sentence) if _SIGN.search(part)]
+            found += filter(None, names if any(names) else [_known(sentence)])
     return found
 
 
@@ -105,7 +158,8 @@ def matched(sentences: list[str]) -> list[str]:
     """The licences of a sequence of identifiers, each once, in order."""
     found, at = [], 0
     while at < len(sentences):
-        name, size = next(((name, len(rule)) for name, rule in RULES if sentences[at : at + len(rule)] == rule), ("unclear", 1))
+        one = _ONE.get(sentences[at], "unclear"), 1
+        name, size = next(((name, len(rule)) for name, rule in RULES if sentences[at : at + len(rule)] == rule), one)
         found.append(name)
         at += size
     return list(dict.fromkeys(found))

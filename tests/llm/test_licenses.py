@@ -1,6 +1,6 @@
 """Licences by sentences, on short texts made up for the tests and on the usual notices."""
 
-from pluvio.llm.licenses import _SIGN, RULES, SENTENCES, find_licenses, matched
+from pluvio.llm.licenses import _SIGN, RULES, SENTENCES, find_licenses, known_sentences, matched
 
 BSD = """Copyright (c) 2020, Some Body. All rights reserved.
 
@@ -51,5 +51,27 @@ def test_notices(spark, documents):
     assert find_licenses(documents([])).count() == 0
 
 
+GNU = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more details."""
+
+
+def test_short_notices_tags_and_gnu_notices():
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "The code of this tool is released under the terms of the ISC License.": ["ISC"],
+        "// SPDX-License-Identifier: Apache-2.0\nint main() {}": ["Apache-2.0"],
+        "# SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)\nimport os": ["MIT", "GPL-2.0-or-later"],
+        GNU: ["LGPL-2.1-or-later"],
+        GNU.replace("Lesser", "Affero").replace("2.1", "3").replace("software;", "software:"): ["AGPL-3.0-or-later"],
+        "All roads are available under the bridge license.": [],
+        "SPDX-License-Identifier: Unheard-Of-1.0": [],
+    }
+    for text, expected in cases.items():
+        assert matched(known_sentences(text)) == expected
+
+
 def test_rules_in_order():
     assert matched(["mit-notice", "mit-permission", "mit-notice"]) == ["unclear", "MIT"]
