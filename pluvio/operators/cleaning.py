@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pluvio.schemas import FAILED_SENSOR, LAKE_COLUMNS, MEASURES, MEMBER_KEY
 from pluvio.sources.archives import station_csv_members
-from pluvio.sources.station_files import one_of_each_line, raw_lines, with_parsed_values
+from pluvio.sources.station_files import raw_lines, with_parsed_values
 
 READING_VALUES: tuple[str, ...] = ("date", *MEASURES)
 
@@ -121,7 +121,7 @@ def ingest_quality_report(station_files: DataFrame, start_year: int | None = Non
     first line stands in for it, so no second decode and no join is needed.
     """
     members = station_csv_members(station_files, start_year, end_year)
-    lines = with_parsed_values(one_of_each_line(raw_lines(members, keep_member_rows=True)))
+    lines = with_parsed_values(raw_lines(members, keep_member_rows=True, fold_copies=True))
     reading = F.col("is_reading")
     flagged = lines.withColumns(
         {"_failed": reading & failed_reading(), "_complete": reading & complete_reading()}

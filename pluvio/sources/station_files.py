@@ -24,6 +24,8 @@ STATION_CODE_LINE = 4
 HEADER_LINE = 9
 FIELDS_READ = 19
 BLOCK_LINES = 500
+#: Blocks are dealt over up to so many tasks, whatever the session's number of shuffle partitions: small ones are merged, and a task's share stays small.
+BLOCK_TASKS = 200
 PREAMBLE_FIELDS = ("state", "name", "station_code", "latitude", "longitude", "altitude", "founded")
 
 
@@ -101,7 +103,7 @@ def _line_numbers(line):
     return F.transform(F.split(F.translate(line, ",", "."), ";"), decimal_point_number)
 
 
-def raw_lines(members: DataFrame, keep_member_rows: bool = False) -> DataFrame:
+def raw_lines(members: DataFrame, keep_member_rows: bool = False, fold_copies: bool = False) -> DataFrame:
     """Every non-empty line after the header, with its 1-based line number, text and numbers.
 
     Carries the member key, archive year, station code and the known column positions.
@@ -109,7 +111,8 @@ def raw_lines(members: DataFrame, keep_member_rows: bool = False) -> DataFrame:
     the explode, once per line: a filter on a measure can then never be pushed below the
     explode, where Catalyst would substitute (and so repeat) the parse in each condition.
 
-    A member that is listed twice gives its lines twice; :func:`one_of_each_line` folds them.
+    A member that is listed twice gives its lines twice, unless ``fold_copies`` is set. Copies of a block lie in one task, so
+    they are folded there without a shuffle, as text: parsed lines take several times the memory.
 
     With ``keep_member_rows`` the first line of every member is kept as well and the
     boolean ``is_reading`` tells reading lines apart, so per-member counts include
@@ -123,8 +126,10 @@ def raw_lines(members: DataFrame, keep_member_rows: bool = False) -> DataFrame:
     dealt = (
         with_member_layout(members)
         .select(*carried, F.posexplode_outer(blocks).alias("_block", "_block_lines"))
-        .hint("rebalance", *MEMBER_KEY, "_block")
+        .hint("rebalance", BLOCK_TASKS, *MEMBER_KEY, "_block")
     )
+    if fold_copies:
+        dealt = dealt.dropDuplicates([*MEMBER_KEY, "_block"])
     parsed = F.transform("_block_lines", lambda line: F.struct(line.alias("line"), _line_numbers(line).alias("numbers")))
     exploded = dealt.select(*carried, "_block", F.posexplode_outer(parsed).alias("_idx", "_parsed"))
     line_number = F.col("_block") * BLOCK_LINES + F.col("_idx") + 1
@@ -141,11 +146,6 @@ def raw_lines(members: DataFrame, keep_member_rows: bool = False) -> DataFrame:
     )
 
 
-def one_of_each_line(lines: DataFrame) -> DataFrame:
-    """Fold the lines of members that are listed more than once. Copies of a block lie in one task, so nothing is shuffled."""
-    return lines.distinct()
-
-
 def with_raw_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields`` (first 19 fields as text, NULL-padded) and one text column per known column."""
     parts = F.split(F.col("line"), ";")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from pluvio.operators import analyses, cleaning, models
-from pluvio.plans import dashboard
+from pluvio.plans import dashboard, files
 from pluvio.session import read_table
 from pluvio.sources.archives import select_archive_years
 from pluvio.sources.lake import Warehouse
@@ -56,6 +58,22 @@ def test_ingest_neither_compares_nor_shuffles_whole_files(spark, sf001):
         assert python_node not in physical
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        files.assemble_timestamp_lines,
+    ],
+)
+def test_tasks_hold_no_parsed_lines(spark, sf001, job):
+    """Copies of members are folded as blocks of text, and the number of tasks grows with the files, not with a setting."""
+    plan = _explain(job(spark, sf001))
+    physical = plan[plan.index("== Physical Plan =="):]
+    assert re.search(r"_block#\d+, 200\), REBALANCE_PARTITIONS_BY_COL", physical), physical
+    for line in physical.splitlines():
+        if re.search(r"Aggregate|Sort", line):
+            assert not re.search(r"\b(line|_numbers|_parsed)#", line), line
+
+
 def test_stored_fact_prunes_years(spark, sf001):
     warehouse = Warehouse.fresh(spark, "prune")
     readings = read_table(spark, sf001, "landed_readings")
