@@ -62,6 +62,7 @@ def test_ingest_neither_compares_nor_shuffles_whole_files(spark, sf001):
     "job",
     [
         files.assemble_timestamp_lines,
+        files.ingest_quality_report,
     ],
 )
 def test_tasks_hold_no_parsed_lines(spark, sf001, job):
