@@ -63,6 +63,7 @@ def test_ingest_neither_compares_nor_shuffles_whole_files(spark, sf001):
     [
         files.assemble_timestamp_lines,
         files.ingest_quality_report,
+        files.dedup_lines_within_file,
     ],
 )
 def test_tasks_hold_no_parsed_lines(spark, sf001, job):
