@@ -64,6 +64,7 @@ def test_ingest_neither_compares_nor_shuffles_whole_files(spark, sf001):
         files.assemble_timestamp_lines,
         files.ingest_quality_report,
         files.dedup_lines_within_file,
+        files.drop_failed_lines,
     ],
 )
 def test_tasks_hold_no_parsed_lines(spark, sf001, job):
