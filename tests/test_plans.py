@@ -68,6 +68,7 @@ def test_ingest_neither_compares_nor_shuffles_whole_files(spark, sf001):
         files.cast_measures_lines,
         files.parse_decimal_comma_lines,
         files.station_csv_read,
+        files.strip_utc_suffix_lines,
     ],
 )
 def test_tasks_hold_no_parsed_lines(spark, sf001, job):
