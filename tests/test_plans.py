@@ -69,6 +69,7 @@ def test_ingest_neither_compares_nor_shuffles_whole_files(spark, sf001):
         files.parse_decimal_comma_lines,
         files.station_csv_read,
         files.strip_utc_suffix_lines,
+        files.tag_station_code,
     ],
 )
 def test_tasks_hold_no_parsed_lines(spark, sf001, job):
