@@ -9,12 +9,14 @@ import os
 import tempfile
 from datetime import datetime
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pluvio.plans.models_build import publish_source_views, store_seed
 from pluvio.schemas import SEED_COLUMNS
 from pluvio.session import new_run_folder, read_table
-from pluvio.sources.lake import Warehouse, register_raw_zone, write_yearly_parquet
+from pluvio.sources.lake import WRITERS, Warehouse, register_raw_zone, write_years, write_yearly_parquet
 from pluvio.sources.seed import load_station_seed
 from pluvio.streaming.ingest import run_ingest_stream
 
@@ -99,3 +101,17 @@ def test_station_view_follows_the_station_list(spark, sf001, tmp_path):
     seed.limit(1).withColumn("cd_situacao", F.lit("Pane")).withColumn("cd_estacao", F.lit("NEW")).write.mode("append").parquet(str(tmp_path / "station_seed.parquet"))
     counts = [spark.table(f"{row[0]}.weather_stations").filter("station_code = 'NEW' AND status = 'Malfunction'").count() for row in name]
     assert sum(counts) == 1
+
+
+def test_years_are_written_side_by_side(spark):
+    """Tasks needn't hold and sort their rows to write several years."""
+
+    def setting(batches):
+        for batch in batches:
+            yield batch.append_column("writers", pa.array([TaskContext.get().getLocalProperty(WRITERS)] * len(batch)))
+
+    path, before = f"{new_run_folder(spark, 'test-years')}/lake", spark.conf.get(WRITERS)
+    rows = spark.range(6).selectExpr("id", "cast(2020 + id % 3 as int) as archive_year")
+    write_years(rows.mapInArrow(setting, "id long, archive_year int, writers string"), path)
+    assert {(r.archive_year, r.writers) for r in spark.read.parquet(path).collect()} == {(y, "32") for y in (2020, 2021, 2022)}
+    assert spark.conf.get(WRITERS) == before
