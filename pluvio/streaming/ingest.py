@@ -3,7 +3,8 @@
 Members arrive over many micro-batches, and whether a member counts depends on its whole
 archive (the year-folder rule: once an archive holds a ``<year>/`` folder only that
 folder's files count). The stream therefore keeps two small staged tables in the
-warehouse and rebuilds only the archive years a batch touches:
+warehouse and rebuilds only the archive years that new batches touch, after each batch or,
+where a run ends with what has arrived, once at its end:
 
 * a member index (archive, year, path) of every member seen, any file type;
 * the cleaned readings of every station CSV seen, tagged with archive and path, and the
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pluvio.operators.cleaning import clean_station_files
 from pluvio.schemas import LAKE_COLUMNS, LAKE_SCHEMA, STATION_FILES_SCHEMA
 from pluvio.sources.archives import select_archive_years, year_folder_rule
-from pluvio.sources.lake import Warehouse, register_raw_zone, write_yearly_parquet
+from pluvio.sources.lake import Warehouse, register_raw_zone, stored_rows, write_yearly_parquet
 
 MEMBER_INDEX_SCHEMA = T.StructType(
     [
@@ -66,6 +67,9 @@ MEMBER_COUNTS_SCHEMA = T.StructType(
 )
 
 
+PUBLISHED_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
+
+
 def rebuild_lake_years(spark: SparkSession, warehouse: Warehouse, years: list[int]) -> None:
     """Rewrite the given archive years of the lake from the staged members and readings.
 
@@ -94,6 +98,19 @@ def rebuild_lake_years(spark: SparkSession, warehouse: Warehouse, years: list[in
         spark.catalog.dropTempView(view)
 
 
+def publish_staged(spark: SparkSession, warehouse: Warehouse) -> None:
+    """Rebuild the lake years of all batches staged since this was last done. A stopped run is made up for by the next."""
+    schema = T.StructType([*MEMBER_INDEX_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    staged = stored_rows(spark, _staged(warehouse, "members"), schema)
+    published = stored_rows(spark, _staged(warehouse, "published"), PUBLISHED_SCHEMA).agg(F.max("upto")).first()[0]
+    new = staged.filter(F.col("batch") > (-1 if published is None else published))
+    years = new.groupBy("archive_year").agg(F.max("batch").alias("batch")).collect()
+    if years:
+        rebuild_lake_years(spark, warehouse, [r.archive_year for r in years])
+        upto = spark.createDataFrame([(max(r.batch for r in years),)], PUBLISHED_SCHEMA)
+        upto.write.mode("append").parquet(_staged(warehouse, "published"))
+
+
 def start_ingest_stream(
     spark: SparkSession,
     landing_folder: str,
@@ -102,8 +119,12 @@ def start_ingest_stream(
     end_year: int,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    publish_each_batch: bool = True,
 ) -> StreamingQuery:
-    """Start ingesting member files (Parquet rows shaped like ``station_files``) from ``landing_folder``."""
+    """Start ingesting member files (Parquet rows shaped like ``station_files``) from ``landing_folder``.
+
+    Without ``publish_each_batch`` the lake only shows the new files after :func:`publish_staged`.
+    """
     warehouse.ensure_database(spark)
     reader = spark.readStream.schema(STATION_FILES_SCHEMA)
     if max_files_per_trigger:
@@ -132,8 +153,9 @@ def start_ingest_stream(
                 .write.mode("overwrite")
                 .parquet(f"{_staged(warehouse, 'member_counts')}/batch={batch_id}")
             )
-            years = [r.archive_year for r in index.select("archive_year").distinct().collect()]
-            rebuild_lake_years(spark, warehouse, years)
+            if publish_each_batch:
+                years = [r.archive_year for r in index.select("archive_year").distinct().collect()]
+                rebuild_lake_years(spark, warehouse, years)
         finally:
             batch.unpersist()
 
@@ -154,6 +176,9 @@ def run_ingest_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ingest every member file that has arrived, then return the lake's rows."""
-    query = start_ingest_stream(spark, landing_folder, warehouse, start_year, end_year, max_files_per_trigger)
+    query = start_ingest_stream(
+        spark, landing_folder, warehouse, start_year, end_year, max_files_per_trigger, publish_each_batch=False
+    )
     query.awaitTermination()
+    publish_staged(spark, warehouse)
     return register_raw_zone(spark, warehouse)

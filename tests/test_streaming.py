@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
 from comparison import assert_same_rows
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from pluvio.plans import dashboard
 from pluvio.schemas import GAUGE_SCHEMA, LAKE_COLUMNS
 from pluvio.session import new_run_folder, read_table
 from pluvio.sources.lake import Warehouse
+from pluvio.streaming import ingest
 from pluvio.streaming.ingest import run_ingest_stream
 from pluvio.streaming.rain import run_rain_by_state_day
 from pluvio.streaming.silence import run_silence_alarms
@@ -107,3 +109,25 @@ def test_rain_snapshot_keeps_the_result(spark, sf001):
     assert_same_rows(read_rain_by_state_day(spark, f"{root}/state").collect(), batch)
     snapshot_rain_changes(spark, f"{root}/state")
     assert_same_rows(read_rain_by_state_day(spark, f"{root}/state").collect(), batch)
+
+
+def test_lake_years_are_rebuilt_once_a_run(spark, sf001, monkeypatch):
+    """Also if the run before stopped after its last batch."""
+    root, calls = new_run_folder(spark, "test-publish"), []
+    rebuild = ingest.rebuild_lake_years
+
+    def counted(spark, warehouse, years):
+        calls.append(sorted(years))
+        if len(calls) == 1:
+            raise InterruptedError
+        rebuild(spark, warehouse, years)
+
+    monkeypatch.setattr(ingest, "rebuild_lake_years", counted)
+    files, warehouse = read_table(spark, sf001, "station_files"), Warehouse.fresh(spark, "testpublish")
+    files.repartition(3).write.parquet(f"{root}/landing")
+    with pytest.raises(InterruptedError):
+        run_ingest_stream(spark, f"{root}/landing", warehouse, 2013, 2023, max_files_per_trigger=1)
+    for _ in range(2):
+        lake = run_ingest_stream(spark, f"{root}/landing", warehouse, 2013, 2023, max_files_per_trigger=1)
+    assert len(calls) == 2 and calls[0] == calls[1]
+    assert_same_rows(lake.collect(), cleaning.clean_station_files(files, 2013, 2023).select(*LAKE_COLUMNS).collect())
