@@ -52,12 +52,30 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return tokens, first, np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
 
 
-def _place(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The place of each key in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
+class Places:
+    """Finds the places of keys in a sorted table. Keys are spread evenly, so their first bits tell where to look, up to a few entries."""
+
+    def __init__(self, table: np.ndarray):
+        self.table, self.last = table, len(table) - 1
+        bits = max(len(table).bit_length() - 1, 1)
+        self.shift = np.uint64(64 - bits)
+        self.begin = np.zeros(1 << bits, np.int32)
+        for at in range(0, 1 << bits, 1 << 16):  # in parts, so that no larger array is needed on the way
+            part = self.begin[at : at + (1 << 16)]
+            part[:] = np.searchsorted(table, np.arange(at, at + len(part), dtype=np.uint64) << self.shift)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, or -1."""
+        if self.last < 0:
+            return np.full(len(keys), -1)
+        at = np.minimum(self.begin[(keys >> self.shift).astype(np.int64)], self.last)
+        found = self.table[at]
+        behind = np.flatnonzero((found < keys) & (at < self.last))
+        while len(behind):
+            at[behind] += 1
+            found[behind] = self.table[at[behind]]
+            behind = behind[(found[behind] < keys[behind]) & (at[behind] < self.last)]
+        return np.where(found == keys, at, -1)
 
 
 def joined(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -131,6 +149,13 @@ def _arrays(df: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in df.toArrow().columns]
 
 
+def _by_key(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a table of two columns in order, and the values that belong to them."""
+    keys, values = _arrays(table)
+    order = np.argsort(keys.view(np.uint64))
+    return keys.view(np.uint64)[order], values[order]
+
+
 def _least_held(table: DataFrame) -> int:
     """The smallest count ``n`` of the rows that tasks hold; the counts are looked at in steps of 9 %, so a few hundred rows tell."""
     levels = table.groupBy(F.floor(8 * F.log2("n")).alias("level")).agg(F.min("n").alias("n"), F.count("*").alias("rows")).collect()
@@ -196,9 +221,9 @@ def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     scratch = Scratch(docs.sparkSession, "suffix-tree")
     counts = scratch.keep(_counted(docs, lambda data, offsets: _tokens(data, offsets)[0]))
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words, n = _arrays(counts.where(F.col("n") >= _least_held(counts)))
-    order = np.argsort(words.view(np.uint64))
-    tree = SuffixTree(words.view(np.uint64)[order], n[order], total, distinct)
+    # Words seen once are many and rarely looked up, so they are never held.
+    words, n = _by_key(counts.where(F.col("n") >= _least_held(counts.where("n > 1"))))
+    tree = SuffixTree(words, n, total, distinct)
     known = counts.where("n > 1").select("key", "n", F.log10((F.col("n") - DISCOUNT) / F.lit(max(total, 1))).alias("score"))
     found = []
     for length in range(1, DEPTH + 1):
@@ -214,23 +239,22 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "scores")
     steps = tree.steps.select("key", "n", (F.col("after") + F.col("own")).alias("step"))
     frequent = F.col("n") >= _least_held(steps)
-    keys, step = _arrays(steps.where(frequent).select("key", "step"))
-    order = np.argsort(keys.view(np.uint64))
-    held = keys.view(np.uint64)[order], step[order], _filter(steps.where(~frequent), scratch)
-    shared = docs.sparkSession.sparkContext.broadcast((replace(tree, steps=None), *held))
+    others = _filter(steps.where(~frequent), scratch)
+    shared = docs.sparkSession.sparkContext.broadcast((replace(tree, steps=None), *_by_key(steps.where(frequent).select("key", "step")), others))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, keys, step, others = shared.value
+        words, sequence = Places(tree.words), Places(keys)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for begin, end, data, offsets in blocks(batch.column(1)):
                 tokens, first, before = _tokens(data, offsets)
-                at = _place(tree.words, tokens)
+                at = words(tokens)
                 count = np.where(at >= 0, tree.counts[at] if len(tree.counts) else 0, -1)
                 own, base = (np.where(at >= 0, f(np.maximum(count, 0)), 0.0) for f in (tree.root, tree.base))
                 places, wanted = [], []
                 for length, key in enumerate(islice(sequences(tokens), DEPTH + 1)):
-                    at = np.where(before >= length, _place(keys, key), -1)
+                    at = np.where(before >= length, sequence(key), -1)
                     own += np.where(at >= 0, step[at] if len(step) else 0, 0)
                     places.append(np.flatnonzero((before >= length) & (at < 0) & _passes(others, key)))
                     wanted.append(key[places[-1]])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio.llm import suffix_tree
-from pluvio.llm.suffix_tree import score, sequences, train
+from pluvio.llm.suffix_tree import Places, score, sequences, train
 
 
 def texts(n, seed):
@@ -85,3 +85,23 @@ def test_empty_tables(spark, documents):
     rows = score(documents(["a b"]), tree, counts).collect()
     assert (rows[0].n_tokens, rows[0].n_known) == (3, 0) and rows[0].score <= 0
     assert score(documents([]), tree, counts).count() == 0
+
+
+def test_places_of_keys():
+    """Keys are found wherever they lie in the table, also where many begin with the same bits, and at both ends."""
+    rng = np.random.default_rng(1)
+    spread = rng.integers(0, 2**64, 5000, np.uint64)
+    table = np.unique(np.concatenate([spread[:3000], np.arange(50, dtype=np.uint64), np.uint64(2**64 - 2) - np.arange(9, dtype=np.uint64)]))
+    keys = np.concatenate([spread, table, np.array([60, 2**64 - 1], np.uint64)])
+    place = {int(key): i for i, key in enumerate(table)}
+    assert Places(table)(keys).tolist() == [place.get(int(key), -1) for key in keys]
+    assert Places(table[:0])(keys).max() == -1
+
+
+def test_words_seen_once_are_not_held(spark, documents):
+    """Tasks hold words that texts repeat; all others are joined, and score the same."""
+    tree, counts = train(documents(["a a b", "c a b"]))
+    assert len(tree.words) == 3 and sorted(tree.counts) == [2, 2, 3]
+    row = score(documents(["c a"]), tree, counts).first()
+    assert row.n_known == 3
+    assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (8 + 4 + 1)) for n in (1, 3, 2)))
