@@ -41,6 +41,10 @@ DIVERGENCE = 4.0
 DISCOUNT = 0.75
 END = np.uint64(0x656E64)
 FILTER_BITS = 27
+#: A task packs its pairs of sequences whenever it has read so many.
+PAIRS_AT_ONCE = 3_000_000
+#: Pairs are counted in parts of about so many.
+PART_PAIRS = 2_000_000
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,7 +117,7 @@ class SuffixTree:
     """The tree, and the ``words`` (sorted hashes) that tasks hold with their counts.
 
     ``steps`` has a row for each sequence of words that matters: its ``key``, ``n``, and two changes of log10 probabilities. ``after`` is
-    that of any word after the sequence, if it is a retained context; ``own`` is that of its last word after the others, on top of theirs.
+    that of any word after the sequence, if it is a ``retained`` context; ``own`` is that of its last word after the others, on top of theirs.
     """
 
     words: np.ndarray
@@ -149,11 +153,11 @@ def _arrays(df: DataFrame) -> list[np.ndarray]:
     return [c.to_numpy() for c in df.toArrow().columns]
 
 
-def _by_key(table: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of a table of two columns in order, and the values that belong to them."""
-    keys, values = _arrays(table)
+def _by_key(table: DataFrame) -> list[np.ndarray]:
+    """The keys of a table, its first column, in order, and the values that belong to them."""
+    keys, *values = _arrays(table)
     order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], values[order]
+    return [keys.view(np.uint64)[order], *(x[order] for x in values)]
 
 
 def _least_held(table: DataFrame) -> int:
@@ -168,39 +172,93 @@ def _least_held(table: DataFrame) -> int:
     return least
 
 
-def _continued(docs: DataFrame, shorter: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """Count the words after contexts of ``length`` words: ``context``, ``shorter`` (without the first word), ``key`` and ``n`` from 2 on."""
+def _pack(x: np.ndarray) -> bytes:
+    """An array of whole numbers as bytes: all first bytes, all second bytes and so on, so that bytes which hardly vary take no room."""
+    return len(x).to_bytes(4, "little") + pa.compress(x.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:4], "little")
+    return np.frombuffer(pa.decompress(data[4:], 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, n).T.copy().view(np.uint64)[:, 0]
+
+
+def _totals(context: np.ndarray, shorter: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each pair once, in the order of the keys of both together: these keys, the pairs and the sums of ``n``."""
+    key = joined(context, shorter)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    sums = np.add.reduceat(n[order], first) if len(first) else n
+    return key[first], context[order[first]], shorter[order[first]], sums
+
+
+def pack_pairs(context: np.ndarray, shorter: np.ndarray, parts: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Count pairs and deal them over ``parts`` by their keys. A part names each context and each shorter sequence once."""
+    key, context, shorter, n = _totals(context, shorter, np.ones(len(context), np.uint64))
+    part = ((key >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+    bounds = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)]), len(part))
+    for begin, end in zip(bounds[:-1], bounds[1:]):
+        contexts, i = np.unique(context[begin:end], return_inverse=True)
+        others, j = np.unique(shorter[begin:end], return_inverse=True)
+        order = np.argsort(i * len(others) + j)
+        zero = np.zeros(1, np.uint64)
+        arrays = [np.diff(contexts, prepend=zero), np.bincount(i), np.diff(others, prepend=zero), j[order], n[begin:end][order]]
+        yield int(part[begin]), list(map(_pack, arrays))
+
+
+def unpack_pairs(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts, shorter sequences and counts of a part."""
+    contexts, times, others, j, n = map(_unpack, packed)
+    return np.repeat(np.cumsum(contexts), times.astype(np.int64)), np.cumsum(others)[j.astype(np.int64)], n
+
+
+def _continued(docs: DataFrame, shorter: DataFrame, length: int, parts: int, scratch: Scratch) -> DataFrame:
+    """Count the words after contexts of ``length`` words: ``context``, ``shorter`` (without the first word), ``key`` and ``n`` from 2 on.
+
+    Most pairs of words occur once in a corpus, so what is sent to count them is packed.
+    """
     filters = docs.sparkSession.sparkContext.broadcast((_filter(shorter.where(F.col("n") >= LEAST), scratch), _filter(shorter, scratch)))
 
+    def packed(found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        for part, arrays in pack_pairs(*map(np.concatenate, zip(*found)), parts):
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([arrays], pa.list_(pa.binary()))], ["part", "arrays"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, repeated = filters.value
+        found, waiting = [], 0
         for batch in batches:
             for _, _, data, offsets in blocks(batch.column(0)):
                 tokens, _, before = _tokens(data, offsets)
                 key = next(islice(sequences(tokens), length - 1, None))
                 context = np.roll(key, 1)
                 at = np.flatnonzero((before >= length) & _passes(frequent, context) & _passes(repeated, key))
-                _, first, n = np.unique(joined(context[at], key[at]), return_index=True, return_counts=True)
-                columns = [context[at][first].view(np.int64), key[at][first].view(np.int64), n.astype(np.int64)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["context", "shorter", "n"])
+                found.append((context[at], key[at]))
+                waiting += len(at)
+                if waiting >= PAIRS_AT_ONCE:
+                    yield from packed(found)
+                    found, waiting = [], 0
+        if waiting:
+            yield from packed(found)
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            context, shorter = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(joined(context, shorter).view(np.int64))], [*batch.schema.names, "key"])
+    def total(table: pa.Table) -> pa.Table:
+        pairs = [unpack_pairs(arrays) for arrays in table.column("arrays").to_pylist()]
+        key, context, shorter, n = _totals(*map(np.concatenate, zip(*pairs)))
+        columns = [pa.array(x[n > 1].view(np.int64)) for x in (context, shorter, n, key)]
+        return pa.Table.from_arrays(columns, ["context", "shorter", "n", "key"])
 
-    counts = docs.select("text").mapInArrow(count, "context long, shorter long, n long").groupBy("context", "shorter").agg(F.sum("n").alias("n"))
-    return counts.where("n > 1").mapInArrow(keyed, "context long, shorter long, n long, key long")
+    sent = docs.select("text").mapInArrow(count, "part int, arrays array<binary>")
+    return sent.groupBy("part").applyInArrow(total, "context long, shorter long, n long, key long")
 
 
-def grow(docs: DataFrame, shorter: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def grow(docs: DataFrame, shorter: DataFrame, length: int, parts: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Test the contexts of ``length`` words. ``shorter`` has the sequences of as many words: ``key``, ``n``, ``score`` of the last word.
+    What follows them is counted in ``parts``.
 
     Returns the same for sequences that are one word longer, and the steps of this length.
     """
     contexts = shorter.where(F.col("n") >= LEAST).select(F.col("key").alias("context"), F.col("n").alias("total"))
     lower = shorter.select(F.col("key").alias("shorter"), F.col("score").alias("lower"))
-    continued = scratch.keep(_continued(docs, shorter, length, scratch))
+    continued = scratch.keep(_continued(docs, shorter, length, parts, scratch))
     found = scratch.keep(continued.join(contexts, "context").join(lower, "shorter").drop("shorter"))
     scratch.drop(continued)
     p, q = (F.col("n") - DISCOUNT) / F.col("total"), F.pow(F.lit(10.0), "lower")
@@ -212,8 +270,8 @@ def grow(docs: DataFrame, shorter: DataFrame, length: int, scratch: Scratch) ->
     longer = found.join(retained.drop("total"), "context", "left").select("key", "n", own.alias("own"), F.when(F.col("after").isNull(), F.col("lower")).otherwise(F.log10(p)).alias("score"))
     longer = scratch.keep(longer)
     scratch.drop(found)
-    steps = retained.select(F.col("context").alias("key"), F.col("total").alias("n"), "after", F.lit(0.0).alias("own"))
-    return longer, steps.union(longer.where("own is not null").select("key", "n", F.lit(0.0), "own"))
+    steps = retained.select(F.col("context").alias("key"), F.col("total").alias("n"), "after", F.lit(0.0).alias("own"), F.lit(True).alias("retained"))
+    return longer, steps.union(longer.where("own is not null").select("key", "n", F.lit(0.0), "own", F.lit(False)))
 
 
 def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
@@ -227,9 +285,10 @@ def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
     known = counts.where("n > 1").select("key", "n", F.log10((F.col("n") - DISCOUNT) / F.lit(max(total, 1))).alias("score"))
     found = []
     for length in range(1, DEPTH + 1):
-        known, steps = grow(docs, known, length, scratch)
+        known, steps = grow(docs, known, length, 1 + total // PART_PAIRS, scratch)
         found.append(steps)
-    tree.steps = scratch.keep(reduce(DataFrame.union, found).groupBy("key").agg(F.max("n").alias("n"), F.sum("after").alias("after"), F.sum("own").alias("own")))
+    sums = [F.max("n").alias("n"), F.sum("after").alias("after"), F.sum("own").alias("own"), F.max("retained").alias("retained")]
+    tree.steps = scratch.keep(reduce(DataFrame.union, found).groupBy("key").agg(*sums))
     scratch.drop_all_but(tree.steps, counts)
     return tree, counts
 
@@ -237,13 +296,14 @@ def train(docs: DataFrame) -> tuple[SuffixTree, DataFrame]:
 def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known`` of them, ``base_score`` (words by their smoothed counts alone) and ``score``, log10 probabilities."""
     scratch = Scratch(docs.sparkSession, "scores")
-    steps = tree.steps.select("key", "n", (F.col("after") + F.col("own")).alias("step"))
+    steps = tree.steps.select("key", "n", (F.col("after") + F.col("own")).alias("step"), "retained")
     frequent = F.col("n") >= _least_held(steps)
-    others = _filter(steps.where(~frequent), scratch)
-    shared = docs.sparkSession.sparkContext.broadcast((replace(tree, steps=None), *_by_key(steps.where(frequent).select("key", "step")), others))
+    others, contexts = _filter(steps.where(~frequent), scratch), _filter(steps.where(~frequent & F.col("retained")), scratch)
+    held = _by_key(steps.where(frequent).select("key", "step", "retained"))
+    shared = docs.sparkSession.sparkContext.broadcast((replace(tree, steps=None), *held, others, contexts))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, step, others = shared.value
+        tree, keys, step, retained, others, contexts = shared.value
         words, sequence = Places(tree.words), Places(keys)
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -252,11 +312,13 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
                 at = words(tokens)
                 count = np.where(at >= 0, tree.counts[at] if len(tree.counts) else 0, -1)
                 own, base = (np.where(at >= 0, f(np.maximum(count, 0)), 0.0) for f in (tree.root, tree.base))
-                places, wanted = [], []
+                places, wanted, context = [], [], np.zeros(len(tokens), bool)
                 for length, key in enumerate(islice(sequences(tokens), DEPTH + 1)):
                     at = np.where(before >= length, sequence(key), -1)
                     own += np.where(at >= 0, step[at] if len(step) else 0, 0)
-                    places.append(np.flatnonzero((before >= length) & (at < 0) & _passes(others, key)))
+                    # Only contexts that may be retained, and what follows them, can be in the table.
+                    after, context = np.roll(context, 1), np.where(at >= 0, retained[at] if len(step) else False, _passes(contexts, key))
+                    places.append(np.flatnonzero((before >= length) & (at < 0) & (after | context) & _passes(others, key)))
                     wanted.append(key[places[-1]])
                 sums = [np.add.reduceat(x, first[:-1]) for x in (count > 0, own, base)]
                 rest, places = np.flatnonzero(count < 0), np.concatenate(places)
@@ -279,7 +341,7 @@ def score(docs: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
         F.sum(F.when(n > 0, known).otherwise(unknown)).alias("more_score"),
     )
     wanted = found.select("row", F.explode("wanted").alias("key"))
-    more = scratch.keep(wanted.join(steps.where(~frequent), "key").groupBy("row").agg(F.sum("step").alias("steps")))
+    more = scratch.keep(wanted.join(steps.where(~frequent).select("key", "step"), "key").groupBy("row").agg(F.sum("step").alias("steps")))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     found = found.drop("rare", "wanted").join(rare, "row", "left").join(more, "row", "left")
     more_score = F.coalesce("more_score", F.lit(0)) + F.coalesce("steps", F.lit(0))

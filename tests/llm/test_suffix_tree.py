@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pluvio.llm import suffix_tree
-from pluvio.llm.suffix_tree import Places, score, sequences, train
+from pluvio.llm.suffix_tree import Places, pack_pairs, score, sequences, train, unpack_pairs
 
 
 def texts(n, seed):
@@ -105,3 +105,28 @@ def test_words_seen_once_are_not_held(spark, documents):
     row = score(documents(["c a"]), tree, counts).first()
     assert row.n_known == 3
     assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (8 + 4 + 1)) for n in (1, 3, 2)))
+
+
+def test_pairs_are_packed_small_and_whole():
+    """Pairs that are sent to be counted take less than their two keys, and come back with their counts, each in one part."""
+    rng = np.random.default_rng(1)
+    words = rng.integers(0, 2**64, 3000, np.uint64)
+    context, shorter = words[rng.integers(0, 300, 50_000)], words[rng.integers(0, 3000, 50_000)]
+    packed = list(pack_pairs(context, shorter, 3))
+    assert [part for part, _ in packed] == [0, 1, 2]
+    found = [pair for _, arrays in packed for pair in zip(*(x.tolist() for x in unpack_pairs(arrays)))]
+    expected = Counter(zip(context.tolist(), shorter.tolist()))
+    assert len(found) == len(expected) and {(a, b): n for a, b, n in found} == expected
+    assert sum(len(x) for _, arrays in packed for x in arrays) < 8 * len(expected)
+    assert list(pack_pairs(words[:0], words[:0], 3)) == []
+
+
+def test_only_what_follows_retained_contexts_is_joined(spark, documents, monkeypatch):
+    """Scores are the same whether tasks hold all sequences or none."""
+    learned, others = documents(texts(300, 1)), documents(texts(40, 2))
+    tree, counts = train(learned)
+    found = []
+    for held in (0, 1_000_000):
+        monkeypatch.setattr(suffix_tree, "HELD", held)
+        found.append([r.score for r in score(others, tree, counts).orderBy("doc_id").collect()])
+    assert found[0] == pytest.approx(found[1])
