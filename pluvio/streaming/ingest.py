@@ -7,8 +7,9 @@ warehouse and rebuilds only the archive years that new batches touch, after each
 where a run ends with what has arrived, once at its end:
 
 * a member index (archive, year, path) of every member seen, any file type;
-* the cleaned readings of every station CSV seen, tagged with archive and path, and the
-  number of readings each member gave.
+* the cleaned readings of every station CSV seen, tagged with archive and path.
+
+Staged readings are read only to be written to the lake. Which years are left without any is counted in passing.
 
 A member path listed twice is taken once, even across batches, by streaming duplicate
 removal on ``(archive_name, member_path)`` (its state holds only the keys). Staged tables
@@ -20,7 +21,7 @@ equals a batch ingest of the same members.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -57,16 +58,6 @@ STAGED_READINGS_SCHEMA = T.StructType(
     [T.StructField("archive_name", T.StringType()), T.StructField("source_file", T.StringType()), *LAKE_SCHEMA.fields]
 )
 
-MEMBER_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField("archive_name", T.StringType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("archive_year", T.IntegerType()),
-        T.StructField("readings", T.LongType()),
-    ]
-)
-
-
 PUBLISHED_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
 
 
@@ -82,12 +73,11 @@ def rebuild_lake_years(spark: SparkSession, warehouse: Warehouse, years: list[in
     kept = year_folder_rule(members).select("archive_name", F.col("member_path").alias("source_file")).distinct()
     readings = _read_staged(spark, _staged(warehouse, "readings"), STAGED_READINGS_SCHEMA, years)
     lake_rows = readings.join(kept, ["archive_name", "source_file"], "left_semi").select(*LAKE_COLUMNS)
-    write_yearly_parquet(lake_rows, warehouse.lake_path)
+    written = Observation()
+    counts = [F.count_if(F.col("archive_year") == year).alias(str(year)) for year in years]
+    write_yearly_parquet(lake_rows.observe(written, *counts), warehouse.lake_path)
     register_raw_zone(spark, warehouse)
-    counts = _read_staged(spark, _staged(warehouse, "member_counts"), MEMBER_COUNTS_SCHEMA, years)
-    kept_counts = counts.join(kept, ["archive_name", "source_file"], "left_semi").filter(F.col("readings") > 0)
-    present = {r.archive_year for r in kept_counts.select("archive_year").distinct().collect()}
-    for year in sorted(set(years) - present):
+    for year in sorted(year for year in years if not written.get[str(year)]):
         empty = spark.createDataFrame([], LAKE_SCHEMA).drop("archive_year")
         view = f"_pluvio_empty_{abs(hash((warehouse.database, year)))}"
         empty.createOrReplaceTempView(view)
@@ -133,7 +123,7 @@ def start_ingest_stream(
     first_seen = members.dropDuplicates(["archive_name", "member_path"])
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read three times (member index, readings, touched years); keep it
+        # The batch is read up to three times (member index, readings, touched years); keep it
         # for the duration of the batch. A lost copy is recomputed from the landed files.
         batch = batch.persist()
         try:
@@ -141,18 +131,7 @@ def start_ingest_stream(
             index.write.mode("overwrite").parquet(f"{_staged(warehouse, 'members')}/batch={batch_id}")
             clean = clean_station_files(batch.drop("archive_year"), start_year, end_year, apply_folder_rule=False)
             staged = clean.select("archive_name", "source_file", *LAKE_COLUMNS)
-            staged_path = f"{_staged(warehouse, 'readings')}/batch={batch_id}"
-            staged.write.mode("overwrite").parquet(staged_path)
-            # Per-member reading counts, from the files just written (three columns only):
-            # they tell which years still hold readings without rereading whole years.
-            (
-                spark.read.schema(STAGED_READINGS_SCHEMA)
-                .parquet(staged_path)
-                .groupBy("archive_name", "source_file", "archive_year")
-                .agg(F.count(F.lit(1)).alias("readings"))
-                .write.mode("overwrite")
-                .parquet(f"{_staged(warehouse, 'member_counts')}/batch={batch_id}")
-            )
+            staged.write.mode("overwrite").parquet(f"{_staged(warehouse, 'readings')}/batch={batch_id}")
             if publish_each_batch:
                 years = [r.archive_year for r in index.select("archive_year").distinct().collect()]
                 rebuild_lake_years(spark, warehouse, years)

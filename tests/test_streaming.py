@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from comparison import assert_same_rows
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from pluvio.operators import analyses, cleaning, models
@@ -131,3 +132,25 @@ def test_lake_years_are_rebuilt_once_a_run(spark, sf001, monkeypatch):
         lake = run_ingest_stream(spark, f"{root}/landing", warehouse, 2013, 2023, max_files_per_trigger=1)
     assert len(calls) == 2 and calls[0] == calls[1]
     assert_same_rows(lake.collect(), cleaning.clean_station_files(files, 2013, 2023).select(*LAKE_COLUMNS).collect())
+
+
+def test_staged_readings_are_read_once_a_run(spark, sf001, monkeypatch):
+    """Also to find out that a year has lost its readings, as its archive turned out to have a folder for them."""
+    root, warehouse, read = new_run_folder(spark, "test-staged"), Warehouse.fresh(spark, "teststaged"), []
+    parquet = DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: read.extend(paths) or parquet(self, *paths, **options))
+    file = cleaning.clean_station_files(read_table(spark, sf001, "station_files")).select("archive_name", F.col("source_file").alias("member_path")).limit(1)
+    member = read_table(spark, sf001, "station_files").join(file, ["archive_name", "member_path"]).limit(1)
+
+    def years_after(*members):
+        for archive, path in members:
+            named = member.withColumns({"archive_name": F.lit(archive), "member_path": F.lit(path)})
+            named.select(*ingest.STATION_FILES_SCHEMA.names).write.mode("append").parquet(f"{root}/landing")
+        read.clear()
+        lake = run_ingest_stream(spark, f"{root}/landing", warehouse, 2013, 2023, max_files_per_trigger=1)
+        assert len([path for path in read if "/stream_ingest/readings" in path]) == 1
+        return sorted(r.archive_year for r in lake.select("archive_year").distinct().collect())
+
+    assert years_after(("2019.zip", "a.csv"), ("2020.zip", "a.csv")) == [2019, 2020]
+    assert years_after(("2020.zip", "2020/notes.txt")) == [2019]
+    assert years_after(("2020.zip", "2020/b.csv"), ("2021.zip", "notes.txt")) == [2019, 2020]
