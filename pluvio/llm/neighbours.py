op1_nearest_neighbours: merge the finds of leaves by sorting, and hand them over as columns

Symptom: Searching 51,282 vectors took far more CPU than the inner products need.
Evidence: On 0.02 GB, comparing leaves took 72 task seconds, mostly looking up ids one by one in pandas, and merging their finds took 50, mostly array_distinct, which compares each find with all others.
Fix: Leaves return their finds as Arrow columns, equal finds are dropped next to each other after one sort, and vectors are read without a Python object for each component.
Effect: at 0.6 GB of input CPU 563 -> 294 s, shuffle 0.49 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 12968 -> 1736 s, shuffle 11.16 -> 10.83 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 131 -> 14 s, peak JVM execution memory of a task 174 -> 174 MB; with hot keys, at 0.6 GB of input CPU 452 -> 311 s, shuffle 0.39 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -14,8 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ TREES, HALVINGS = 8, 6
 RECALL, ASKED = 0.95, 500
 #: Vectors that the trees are grown on, and vectors or queries of a leaf that a task compares at once.
 SAMPLE, BLOCK = 20_000, 4096
+#: What a leaf has for a query: ids of vectors, and their inner products with the sign changed.
+NEAR = pa.list_(pa.struct([("cost", pa.float64()), ("vec_id", pa.int64())]))
 
 
 class Forest:
@@ -93,20 +95,23 @@ class Forest:
         return np.argpartition(-self._closeness(vectors), self.looked - 1, axis=1)[:, : self.looked]
 
 
-def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist() if isinstance(column, pa.Array) else column), np.float64).reshape(len(column), -1)
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
 
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors as the bytes of doubles, and their lengths. Those null, zero or with components that are null or not finite are left out."""
     for batch in batches:
+        ids, vectors = batch.columns
+        values = vectors.flatten().cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False)
+        end = np.cumsum(pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False))
         rows = []
-        for i, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if i is not None and vector and None not in vector:
-                x = np.array(vector, np.float64)
-                if np.isfinite(x).all() and x.any():
-                    rows.append((i, len(x), x.tobytes(), float(np.linalg.norm(x))))
-        yield pa.RecordBatch.from_pylist([dict(zip(("vec_id", "size", "vector", "norm"), r)) for r in rows], pa.schema([("vec_id", pa.int64()), ("size", pa.int32()), ("vector", pa.binary()), ("norm", pa.float64())]))
+        for i, x in zip(ids.to_pylist(), np.split(values, end[:-1])):
+            if i is not None and x.any() and np.isfinite(x).all():
+                rows.append((i, len(x), x.tobytes(), float(np.linalg.norm(x))))
+        columns = zip(*rows) if rows else [[]] * 4
+        types = [("vec_id", pa.int64()), ("size", pa.int32()), ("vector", pa.binary()), ("norm", pa.float64())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, types)], schema=pa.schema(types))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -156,27 +161,35 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     held = blocks_of(distinct.mapInArrow(dealt("leaves"), "vector binary, ids array<long>, leaves array<long>"), "i", own, "j", other)
     looked = blocks_of(searches.mapInArrow(dealt("searched"), "vector binary, leaves array<long>"), "j", other, "i", own)
 
-    def compare(searches: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+    def compare(searches: pa.Table, held: pa.Table) -> pa.Table:
         if not len(searches) or not len(held):
-            return pd.DataFrame({"vector": [], "near": []}, dtype=object)
-        x, y = _matrix(searches["vector"]), _matrix(held["vector"])
+            return pa.table({"vector": pa.array([], pa.binary()), "near": pa.array([], NEAR)})
+        x, y, ids = _matrix(searches["vector"]), _matrix(held["vector"]), held["ids"].combine_chunks()
+        smallest = pc.list_element(ids, 0).to_numpy()
         score, most = x @ y.T, min(k + 1, len(y))
         limit = np.partition(score, len(y) - most, axis=1)[:, len(y) - most]
-        near = []
+        places, costs = [], []
         for row, least, q in zip(score, limit, x):
             at = np.flatnonzero(row >= least - 1e-12 * abs(least))
-            exact = (y[at] * q).sum(axis=1)
-            first = np.lexsort(([ids[0] for ids in held["ids"].iloc[at]], -exact))[:most]
-            near.append([{"score": s, "ids": held["ids"].iloc[i]} for s, i in zip(exact[first], at[first])])
-        return pd.DataFrame({"vector": searches["vector"], "near": near})
+            cost = -(y[at] * q).sum(axis=1)
+            first = np.lexsort((smallest[at], cost))[:most]
+            places.append(at[first])
+            costs.append(cost[first])
+        # One pair for each id of the vectors found, and where the pairs of each query begin.
+        found = ids.take(pa.array(np.concatenate(places)))
+        sizes = pc.list_value_length(found).to_numpy()
+        pairs = pa.StructArray.from_arrays([pa.array(np.repeat(np.concatenate(costs), sizes)), found.flatten()], fields=list(NEAR.value_type))
+        begin = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum([len(p) for p in places]))]
+        return pa.table({"vector": searches["vector"], "near": pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pairs)})
 
-    near = "array<struct<score: double, ids: array<long>>>"
     keys = ["leaf", "i", "j"]
-    lists = looked.groupBy(keys).cogroup(held.groupBy(keys)).applyInPandas(compare, f"vector binary, near {near}")
+    lists = looked.groupBy(keys).cogroup(held.groupBy(keys)).applyInArrow(compare, "vector binary, near array<struct<cost: double, vec_id: long>>")
 
-    # Of all that leaves have found for a query, the k + 1 nearest ids.
-    pairs = "flatten(transform(flatten(collect_list(near)), x -> transform(x.ids, i -> struct(-x.score as cost, i as vec_id))))"
-    best = lists.groupBy("vector").agg(F.expr(f"slice(array_sort(array_distinct({pairs})), 1, {k + 1})").alias("near"))
+    # Of all that leaves have found for a query, the k + 1 nearest ids. Once sorted, a pair is new if it differs from the one before;
+    # array_distinct would compare it with all others.
+    best = lists.groupBy("vector").agg(F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
+    new = F.filter("near", lambda x, i: ~x.eqNullSafe(F.get("near", i - 1)))
+    best = best.select("vector", F.slice(new, 1, k + 1).alias("near"))
     near = F.slice(F.filter("near", lambda x: x.vec_id != F.col("query_id")), 1, k)
     rows = asked.withColumnRenamed("vec_id", "query_id").join(best, "vector").select("query_id", F.posexplode(near).alias("at", "x"))
     return rows.select("query_id", (F.col("at") + 1).alias("rank"), "x.vec_id", (-F.col("x.cost")).alias("score"))

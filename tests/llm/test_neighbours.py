@@ -56,3 +56,15 @@ def test_odd_vectors(spark):
     bad = [(20, None), (40, [0.0, 0.0]), (60, [1.0, None]), (80, [float("nan"), 1.0]), (100, [float("inf"), 1.0]), (120, []), (140, [1.0])]
     assert found(spark, good + bad) == {0: [(1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0)]}
     assert found(spark, bad[:-1]) == {} and found(spark, [(0, [1.0, 2.0])]) == {}
+
+
+def test_repeated_and_missing_ids(spark):
+    """An id with several vectors comes once for each of its scores."""
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (20, [0.0, 1.0]), (None, [1.0, 9.0]), (7, [0.5, 0.0]), (5, [1.0, 2.0]), (5, [1.0, 3.0]), (5, [1.0, 3.0])]
+    assert found(spark, rows, 3) == {0: [(1, 1.0), (5, 1.0), (7, 0.5)], 20: [(5, 3.0), (5, 2.0), (1, 1.0)]}
+
+
+def test_found_ids_are_not_compared_with_all_others(spark):
+    df = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(50)], "vec_id long, embedding array<float>")
+    plan = nearest(df, df)._jdf.queryExecution().toString()
+    assert "sort_array" in plan and "array_distinct" not in plan
