lake_archive_reconciliation: compare readings by fingerprint instead of by all their columns

Symptom: Comparing the lake with the archives shuffled over four times the input.
Evidence: On 0.09 GB it shuffled 382 MB, of which 219 MB were the 20 columns of all readings of both sides, sent only to count equal ones.
Fix: Readings of a station-year are counted by a 128-bit fingerprint of their time and measures, missing values included. Two different readings could share one only by a chance of about 1 in 10^21 among a billion.
Effect: at 1 GB of input CPU 1664 -> 1265 s, shuffle 4.09 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 79 -> 64 s, peak JVM execution memory of a task 436 -> 404 MB; at 6 GB of input CPU 8000 -> 6891 s, shuffle 25.21 -> 16.05 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 5.49 GB, longest task 68 -> 67 s, peak JVM execution memory of a task 872 -> 436 MB; with hot keys, at 1 GB of input CPU 1409 -> 1615 s, shuffle 4.11 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 66 -> 77 s, peak JVM execution memory of a task 436 -> 370 MB.

@@ -44,17 +44,28 @@ def draft_missing_stations(members: DataFrame, seed: DataFrame) -> DataFrame:
     )
 
 
+STATION_YEAR = ("archive_year", "station_code")
+
+
+def _fingerprint() -> list[Column]:
+    """128 bits that stand for a reading's time and measures. Hashes skip NULLs, so they are told which values are missing."""
+    values = [part for c in LAKE_COLUMNS if c not in STATION_YEAR for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash_{seed}") for seed in (1, 2)]
+
+
 def differing_station_years(archive: DataFrame, lake: DataFrame) -> DataFrame:
     """Station-years whose readings in the lake are not those of the archives, copies counted.
 
-    Equal rows are counted on both sides first, which needs no join and spreads busy stations over all tasks.
+    Equal rows are counted on both sides first, which needs no join and spreads busy stations over all tasks. Readings of a station-year
+    are taken as equal if their 128-bit fingerprints are, so that only these are shuffled. Among a billion different readings
+    of one station-year, the chance that any two share one is about 1 in 10^21.
     """
-    sides = archive.select(*LAKE_COLUMNS, F.lit(1).alias("a"), F.lit(0).alias("l")).unionByName(
-        lake.select(*LAKE_COLUMNS, F.lit(0).alias("a"), F.lit(1).alias("l"))
+    sides = archive.select(*STATION_YEAR, *_fingerprint(), F.lit(1).alias("a"), F.lit(0).alias("l")).unionByName(
+        lake.select(*STATION_YEAR, *_fingerprint(), F.lit(0).alias("a"), F.lit(1).alias("l"))
     )
-    rows = sides.groupBy(*LAKE_COLUMNS).agg(F.sum("a").alias("a"), F.sum("l").alias("l"))
+    rows = sides.groupBy(*STATION_YEAR, "_hash_1", "_hash_2").agg(F.sum("a").alias("a"), F.sum("l").alias("l"))
     return (
-        rows.groupBy("archive_year", "station_code")
+        rows.groupBy(*STATION_YEAR)
         .agg(
             F.sum("a").alias("archive_readings"),
             F.sum("l").alias("lake_readings"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pluvio.operators import archive_checks, cleaning
 from pluvio.plans.ingest import IngestStopped, ingest_years, load_delivery, strict_ingest
-from pluvio.schemas import SEED_SCHEMA
+from pluvio.schemas import LAKE_SCHEMA, SEED_SCHEMA
 from pluvio.sources.archives import station_csv_members
 from pluvio.sources.lake import STORED_SCHEMA, Warehouse, read_lake, write_yearly_parquet
 
@@ -201,6 +201,31 @@ def test_differing_station_years_count_copies(table):
     ]
 
 
+def test_readings_are_compared_with_their_missing_values(spark):
+    """NULL equals NULL in the same column only; 0.0 equals -0.0, and NaN equals NaN."""
+
+    def reading(code="A", when=datetime(2020, 1, 1), **values):
+        row = {"station_code": code, "date": when, "archive_year": 2020, **values}
+        return tuple(row.get(f.name, 1.0) for f in LAKE_SCHEMA.fields)
+
+    def differing(archive, lake):
+        sides = [spark.createDataFrame(rows, LAKE_SCHEMA) for rows in (archive, lake)]
+        return sorted(map(tuple, archive_checks.differing_station_years(*sides).collect()), key=str)
+
+    odd = [reading(wind_speed=None), reading(wind_speed=float("nan")), reading(None, None), reading(wind_speed=None, archive_year=None)]
+    assert differing([*odd, reading(wind_speed=0.0)], [reading(wind_speed=-0.0), *odd]) == []
+    assert differing([reading(wind_speed=None)], [reading(wind_max_gust=None)]) == [(2020, "A", 1, 1, 1, 1)]
+    assert differing([reading(None, None)], [reading(None)] * 2) == [(2020, None, 1, 2, 1, 2)]
+    assert differing([reading(wind_speed=2.0)], [reading(wind_max_gust=2.0)]) == [(2020, "A", 1, 1, 1, 1)]
+
+
+def test_comparison_shuffles_no_measures(table):
+    readings = cleaning.readings_for_lake(cleaning.clean_station_files(table([("2020/a.csv", _file())]))).localCheckpoint()
+    plan = archive_checks.differing_station_years(readings, readings)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("wind_speed" in line for line in exchanges)
+
+
 def test_first_rain_may_fall_into_the_next_year(spark):
     from pluvio.operators import gauges
 
